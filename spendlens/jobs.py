@@ -15,15 +15,20 @@ from pyspark.sql import functions as F
 
 from spendlens.config import DEFAULT, Config
 from spendlens.operators import daily as daily_ops
+from spendlens.operators import goals as goal_ops
 from spendlens.operators import ledger as ledger_ops
+from spendlens.operators import monthly as monthly_ops
+from spendlens.operators import report as report_ops
 from spendlens.operators import split as split_ops
 from spendlens.plans.frames import LedgerFrames
-from spendlens.sources import sinks
+from spendlens.sources import sheets, sinks
 
 # Reproducible default parameters: a month close run on the 10th of December 2026,
 # and a point-in-time view of the ledger as of mid 2024.
 DEFAULT_AS_OF = dt.date(2026, 12, 10)
 DEFAULT_CUTOFF = dt.datetime(2024, 7, 1)
+DEFAULT_CREATED_AT = dt.datetime(2026, 12, 10, 8, 0, 0)
+DEFAULT_SEED = 42
 
 
 # --- typed ledger ---------------------------------------------------------------------------
@@ -117,3 +122,100 @@ def streak_rates(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> D
 
 def model_frame(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     return LedgerFrames(spark, data_dir, cfg).model_frame
+
+
+# --- month close ----------------------------------------------------------------------------
+
+
+def monthly_summary(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, cfg: Config = DEFAULT) -> DataFrame:
+    return monthly_ops.monthly_summary(LedgerFrames(spark, data_dir, cfg).typed, as_of)
+
+
+def category_ranking(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, cfg: Config = DEFAULT) -> DataFrame:
+    return monthly_ops.category_ranking(LedgerFrames(spark, data_dir, cfg).typed, as_of)
+
+
+def discretionary_ranking(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                          cfg: Config = DEFAULT) -> DataFrame:
+    return monthly_ops.discretionary_ranking(LedgerFrames(spark, data_dir, cfg).typed, as_of)
+
+
+def monthly_advice(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, cfg: Config = DEFAULT) -> DataFrame:
+    typed = LedgerFrames(spark, data_dir, cfg).typed
+    return monthly_ops.monthly_advice(
+        monthly_ops.monthly_summary(typed, as_of), monthly_ops.category_ranking(typed, as_of), cfg
+    )
+
+
+def ledger_month_rollup(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    return monthly_ops.ledger_month_rollup(LedgerFrames(spark, data_dir, cfg).typed)
+
+
+def category_month_history(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    return monthly_ops.category_month_history(LedgerFrames(spark, data_dir, cfg).typed)
+
+
+# --- goals ----------------------------------------------------------------------------------
+
+
+def next_month_goals(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, cfg: Config = DEFAULT) -> DataFrame:
+    frames = LedgerFrames(spark, data_dir, cfg)
+    return goal_ops.next_month_goals(
+        monthly_ops.monthly_summary(frames.typed, as_of),
+        monthly_ops.category_ranking(frames.typed, as_of),
+        sheets.metrics_latest(frames.table("sheet_metrics")),
+        as_of,
+        cfg,
+    )
+
+
+def goal_sheet_write(spark: SparkSession, data_dir: str, as_of=DEFAULT_CREATED_AT, seed: int = DEFAULT_SEED,
+                     out_dir: str | None = None, cfg: Config = DEFAULT) -> DataFrame:
+    """Write next month's goals, replacing only each written (ledger, month), and return them."""
+    goals = goal_ops.goal_sheet(next_month_goals(spark, data_dir, as_of, cfg), as_of, seed, cfg)
+    root = out_dir or sinks.output_root(spark)
+    path = f"{root}/goals"
+    sinks.replace_keys(spark, goals, path, ["ledger_id", "goal_month"], partition_by="goal_month")
+    return sinks.read_keys(spark, path, goals.select("ledger_id", "goal_month").distinct(),
+                           ["ledger_id", "goal_month"]).select(*goals.columns)
+
+
+def goal_progress(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, cfg: Config = DEFAULT) -> DataFrame:
+    frames = LedgerFrames(spark, data_dir, cfg)
+    return goal_ops.goal_progress(frames.table("sheet_goals"), frames.typed, frames.thresholds, as_of)
+
+
+def goal_outcomes(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    frames = LedgerFrames(spark, data_dir, cfg)
+    return goal_ops.goal_outcomes(frames.table("sheet_goals"), frames.typed, frames.thresholds)
+
+
+# --- stored sheets --------------------------------------------------------------------------
+
+
+def params_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sheets.params_latest(LedgerFrames(spark, data_dir).table("sheet_params"))
+
+
+def metrics_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sheets.metrics_latest(LedgerFrames(spark, data_dir).table("sheet_metrics"))
+
+
+def centroid_sheet_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sheets.centroid_sheet_read(LedgerFrames(spark, data_dir).table("sheet_centroids"))
+
+
+def diagnostics_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sheets.diagnostics_sections(LedgerFrames(spark, data_dir).table("sheet_diagnostics"))
+
+
+def forecast_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sheets.forecast_sections(LedgerFrames(spark, data_dir).table("sheet_forecast"))
+
+
+def weekend_lead(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    return report_ops.weekend_lead(diagnostics_sections(spark, data_dir), cfg)
+
+
+def report_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report_ops.report_overview(params_latest(spark, data_dir), metrics_latest(spark, data_dir))

@@ -34,3 +34,31 @@ def write_partitioned(df: DataFrame, path: str, *partition_by: str) -> None:
 
 def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
+
+
+def replace_keys(spark: SparkSession, new: DataFrame, path: str, keys: list[str], partition_by: str) -> None:
+    """Replace the rows of ``path`` whose ``keys`` appear in ``new``; other rows stay.
+
+    Only the partitions ``new`` touches are rewritten. Their surviving rows
+    are checkpointed first, because a path must not be overwritten while it
+    is still being read.
+    """
+    try:
+        existing = spark.read.parquet(path)
+    except Exception:
+        existing = None
+    rows = new
+    if existing is not None:
+        touched = new.select(partition_by).distinct()
+        kept = (
+            existing.join(touched, partition_by, "left_semi")
+            .join(new.select(*keys).distinct(), keys, "left_anti")
+            .select(*new.columns)
+        )
+        rows = kept.checkpoint(eager=True).unionByName(new)
+    write_partitioned(rows, path, partition_by)
+
+
+def read_keys(spark: SparkSession, path: str, keys_df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of the table at ``path`` whose keys appear in ``keys_df``."""
+    return spark.read.parquet(path).join(keys_df, keys, "left_semi")
