@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.config import DEFAULT, Config
+from spendlens.operators import backtest as backtest_ops
 from spendlens.operators import daily as daily_ops
 from spendlens.operators import goals as goal_ops
 from spendlens.operators import ledger as ledger_ops
@@ -219,3 +220,36 @@ def weekend_lead(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> D
 
 def report_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_ops.report_overview(params_latest(spark, data_dir), metrics_latest(spark, data_dir))
+
+
+# --- backtest -------------------------------------------------------------------------------
+
+
+def walk_forward_folds(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    return backtest_ops.walk_forward_folds(LedgerFrames(spark, data_dir, cfg).model_frame, cfg)
+
+
+def ewma_forecast(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    return backtest_ops.ewma_forecast(LedgerFrames(spark, data_dir, cfg).fold_rows, cfg)
+
+
+def median_forecast(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    return backtest_ops.median_forecast(LedgerFrames(spark, data_dir, cfg).fold_rows)
+
+
+def ridge_forecast(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    return LedgerFrames(spark, data_dir, cfg).ridge[0]
+
+
+def backtest_scores(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    frames = LedgerFrames(spark, data_dir, cfg)
+    return backtest_ops.backtest_scores(
+        frames.daily,
+        backtest_ops.ewma_forecast(frames.fold_rows, cfg),
+        backtest_ops.median_forecast(frames.fold_rows),
+        frames.ridge[0],
+    )
+
+
+def coef_ranking(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    return backtest_ops.coef_ranking(LedgerFrames(spark, data_dir, cfg).ridge[1])

@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.config import DEFAULT, Config
+from spendlens.operators import backtest as backtest_ops
 from spendlens.operators import daily as daily_ops
 from spendlens.operators import ledger as ledger_ops
 from spendlens.operators import split as split_ops
@@ -65,3 +66,11 @@ class LedgerFrames:
     @cached_property
     def model_frame(self) -> DataFrame:
         return daily_ops.model_frame(self.daily, self.cfg)
+
+    @cached_property
+    def fold_rows(self) -> DataFrame:
+        return backtest_ops.fold_rows(self.model_frame, self.cfg)
+
+    @cached_property
+    def ridge(self) -> tuple[DataFrame, DataFrame]:
+        return backtest_ops.ridge_forecast(self.fold_rows, self.cfg)
