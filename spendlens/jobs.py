@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.config import DEFAULT, Config
+from spendlens.operators import association as assoc_ops
 from spendlens.operators import backtest as backtest_ops
 from spendlens.operators import daily as daily_ops
 from spendlens.operators import goals as goal_ops
@@ -21,6 +22,7 @@ from spendlens.operators import ledger as ledger_ops
 from spendlens.operators import monthly as monthly_ops
 from spendlens.operators import report as report_ops
 from spendlens.operators import split as split_ops
+from spendlens.operators import tail as tail_ops
 from spendlens.plans.frames import LedgerFrames
 from spendlens.sources import sheets, sinks
 
@@ -253,3 +255,49 @@ def backtest_scores(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -
 
 def coef_ranking(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     return backtest_ops.coef_ranking(LedgerFrames(spark, data_dir, cfg).ridge[1])
+
+
+# --- large-event tail -----------------------------------------------------------------------
+
+
+def tail_fit(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    frames = LedgerFrames(spark, data_dir, cfg)
+    return tail_ops.tail_fit(
+        split_ops.split_counts(frames.classified), split_ops.large_events(frames.typed, frames.thresholds)
+    )
+
+
+# --- category association -------------------------------------------------------------------
+
+
+def frequent_categories(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    return LedgerFrames(spark, data_dir, cfg).frequent
+
+
+def category_matrix(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    return LedgerFrames(spark, data_dir, cfg).matrix
+
+
+def day_standardize(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    return LedgerFrames(spark, data_dir, cfg).standardized.drop("constant")
+
+
+def category_corr(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    return LedgerFrames(spark, data_dir, cfg).corr
+
+
+def corr_matrix_report(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    frames = LedgerFrames(spark, data_dir, cfg)
+    return assoc_ops.corr_matrix_report(frames.standardized, frames.corr)
+
+
+def lagged_corr(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    return LedgerFrames(spark, data_dir, cfg).lagged
+
+
+def top_corr_pairs(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    return assoc_ops.top_corr_pairs(LedgerFrames(spark, data_dir, cfg).corr)
+
+
+def top_lagged_pairs(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    return assoc_ops.top_lagged_pairs(LedgerFrames(spark, data_dir, cfg).lagged)

@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.config import DEFAULT, Config
+from spendlens.operators import association as assoc_ops
 from spendlens.operators import backtest as backtest_ops
 from spendlens.operators import daily as daily_ops
 from spendlens.operators import ledger as ledger_ops
@@ -74,3 +75,23 @@ class LedgerFrames:
     @cached_property
     def ridge(self) -> tuple[DataFrame, DataFrame]:
         return backtest_ops.ridge_forecast(self.fold_rows, self.cfg)
+
+    @cached_property
+    def frequent(self) -> DataFrame:
+        return assoc_ops.frequent_categories(self.classified, self.cfg)
+
+    @cached_property
+    def matrix(self) -> DataFrame:
+        return assoc_ops.category_matrix(self.classified, self.frequent)
+
+    @cached_property
+    def standardized(self) -> DataFrame:
+        return assoc_ops.day_standardize(self.matrix)
+
+    @cached_property
+    def corr(self) -> DataFrame:
+        return assoc_ops.category_corr(self.standardized)
+
+    @cached_property
+    def lagged(self) -> DataFrame:
+        return assoc_ops.lagged_corr(self.standardized, self.cfg)
