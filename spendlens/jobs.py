@@ -20,6 +20,7 @@ from spendlens.operators import daily as daily_ops
 from spendlens.operators import goals as goal_ops
 from spendlens.operators import ledger as ledger_ops
 from spendlens.operators import monthly as monthly_ops
+from spendlens.operators import patterns as pattern_ops
 from spendlens.operators import report as report_ops
 from spendlens.operators import split as split_ops
 from spendlens.operators import tail as tail_ops
@@ -301,3 +302,27 @@ def top_corr_pairs(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) ->
 
 def top_lagged_pairs(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     return assoc_ops.top_lagged_pairs(LedgerFrames(spark, data_dir, cfg).lagged)
+
+
+# --- spending patterns ----------------------------------------------------------------------
+
+
+def cluster_days(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    return LedgerFrames(spark, data_dir, cfg).clusters
+
+
+def assign_pattern(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    return LedgerFrames(spark, data_dir, cfg).assigned.select("ledger_id", "day", "cluster", "distance")
+
+
+def pattern_silhouette(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    return pattern_ops.pattern_silhouette(LedgerFrames(spark, data_dir, cfg).assigned)
+
+
+def pattern_profile(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    return pattern_ops.assigned_profile(LedgerFrames(spark, data_dir, cfg).assigned, cfg).drop("category_means")
+
+
+def latest_pattern(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    frames = LedgerFrames(spark, data_dir, cfg)
+    return pattern_ops.latest_pattern(frames.assigned, pattern_ops.assigned_profile(frames.assigned, cfg))

@@ -16,7 +16,9 @@ from spendlens.operators import association as assoc_ops
 from spendlens.operators import backtest as backtest_ops
 from spendlens.operators import daily as daily_ops
 from spendlens.operators import ledger as ledger_ops
+from spendlens.operators import patterns as pattern_ops
 from spendlens.operators import split as split_ops
+from spendlens.sources import sheets
 from spendlens.sources.tables import read_raw_ledger, read_table
 
 
@@ -95,3 +97,18 @@ class LedgerFrames:
     @cached_property
     def lagged(self) -> DataFrame:
         return assoc_ops.lagged_corr(self.standardized, self.cfg)
+
+    @cached_property
+    def clusters(self) -> DataFrame:
+        z = self.standardized.join(self.matrix, ["ledger_id", "day", "category"])
+        return pattern_ops.cluster_days(z, self.cfg)
+
+    @cached_property
+    def cluster_profile(self) -> DataFrame:
+        return pattern_ops.cluster_profile(self.clusters, self.matrix, self.cfg)
+
+    @cached_property
+    def assigned(self) -> DataFrame:
+        model = pattern_ops.centroid_model(sheets.centroid_sheet_read(self.table("sheet_centroids")))
+        day_amounts = daily_ops.habitual_by_day(self.classified, ("category",))
+        return pattern_ops.assign_pattern(day_amounts, self.daily, model)
