@@ -21,9 +21,11 @@ from spendlens.operators import goals as goal_ops
 from spendlens.operators import ledger as ledger_ops
 from spendlens.operators import monthly as monthly_ops
 from spendlens.operators import patterns as pattern_ops
+from spendlens.operators import publish as publish_ops
 from spendlens.operators import report as report_ops
 from spendlens.operators import split as split_ops
 from spendlens.operators import tail as tail_ops
+from spendlens.operators import trend as trend_ops
 from spendlens.plans.frames import LedgerFrames
 from spendlens.sources import sheets, sinks
 
@@ -326,3 +328,168 @@ def pattern_profile(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -
 def latest_pattern(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     frames = LedgerFrames(spark, data_dir, cfg)
     return pattern_ops.latest_pattern(frames.assigned, pattern_ops.assigned_profile(frames.assigned, cfg))
+
+
+# --- trend ----------------------------------------------------------------------------------
+
+
+def stl_decompose(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    return LedgerFrames(spark, data_dir, cfg).components
+
+
+def trend_params(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    return LedgerFrames(spark, data_dir, cfg).trend
+
+
+def actual_vs_trend(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    frames = LedgerFrames(spark, data_dir, cfg)
+    return trend_ops.actual_vs_trend(frames.daily, frames.components)
+
+
+# --- publishing -----------------------------------------------------------------------------
+
+
+def _tail(frames: LedgerFrames) -> DataFrame:
+    return tail_ops.tail_fit(split_ops.split_counts(frames.classified),
+                             split_ops.large_events(frames.typed, frames.thresholds))
+
+
+def _scores(frames: LedgerFrames) -> DataFrame:
+    return backtest_ops.backtest_scores(
+        frames.daily, backtest_ops.ewma_forecast(frames.fold_rows, frames.cfg),
+        backtest_ops.median_forecast(frames.fold_rows), frames.ridge[0],
+    )
+
+
+def _metrics(frames: LedgerFrames, as_of) -> DataFrame:
+    return publish_ops.metrics_table(
+        frames.ledgers, _scores(frames), backtest_ops.coef_ranking(frames.ridge[1]),
+        split_ops.event_rate(frames.classified, frames.cfg), _tail(frames), frames.clusters, as_of,
+    )
+
+
+def _diagnostics(frames: LedgerFrames, as_of) -> DataFrame:
+    return publish_ops.diagnostics_table(
+        daily_ops.streak_rates(frames.features), backtest_ops.coef_ranking(frames.ridge[1]),
+        assoc_ops.top_corr_pairs(frames.corr), assoc_ops.top_lagged_pairs(frames.lagged), as_of,
+    )
+
+
+def _centroids(frames: LedgerFrames) -> DataFrame:
+    return publish_ops.centroid_table(frames.cluster_profile, frames.standardized)
+
+
+def _params(frames: LedgerFrames, as_of, root: str) -> DataFrame:
+    base = sinks.snapshot_before(frames.spark, f"{root}/params", as_of)
+    old = base if base is not None else frames.table("sheet_params")
+    ledgers = frames.ledgers.unionByName(old.select("ledger_id")).distinct()
+    new = publish_ops.new_param_values(frames.thresholds, frames.trend)
+    return publish_ops.params_upsert(old.select("ledger_id", "row_no", "name", "value", "note"), new, ledgers,
+                                     as_of, frames.cfg)
+
+
+def _publish(spark: SparkSession, df: DataFrame, root: str, name: str, as_of) -> DataFrame:
+    path = f"{root}/{name}"
+    sinks.write_snapshot(df, path, as_of)
+    return sinks.read_snapshot(spark, path, as_of).select(*df.columns)
+
+
+def metrics_publish(spark: SparkSession, data_dir: str, as_of=DEFAULT_CREATED_AT, out_dir: str | None = None,
+                    cfg: Config = DEFAULT) -> DataFrame:
+    frames = LedgerFrames(spark, data_dir, cfg)
+    return _publish(spark, _metrics(frames, as_of), out_dir or sinks.output_root(spark), "metrics", as_of)
+
+
+def diagnostics_publish(spark: SparkSession, data_dir: str, as_of=DEFAULT_CREATED_AT, out_dir: str | None = None,
+                        cfg: Config = DEFAULT) -> DataFrame:
+    frames = LedgerFrames(spark, data_dir, cfg)
+    return _publish(spark, _diagnostics(frames, as_of), out_dir or sinks.output_root(spark), "diagnostics", as_of)
+
+
+def centroid_publish(spark: SparkSession, data_dir: str, as_of=DEFAULT_CREATED_AT, out_dir: str | None = None,
+                     cfg: Config = DEFAULT) -> DataFrame:
+    frames = LedgerFrames(spark, data_dir, cfg)
+    return _publish(spark, _centroids(frames), out_dir or sinks.output_root(spark), "centroids", as_of)
+
+
+def params_publish(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None,
+                   cfg: Config = DEFAULT) -> DataFrame:
+    root = out_dir or sinks.output_root(spark)
+    frames = LedgerFrames(spark, data_dir, cfg)
+    return _publish(spark, _params(frames, as_of, root), root, "params", as_of)
+
+
+def calibration_status(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    frames = LedgerFrames(spark, data_dir, cfg)
+    return publish_ops.calibration_status(
+        frames.ledgers, frames.typed, frames.daily, backtest_ops.walk_forward_folds(frames.model_frame, cfg),
+        frames.frequent, split_ops.split_counts(frames.classified),
+    )
+
+
+def calibration_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_CREATED_AT, out_dir: str | None = None,
+                    cfg: Config = DEFAULT) -> DataFrame:
+    """The whole calibration: publish metrics, parameters, centroids and diagnostics for every ledger.
+
+    The per-day intermediates are checkpointed once, so the raw ledger is
+    scanned a single time. Returns one row per ledger with what it could
+    calibrate and the published headline values.
+    """
+    root = out_dir or sinks.output_root(spark)
+    frames = LedgerFrames(spark, data_dir, cfg).materialize()
+    metrics = _publish(spark, _metrics(frames, as_of), root, "metrics", as_of)
+    _publish(spark, _params(frames, as_of, root), root, "params", as_of)
+    _publish(spark, _centroids(frames), root, "centroids", as_of)
+    _publish(spark, _diagnostics(frames, as_of), root, "diagnostics", as_of)
+    status = calibration_status_from(frames)
+    headline = metrics.groupBy("ledger_id").agg(
+        F.max(F.when(F.col("metric") == "model_best_winner", F.col("text"))).alias("winner"),
+        F.max(F.when(F.col("metric") == "event_lambda_monthly", F.col("value"))).alias("event_rate"),
+        F.max(F.when(F.col("metric") == "pattern_cluster_k", F.col("value"))).alias("pattern_k"),
+    )
+    return status.join(headline, "ledger_id", "left")
+
+
+def calibration_status_from(frames: LedgerFrames) -> DataFrame:
+    return publish_ops.calibration_status(
+        frames.ledgers, frames.typed, frames.daily, backtest_ops.walk_forward_folds(frames.model_frame, frames.cfg),
+        frames.frequent, split_ops.split_counts(frames.classified),
+    )
+
+
+def month_close_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_CREATED_AT, seed: int = DEFAULT_SEED,
+                    out_dir: str | None = None, cfg: Config = DEFAULT) -> DataFrame:
+    """The whole month close for every ledger: summary, ranking, advice, stored results, goals and their sheet.
+
+    Returns one report row per ledger; the goal sheet is written as a side effect.
+    """
+    frames = LedgerFrames(spark, data_dir, cfg)
+    summary = monthly_ops.monthly_summary(frames.typed, as_of)
+    ranking = monthly_ops.category_ranking(frames.typed, as_of)
+    advice = monthly_ops.monthly_advice(summary, ranking, cfg)
+    metrics = sheets.metrics_latest(frames.table("sheet_metrics"))
+    overview = report_ops.report_overview(sheets.params_latest(frames.table("sheet_params")), metrics)
+    lead = report_ops.weekend_lead(sheets.diagnostics_sections(frames.table("sheet_diagnostics")), cfg)
+    goals = goal_sheet_write(spark, data_dir, as_of, seed, out_dir, cfg)
+    goal_counts = goals.groupBy("ledger_id").agg(
+        F.count(F.lit(1)).alias("goals"), F.count(F.when(F.col("shown"), 1)).alias("goals_shown")
+    )
+    patterns = sheets.centroid_sheet_read(frames.table("sheet_centroids")).groupBy("ledger_id").agg(
+        F.countDistinct(F.when(F.col("kind") == "centroid", F.col("cluster"))).alias("stored_patterns")
+    )
+    sections = sheets.forecast_sections(frames.table("sheet_forecast")).groupBy("ledger_id").agg(
+        F.countDistinct("section_no").alias("forecast_sections")
+    )
+    top8 = ranking.filter(F.col("rank") <= 8).groupBy("ledger_id").agg(
+        F.array_sort(F.collect_list(F.struct("rank", "category", "amount"))).alias("top_categories")
+    )
+    return (
+        summary.join(advice.drop("balance"), "ledger_id")
+        .join(top8, "ledger_id", "left")
+        .join(overview, "ledger_id", "left")
+        .join(lead.select("ledger_id", F.col("ratio").alias("weekend_ratio"), F.col("warning").alias("weekend_warning")),
+              "ledger_id", "left")
+        .join(goal_counts, "ledger_id", "left")
+        .join(patterns, "ledger_id", "left")
+        .join(sections, "ledger_id", "left")
+    )

@@ -18,6 +18,7 @@ from spendlens.operators import daily as daily_ops
 from spendlens.operators import ledger as ledger_ops
 from spendlens.operators import patterns as pattern_ops
 from spendlens.operators import split as split_ops
+from spendlens.operators import trend as trend_ops
 from spendlens.sources import sheets
 from spendlens.sources.tables import read_raw_ledger, read_table
 
@@ -112,3 +113,26 @@ class LedgerFrames:
         model = pattern_ops.centroid_model(sheets.centroid_sheet_read(self.table("sheet_centroids")))
         day_amounts = daily_ops.habitual_by_day(self.classified, ("category",))
         return pattern_ops.assign_pattern(day_amounts, self.daily, model)
+
+    @cached_property
+    def components(self) -> DataFrame:
+        return trend_ops.stl_decompose(self.daily, self.cfg)
+
+    @cached_property
+    def trend(self) -> DataFrame:
+        return trend_ops.trend_params(self.components, self.cfg)
+
+    @cached_property
+    def ledgers(self) -> DataFrame:
+        return self.raw.select("ledger_id").distinct()
+
+    def materialize(self) -> LedgerFrames:
+        """Checkpoint the shared per-day intermediates so later outputs stop re-reading the raw ledger.
+
+        Must be called before any derived frame is built. The checkpoint goes
+        to the cluster's shared ``spark.checkpoint.dir`` and survives the loss
+        of an executor.
+        """
+        self.__dict__["classified"] = self.classified.checkpoint(eager=True)
+        self.__dict__["daily"] = self.daily.checkpoint(eager=True)
+        return self

@@ -62,3 +62,36 @@ def replace_keys(spark: SparkSession, new: DataFrame, path: str, keys: list[str]
 def read_keys(spark: SparkSession, path: str, keys_df: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of the table at ``path`` whose keys appear in ``keys_df``."""
     return spark.read.parquet(path).join(keys_df, keys, "left_semi")
+
+
+def _as_of_text(as_of) -> str:
+    return str(as_of).replace(" ", "T").replace(":", "-")
+
+
+def write_snapshot(df: DataFrame, path: str, as_of) -> None:
+    """Write ``df`` as the snapshot of ``as_of``; a re-run for the same ``as_of`` replaces it."""
+    df.write.mode("overwrite").parquet(f"{path}/as_of={_as_of_text(as_of)}")
+
+
+def read_snapshot(spark: SparkSession, path: str, as_of) -> DataFrame:
+    return spark.read.parquet(f"{path}/as_of={_as_of_text(as_of)}")
+
+
+def snapshot_before(spark: SparkSession, path: str, as_of) -> DataFrame | None:
+    """The newest complete snapshot strictly before ``as_of``, or None when there is none."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    fs_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = fs_path.getFileSystem(conf)
+    if not fs.exists(fs_path):
+        return None
+    key = _as_of_text(as_of)
+    names = []
+    for status in fs.listStatus(fs_path):
+        name = status.getPath().getName()
+        done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        if name.startswith("as_of=") and name[6:] < key and fs.exists(done):
+            names.append(name)
+    if not names:
+        return None
+    return spark.read.parquet(f"{path}/{max(names)}")
