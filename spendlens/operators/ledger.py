@@ -186,3 +186,46 @@ FROM ({TYPED_LEDGER_SQL}) t
 LEDGER_INGEST_SQL = f"""
 SELECT ledger_id, row_no, ts, kind, category, amount, amount_ok, discretionary FROM ({TYPED_LEDGER_SQL}) x
 """
+
+
+# Reference SQL (DuckDB) for the ledger-family queries.
+QUARANTINE_ROWS_SQL = f"""
+SELECT ledger_id, row_no, txn_date, txn_type, raw_category AS category, raw_amount AS amount, loaded_at,
+       list_filter([CASE WHEN ts IS NULL THEN 'bad_date' END, CASE WHEN NOT amount_ok THEN 'bad_amount' END,
+                    CASE WHEN kind = 'other' THEN 'other_kind' END], lambda x: x IS NOT NULL) AS reasons
+FROM ({TYPED_LEDGER_SQL}) t
+WHERE ts IS NULL OR NOT amount_ok OR kind = 'other'
+"""
+LEDGER_AS_LOADED_SQL = f"""
+SELECT ledger_id, row_no, ts, kind, category, amount, amount_ok, discretionary FROM ({TYPED_LEDGER_SQL}) t
+WHERE loaded_at < TIMESTAMP '2024-07-01 00:00:00'
+"""
+LEDGER_UPSERT_SQL = f"""
+WITH t AS ({TYPED_LEDGER_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY ledger_id, row_no
+                                   ORDER BY loaded_at DESC, raw_amount DESC NULLS LAST, txn_date DESC NULLS LAST,
+                                            txn_type DESC NULLS LAST, raw_category DESC NULLS LAST) AS rk FROM t)
+SELECT ledger_id, row_no, ts, kind, category, amount, discretionary, loaded_at FROM r WHERE rk = 1
+"""
+LEDGER_QUALITY_REPORT_SQL = f"""
+WITH t AS ({TYPED_LEDGER_SQL}),
+d AS (SELECT ledger_id, count(*) AS n FROM (SELECT DISTINCT * FROM raw_ledger) x GROUP BY ledger_id)
+SELECT t.ledger_id, count(*)::BIGINT AS rows, (count(*) - any_value(d.n))::BIGINT AS repeated_rows,
+       count(*) FILTER (WHERE ts IS NULL)::BIGINT AS bad_date,
+       count(*) FILTER (WHERE NOT amount_ok)::BIGINT AS bad_amount,
+       count(*) FILTER (WHERE kind = 'other')::BIGINT AS other_kind,
+       count(*) FILTER (WHERE category = '')::BIGINT AS blank_category,
+       count(*) FILTER (WHERE ts IS NOT NULL AND loaded_at >= date_trunc('month', ts) + INTERVAL 1 MONTH)::BIGINT
+         AS late_rows,
+       min(ts)::DATE AS first_day, max(ts)::DATE AS last_day
+FROM t JOIN d USING (ledger_id) GROUP BY t.ledger_id
+"""
+LATE_MONTH_REOPEN_SQL = f"""
+WITH t AS ({TYPED_LEDGER_SQL})
+SELECT ledger_id, date_trunc('month', ts)::DATE AS period, count(*)::BIGINT AS late_rows,
+       coalesce(sum(amount) FILTER (WHERE kind = 'income'), 0)::DECIMAL(28,2) AS late_income,
+       coalesce(sum(amount) FILTER (WHERE kind = 'expense'), 0)::DECIMAL(28,2) AS late_expense,
+       max(loaded_at) AS last_loaded_at
+FROM t WHERE ts IS NOT NULL AND loaded_at >= date_trunc('month', ts) + INTERVAL 1 MONTH
+GROUP BY ALL
+"""

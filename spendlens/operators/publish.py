@@ -282,3 +282,31 @@ def calibration_status(ledgers: DataFrame, typed: DataFrame, daily: DataFrame, f
         ((F.col("frequent") >= 1) & (F.col("series_days") >= 3)).alias("can_cluster"),
         (F.col("events") >= 2).alias("can_fit_tail"),
     )
+
+
+def _calibration_status_sql() -> str:
+    from spendlens.operators.association import ASSOCIATION_SQL
+    from spendlens.operators.backtest import BACKTEST_SQL
+    from spendlens.operators.daily import DAILY_TOTALS_SQL
+    from spendlens.operators.ledger import TYPED_LEDGER_SQL
+    from spendlens.operators.split import LARGE_THRESHOLD_SQL
+
+    return f"""
+WITH t AS ({TYPED_LEDGER_SQL}),
+l AS (SELECT ledger_id, count(*) FILTER (WHERE discretionary) AS disc FROM t GROUP BY ledger_id),
+dd AS (SELECT ledger_id, count(*) AS days FROM ({DAILY_TOTALS_SQL}) x GROUP BY ledger_id),
+ff AS (SELECT ledger_id, count(*) AS folds FROM ({BACKTEST_SQL["walk_forward_folds"]}) x GROUP BY ledger_id),
+fq AS (SELECT ledger_id, count(*) AS frequent FROM ({ASSOCIATION_SQL["frequent_categories"]}) x GROUP BY ledger_id),
+ev AS (SELECT ledger_id, large FROM ({LARGE_THRESHOLD_SQL}) x)
+SELECT l.ledger_id, l.disc::BIGINT AS discretionary_rows, coalesce(dd.days, 0)::BIGINT AS series_days,
+       coalesce(ff.folds, 0)::INT AS folds, coalesce(fq.frequent, 0)::INT AS frequent,
+       coalesce(ev.large, 0)::BIGINT AS events, coalesce(ff.folds, 0) > 0 AS can_backtest,
+       coalesce(fq.frequent, 0) >= 2 AS can_correlate,
+       coalesce(fq.frequent, 0) >= 1 AND coalesce(dd.days, 0) >= 3 AS can_cluster,
+       coalesce(ev.large, 0) >= 2 AS can_fit_tail
+FROM l LEFT JOIN dd USING (ledger_id) LEFT JOIN ff USING (ledger_id) LEFT JOIN fq USING (ledger_id)
+       LEFT JOIN ev USING (ledger_id)
+"""
+
+
+CALIBRATION_STATUS_SQL = _calibration_status_sql()
