@@ -145,15 +145,8 @@ def window_totals(typed: DataFrame, thresholds: DataFrame, keys: list[str], in_w
     return per_ledger, per_category
 
 
-def goal_progress(goals: DataFrame, typed: DataFrame, thresholds: DataFrame, as_of) -> DataFrame:
-    """Month-to-date progress and ratio of the stored goals of ``as_of``'s month."""
-    day = F.lit(as_of).cast("date")
-    start = F.trunc(day, "month").cast("timestamp_ntz")
-    end = F.date_add(day, 1).cast("timestamp_ntz")
-    month_goals = goals.filter(F.col("goal_month") == F.date_format(day, "yyyy-MM"))
-    per_ledger, per_category = window_totals(
-        typed, thresholds, ["ledger_id"], F.col("ts").isNotNull() & (F.col("ts") >= start) & (F.col("ts") < end)
-    )
+def progress_from_totals(month_goals: DataFrame, per_ledger: DataFrame, per_category: DataFrame) -> DataFrame:
+    """Progress and ratio of goals from per-ledger (balance, events) and per-category expense totals."""
     joined = (
         month_goals.withColumn("goal_category", strip_ws(F.col("category")))
         .join(per_ledger, "ledger_id", "left")
@@ -172,6 +165,18 @@ def goal_progress(goals: DataFrame, typed: DataFrame, thresholds: DataFrame, as_
     ).withColumn("ratio", _ratio(F.col("goal_type"), F.col("progress"), F.col("target")))
 
 
+def goal_progress(goals: DataFrame, typed: DataFrame, thresholds: DataFrame, as_of) -> DataFrame:
+    """Month-to-date progress and ratio of the stored goals of ``as_of``'s month."""
+    day = F.lit(as_of).cast("date")
+    start = F.trunc(day, "month").cast("timestamp_ntz")
+    end = F.date_add(day, 1).cast("timestamp_ntz")
+    month_goals = goals.filter(F.col("goal_month") == F.date_format(day, "yyyy-MM"))
+    per_ledger, per_category = window_totals(
+        typed, thresholds, ["ledger_id"], F.col("ts").isNotNull() & (F.col("ts") >= start) & (F.col("ts") < end)
+    )
+    return progress_from_totals(month_goals, per_ledger, per_category)
+
+
 def goal_outcomes(goals: DataFrame, typed: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Each stored goal's progress over its whole month, and whether it was met."""
     valid = goals.filter(F.col("goal_month").rlike("^[0-9]{4}-[0-9]{2}$")).withColumn(
