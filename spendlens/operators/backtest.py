@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from spendlens.config import DEFAULT, FEATURE_COLUMNS, FEATURE_NAMES, Config
 
-FOLD = Window.partitionBy("ledger_id", "fold")
+def by_fold() -> Window:
+    """All rows of one backtest fold of one ledger."""
+    return Window.partitionBy("ledger_id", "fold")
 MODEL_ORDER = ("EWMA", "Median", "Ridge")
 
 
@@ -66,7 +68,7 @@ def fold_rows(model_frame: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
 
 
 def _flat_forecast(rows: DataFrame, forecast: Column) -> DataFrame:
-    scored = rows.withColumn("forecast", forecast.over(FOLD))
+    scored = rows.withColumn("forecast", forecast.over(by_fold()))
     return (
         scored.filter(~F.col("is_train"))
         .groupBy("ledger_id", "fold")
@@ -104,7 +106,8 @@ def solve_ridge(gram: pd.Series, rhs: pd.Series, alpha: pd.Series) -> pd.Series:
     return pd.Series(list(w))
 
 
-_solve_ridge_udf = F.pandas_udf(solve_ridge, "array<double>")
+def _solve_ridge_udf(gram: Column, rhs: Column, alpha: Column) -> Column:
+    return F.pandas_udf(solve_ridge, "array<double>")(gram, rhs, alpha)
 
 
 def _standardised(rows: DataFrame) -> DataFrame:
@@ -113,11 +116,11 @@ def _standardised(rows: DataFrame) -> DataFrame:
     cols = []
     for name in FEATURE_COLUMNS:
         x = F.col(name).cast("double")
-        mean = F.avg(F.when(train, x)).over(FOLD)
-        sd = F.stddev_pop(F.when(train, x)).over(FOLD)
+        mean = F.avg(F.when(train, x)).over(by_fold())
+        sd = F.stddev_pop(F.when(train, x)).over(by_fold())
         cols.append(((x - mean) / F.when(sd == 0, 1.0).otherwise(sd)).alias(f"z_{name}"))
     return rows.select(
-        "ledger_id", "fold", "day", "y", "is_train", F.avg(F.when(train, F.col("y"))).over(FOLD).alias("ybar"), *cols
+        "ledger_id", "fold", "day", "y", "is_train", F.avg(F.when(train, F.col("y"))).over(by_fold()).alias("ybar"), *cols
     )
 
 
@@ -150,7 +153,7 @@ def ridge_forecast(rows: DataFrame, cfg: Config = DEFAULT) -> tuple[DataFrame, D
     dot = F.aggregate(F.zip_with(zs, F.col("coef"), lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
     predicted = F.greatest(F.lit(0.0), F.col("intercept") + dot)
     preds = test.select("ledger_id", F.col("fold").cast("int").alias("fold"), "day", "y", predicted.alias("predicted"))
-    out = preds.withColumn("fold_mae", F.avg(F.abs(F.col("y") - F.col("predicted"))).over(FOLD))
+    out = preds.withColumn("fold_mae", F.avg(F.abs(F.col("y") - F.col("predicted"))).over(by_fold()))
     return out, coefs
 
 
@@ -210,14 +213,15 @@ def _backtest_sql() -> dict[str, str]:
 {DAILY_CTE},
 nf AS (SELECT ledger_id, count(*) AS n, min(day) AS day0, greatest(floor((count(*) - 90) / 30), 0)::INT AS folds
        FROM mf GROUP BY ledger_id),
+nfold AS (SELECT ledger_id, day0, unnest(range(0, folds)) AS fold FROM nf),
 fr AS (SELECT mf.*, f.fold, mf.idx - 30 * f.fold AS pos, mf.idx - 30 * f.fold < 90 AS is_train
-       FROM mf JOIN nf USING (ledger_id), (SELECT unnest(range(0, 400)) AS fold) f
-       WHERE f.fold < nf.folds AND mf.idx >= 30 * f.fold AND mf.idx < 30 * f.fold + 120)"""
+       FROM mf JOIN nfold f USING (ledger_id)
+       WHERE mf.idx >= 30 * f.fold AND mf.idx < 30 * f.fold + 120)"""
     folds = f"""
 WITH {rows}
 SELECT ledger_id, fold::INT AS fold, (day0 + (fold * 30)::INT)::DATE AS train_first, (day0 + (fold * 30 + 89)::INT)::DATE AS train_last,
        (day0 + (fold * 30 + 90)::INT)::DATE AS test_first, (day0 + (fold * 30 + 119)::INT)::DATE AS test_last
-FROM nf, (SELECT unnest(range(0, 400)) AS fold) f WHERE fold < folds"""
+FROM nfold"""
 
     def flat(forecast: str) -> str:
         return f"""

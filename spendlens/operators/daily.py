@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from spendlens.config import DEFAULT, FEATURE_COLUMNS, Config
 
-BY_DAY = Window.partitionBy("ledger_id").orderBy("day")
+def by_day() -> Window:
+    """Each ledger's days in order."""
+    return Window.partitionBy("ledger_id").orderBy("day")
 
 
 def habitual_by_day(classified: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -67,10 +69,10 @@ def _calendar_columns(cfg: Config) -> list[Column]:
 def _lag_columns() -> list[Column]:
     y = F.col("y")
     return [
-        F.lag(y, 1, 0.0).over(BY_DAY).alias("lag_1"),
-        F.lag(y, 7, 0.0).over(BY_DAY).alias("lag_7"),
-        F.coalesce(F.avg(y).over(BY_DAY.rowsBetween(-3, -1)), F.lit(0.0)).alias("mean_3"),
-        F.coalesce(F.avg(y).over(BY_DAY.rowsBetween(-7, -1)), F.lit(0.0)).alias("mean_7"),
+        F.lag(y, 1, 0.0).over(by_day()).alias("lag_1"),
+        F.lag(y, 7, 0.0).over(by_day()).alias("lag_7"),
+        F.coalesce(F.avg(y).over(by_day().rowsBetween(-3, -1)), F.lit(0.0)).alias("mean_3"),
+        F.coalesce(F.avg(y).over(by_day().rowsBetween(-7, -1)), F.lit(0.0)).alias("mean_7"),
     ]
 
 
@@ -85,7 +87,7 @@ def _baseline(cfg: Config) -> Column:
     by_weekday = (
         Window.partitionBy("ledger_id", F.weekday("day")).orderBy("day").rowsBetween(-cfg.low_lookback, -1)
     )
-    recent = BY_DAY.rowsBetween(-7 * cfg.low_min_samples, -1)
+    recent = by_day().rowsBetween(-7 * cfg.low_min_samples, -1)
     same_weekday = F.when(
         F.count(y).over(by_weekday) >= cfg.low_min_samples, F.percentile(y, cfg.low_quantile).over(by_weekday)
     )
@@ -106,10 +108,10 @@ def feature_table(daily: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     base = series.select("*", *_calendar_columns(cfg), *_lag_columns(), _baseline(cfg).alias("baseline"))
     flagged = base.withColumn(
         "is_low_raw", F.when(F.col("y") < F.col("baseline"), 1).otherwise(0).cast("int")
-    ).withColumn("is_low", F.lag("is_low_raw", 1, 0).over(BY_DAY).cast("int"))
-    indexed = flagged.withColumn("pos", F.row_number().over(BY_DAY))
+    ).withColumn("is_low", F.lag("is_low_raw", 1, 0).over(by_day()).cast("int"))
+    indexed = flagged.withColumn("pos", F.row_number().over(by_day()))
     last_break = F.max(F.when(F.col("is_low") == 0, F.col("pos"))).over(
-        BY_DAY.rowsBetween(Window.unboundedPreceding, 0)
+        by_day().rowsBetween(Window.unboundedPreceding, 0)
     )
     return indexed.withColumn("low_streak", (F.col("pos") - last_break).cast("int")).drop("pos")
 
@@ -147,7 +149,7 @@ def model_frame(daily: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     kept = feature_table(daily, cfg).filter(F.col("baseline").isNotNull())
     return kept.select(
         "ledger_id",
-        (F.row_number().over(BY_DAY) - 1).cast("int").alias("idx"),
+        (F.row_number().over(by_day()) - 1).cast("int").alias("idx"),
         "day",
         "y",
         *FEATURE_COLUMNS,

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.config import DEFAULT, Config
-from spendlens.operators.split import ZERO_MONEY, money_sum, month_spine
+from spendlens.operators.split import money_sum, month_spine, zero_money
 
 
 def previous_month(as_of) -> tuple[Column, Column]:
@@ -108,9 +108,9 @@ def ledger_month_rollup(typed: DataFrame) -> DataFrame:
         .select(
             "ledger_id",
             "period",
-            F.coalesce("income", ZERO_MONEY).alias("income"),
-            F.coalesce("expense", ZERO_MONEY).alias("expense"),
-            (F.coalesce("income", ZERO_MONEY) - F.coalesce("expense", ZERO_MONEY)).cast("decimal(28,2)")
+            F.coalesce("income", zero_money()).alias("income"),
+            F.coalesce("expense", zero_money()).alias("expense"),
+            (F.coalesce("income", zero_money()) - F.coalesce("expense", zero_money())).cast("decimal(28,2)")
             .alias("balance"),
             F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
         )

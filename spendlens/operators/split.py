@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from spendlens.config import DEFAULT, Config
 
-ZERO_MONEY = F.lit(0).cast("decimal(28,2)")
+def zero_money() -> Column:
+    return F.lit(0).cast("decimal(28,2)")
 
 
 def spend_cube(typed: DataFrame) -> DataFrame:
@@ -121,13 +122,13 @@ def event_month_counts(classified: DataFrame) -> DataFrame:
             "ledger_id",
             "period",
             F.coalesce("events", F.lit(0)).cast("bigint").alias("events"),
-            F.coalesce("event_amount", ZERO_MONEY).cast("decimal(28,2)").alias("event_amount"),
+            F.coalesce("event_amount", zero_money()).cast("decimal(28,2)").alias("event_amount"),
         )
     )
 
 
 def money_sum(c: Column) -> Column:
-    return F.coalesce(F.sum(c), ZERO_MONEY).cast("decimal(28,2)")
+    return F.coalesce(F.sum(c), zero_money()).cast("decimal(28,2)")
 
 
 # Reference SQL (DuckDB). SPLIT_CTE defines t (typed ledger), d (discretionary
