@@ -34,9 +34,9 @@ def amount_text(c: Column) -> Column:
     return F.regexp_replace(c, _AMOUNT_NOISE, "")
 
 
-def amount_ok(c: Column) -> Column:
+def amount_ok(c: Column, cleaned: bool = False) -> Column:
     """True when the cleaned amount text is an ASCII number that fits the money type."""
-    t = amount_text(c)
+    t = c if cleaned else amount_text(c)
     return F.coalesce(t.rlike(_ASCII_NUMBER) & _amount_value(t).isNotNull(), F.lit(False))
 
 
@@ -44,29 +44,43 @@ def _amount_value(t: Column) -> Column:
     return F.bround(t.try_cast("decimal(38,18)"), 2).try_cast("decimal(18,2)")
 
 
-def parse_amount(c: Column) -> Column:
+def parse_amount(c: Column, cleaned: bool = False) -> Column:
     """Money as decimal(18,2), rounded half-even to cents; unreadable text is 0.
 
     Only ASCII numbers are accepted: Spark's own casts would read full-width
     digits, ``12d`` or ``nan``, which a spreadsheet user never meant as money.
+    ``cleaned`` says ``c`` already went through ``amount_text``.
     """
-    t = amount_text(c)
+    t = c if cleaned else amount_text(c)
     value = F.when(t.rlike(_ASCII_NUMBER), _amount_value(t))
     return F.coalesce(value, F.lit(0).cast("decimal(18,2)"))
 
 
-def parse_ts(c: Column) -> Column:
-    """Lenient date-time parse of a typed date; impossible dates give NULL."""
-    s = strip_ws(c)
+def date_parts(stripped: Column) -> Column:
+    """Numeric parts [y, m, d, H, M, S] of a stripped date text, or NULL when it is not a date."""
+    return F.when(stripped.rlike(_DATE), F.transform(F.split(stripped, "[/: -]"), lambda x: x.cast("int")))
+
+
+def ts_from_parts(parts: Column) -> Column:
+    """Timestamp from ``date_parts``; impossible calendar dates and times give NULL."""
+
+    def part(i: int, default: int | None = None) -> Column:
+        value = F.try_element_at(parts, F.lit(i))
+        return value if default is None else F.coalesce(value, F.lit(default))
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, _DATE, i).try_cast("int")
+    seconds = part(6, 0)
+    ts = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4, 0), part(5, 0), seconds)
+    return F.when(seconds < 60, ts)
 
-    seconds = F.coalesce(part(6), F.lit(0))
-    ts = F.try_make_timestamp_ntz(
-        part(1), part(2), part(3), F.coalesce(part(4), F.lit(0)), F.coalesce(part(5), F.lit(0)), seconds
-    )
-    return F.when(s.rlike(_DATE) & (seconds < 60), ts)
+
+def parse_ts(c: Column) -> Column:
+    """Lenient date-time parse of a typed date; impossible dates give NULL.
+
+    Casts only ever see digits (a failing cast costs an exception per row).
+    For whole tables, project ``date_parts`` first and then ``ts_from_parts``,
+    so the split runs once per row.
+    """
+    return ts_from_parts(date_parts(strip_ws(c)))
 
 
 def clean_category(c: Column) -> Column:

@@ -10,7 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.config import DEFAULT, Config
-from spendlens.functions.parsing import amount_ok, clean_category, parse_amount, parse_ts, txn_kind
+from spendlens.functions.parsing import (
+    amount_ok,
+    amount_text,
+    clean_category,
+    date_parts,
+    parse_amount,
+    strip_ws,
+    ts_from_parts,
+    txn_kind,
+)
 
 TYPED_COLUMNS = ("ledger_id", "row_no", "ts", "kind", "category", "amount", "amount_ok", "discretionary")
 RAW_TEXT_COLUMNS = ("txn_date", "txn_type", "category", "amount")
@@ -21,28 +30,33 @@ def discretionary_flag(kind: Column, category: Column, cfg: Config = DEFAULT) ->
     return (kind == "expense") & ~category.isin(*cfg.excluded_categories)
 
 
-def typed_columns(cfg: Config = DEFAULT) -> list[Column]:
-    """The typed-ledger projection of a raw row, as a list of named columns."""
-    kind = txn_kind(F.col("txn_type"))
-    category = clean_category(F.col("category"))
-    return [
-        F.col("ledger_id"),
-        F.col("row_no"),
-        parse_ts(F.col("txn_date")).alias("ts"),
-        kind.alias("kind"),
-        category.alias("category"),
-        parse_amount(F.col("amount")).alias("amount"),
-        amount_ok(F.col("amount")).alias("amount_ok"),
-        discretionary_flag(kind, category, cfg).alias("discretionary"),
-    ]
-
-
 def clean_ledger(raw: DataFrame, cfg: Config = DEFAULT, extra: tuple[str, ...] = ()) -> DataFrame:
     """Type every raw row; repeated rows stay, unreadable cells become 0 / NULL.
 
     ``extra`` names raw columns to carry along unchanged, such as ``loaded_at``.
+    The work is staged in projections so that the white-space strip, the date
+    split and the amount clean-up each run once per row; Spark does not
+    re-inline such non-trivial expressions into the next projection.
     """
-    return raw.select(*typed_columns(cfg), *extra)
+    kind = txn_kind(F.col("txn_type"))
+    category = clean_category(F.col("category"))
+    staged = raw.select(
+        "ledger_id", "row_no", *extra,
+        date_parts(strip_ws(F.col("txn_date"))).alias("_parts"),
+        amount_text(F.col("amount")).alias("_amount"),
+        kind.alias("kind"),
+        category.alias("category"),
+    )
+    typed = staged.select(
+        "ledger_id", "row_no", *extra,
+        ts_from_parts(F.col("_parts")).alias("ts"),
+        "kind",
+        "category",
+        parse_amount(F.col("_amount"), cleaned=True).alias("amount"),
+        amount_ok(F.col("_amount"), cleaned=True).alias("amount_ok"),
+        discretionary_flag(F.col("kind"), F.col("category"), cfg).alias("discretionary"),
+    )
+    return typed.select(*TYPED_COLUMNS, *extra)
 
 
 def with_month(typed: DataFrame) -> DataFrame:
@@ -62,15 +76,14 @@ def problem_reasons(ts: Column, ok: Column, kind: Column) -> Column:
 
 def quarantine_rows(raw: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     """Raw rows with an unreadable date, amount or type, with their raw text kept for repair."""
-    kind = txn_kind(F.col("txn_type"))
-    reasons = problem_reasons(parse_ts(F.col("txn_date")), amount_ok(F.col("amount")), kind)
-    return (
-        raw.select(
-            "ledger_id", "row_no", "txn_date", "txn_type", "category", "amount", "loaded_at",
-            reasons.alias("reasons"),
-        )
-        .filter(F.size("reasons") > 0)
+    cols = ["ledger_id", "row_no", "txn_date", "txn_type", "category", "amount", "loaded_at"]
+    staged = raw.select(
+        *cols, date_parts(strip_ws(F.col("txn_date"))).alias("_parts"), amount_text(F.col("amount")).alias("_amount")
+    )
+    reasons = problem_reasons(
+        ts_from_parts(F.col("_parts")), amount_ok(F.col("_amount"), cleaned=True), txn_kind(F.col("txn_type"))
     )
+    return staged.select(*cols, reasons.alias("reasons")).filter(F.size("reasons") > 0)
 
 
 def ledger_as_loaded(raw: DataFrame, cutoff, cfg: Config = DEFAULT) -> DataFrame:
@@ -111,7 +124,7 @@ def ledger_quality_report(raw: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     """
     cols = ["ledger_id", "row_no", "txn_date", "txn_type", "category", "item", "amount", "loaded_at"]
     groups = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-    typed = groups.select(*typed_columns(cfg), "loaded_at", "copies")
+    typed = clean_ledger(groups, cfg, extra=("loaded_at", "copies"))
     month_after = F.add_months(F.trunc(F.col("ts").cast("date"), "month"), 1)
     late = F.col("ts").isNotNull() & (F.col("loaded_at") >= month_after.cast("timestamp_ntz"))
 
