@@ -56,31 +56,30 @@ def parse_amount(c: Column, cleaned: bool = False) -> Column:
     return F.coalesce(value, F.lit(0).cast("decimal(18,2)"))
 
 
-def date_parts(stripped: Column) -> Column:
-    """Numeric parts [y, m, d, H, M, S] of a stripped date text, or NULL when it is not a date."""
-    return F.when(stripped.rlike(_DATE), F.transform(F.split(stripped, "[/: -]"), lambda x: x.cast("int")))
+# The accepted date forms as one datetime pattern with optional time sections, read
+# with an explicit UTC marker so the session time zone plays no part.
+_DATE_PATTERN = "yyyy/M/d[ HH:mm[:ss]] X"
 
 
-def ts_from_parts(parts: Column) -> Column:
-    """Timestamp from ``date_parts``; impossible calendar dates and times give NULL."""
+def ts_from_text(stripped: Column) -> Column:
+    """Timestamp (without time zone) of a stripped date text; impossible dates give NULL.
 
-    def part(i: int, default: int | None = None) -> Column:
-        value = F.try_element_at(parts, F.lit(i))
-        return value if default is None else F.coalesce(value, F.lit(default))
-
-    seconds = part(6, 0)
-    ts = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4, 0), part(5, 0), seconds)
-    return F.when(seconds < 60, ts)
+    The pattern check runs first, so the parser only sees well-formed text,
+    and one ``try_to_timestamp`` call with a literal pattern (its formatter is
+    compiled once) rejects impossible calendar dates and times. The instant,
+    read as UTC, is turned into a zone-free timestamp by exact microsecond
+    arithmetic. The whole expression is cheap and code-generated, so it costs
+    little even where the optimizer copies it into a pushed-down filter.
+    """
+    text = F.concat(F.regexp_replace(stripped, "-", "/"), F.lit(" Z"))
+    instant = F.try_to_timestamp(text, F.lit(_DATE_PATTERN))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.when(stripped.rlike(_DATE), F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch))
 
 
 def parse_ts(c: Column) -> Column:
-    """Lenient date-time parse of a typed date; impossible dates give NULL.
-
-    Casts only ever see digits (a failing cast costs an exception per row).
-    For whole tables, project ``date_parts`` first and then ``ts_from_parts``,
-    so the split runs once per row.
-    """
-    return ts_from_parts(date_parts(strip_ws(c)))
+    """Lenient date-time parse of a typed date (surrounding white space removed first)."""
+    return ts_from_text(strip_ws(c))
 
 
 def clean_category(c: Column) -> Column:

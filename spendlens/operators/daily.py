@@ -34,19 +34,36 @@ def day_spine(bounds: DataFrame, first: str = "lo", last: str = "hi") -> DataFra
     return bounds.select("ledger_id", F.explode(F.sequence(F.col(first), F.col(last))).alias("day"))
 
 
+def fill_gaps(rows: DataFrame, key: str, col: str, values: dict[str, Column], months: bool = False) -> DataFrame:
+    """Densify a series with one row per (key, col): every missing day (or month) gets zero values.
+
+    Each row expands to itself plus the empty steps up to the next row, found
+    with ``lead`` over the key's partition; the whole fill is one window and
+    one generator, with no spine to join back.
+    """
+    rows = rows.withColumn("_next", F.lead(col).over(Window.partitionBy(key).orderBy(col)))
+    nxt = F.col("_next")
+    if months:
+        last = F.coalesce(F.add_months(nxt, -1), F.col(col))
+        steps = F.sequence(F.col(col), last, F.expr("interval 1 month"))
+    else:
+        steps = F.sequence(F.col(col), F.coalesce(F.date_sub(nxt, 1), F.col(col)))
+    expanded = rows.select("*", F.explode(steps).alias("_step"))
+    first = F.col("_step") == F.col(col)
+    return expanded.select(
+        key, F.col("_step").alias(col), *[F.when(first, v).otherwise(F.lit(0)).alias(name) for name, v in values.items()]
+    )
+
+
 def daily_totals(classified: DataFrame) -> DataFrame:
     """Zero-filled habitual spend per ledger and day, first to last habitual day."""
     totals = habitual_by_day(classified)
-    bounds = totals.groupBy("ledger_id").agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    return (
-        day_spine(bounds)
-        .join(totals, ["ledger_id", "day"], "left")
-        .select(
-            "ledger_id",
-            "day",
-            F.coalesce("amount", F.lit(0)).cast("decimal(28,2)").alias("amount"),
-            F.coalesce("entries", F.lit(0)).cast("bigint").alias("entries"),
-        )
+    dense = fill_gaps(totals, "ledger_id", "day", {"amount": F.col("amount"), "entries": F.col("entries")})
+    return dense.select(
+        "ledger_id",
+        "day",
+        F.col("amount").cast("decimal(28,2)").alias("amount"),
+        F.col("entries").cast("bigint").alias("entries"),
     )
 
 

@@ -128,41 +128,43 @@ def _progress(goal_type: Column, balance: Column, events: Column, cat_expense: C
     )
 
 
-def window_totals(typed: DataFrame, thresholds: DataFrame, keys: list[str], in_window: Column):
-    """Per-ledger balance and large-event count, and per-category expense, over rows in a window."""
-    rows = typed.filter(in_window).join(thresholds, "ledger_id", "left")
-    large = F.col("discretionary") & (F.col("amount").cast("double") > F.col("threshold"))
-    per_ledger = rows.groupBy(*keys).agg(
-        F.sum(F.when(F.col("kind") == "income", F.col("amount")).when(F.col("kind") == "expense", -F.col("amount")))
-        .cast("double").alias("balance"),
-        F.count(F.when(large, 1)).cast("double").alias("events"),
+def window_totals(typed: DataFrame, thresholds: DataFrame, keys: list[str], in_window: Column) -> DataFrame:
+    """Per key: balance and large-event count of the rows in a window, and a category -> expense map.
+
+    Two chained aggregations over one scan: first by key and category, then by
+    key, so every goal type is answered from one row per key. The window is a
+    condition inside the sums rather than a filter, so the optimizer cannot
+    push it into the date parse and evaluate that parse twice.
+    """
+    rows = typed.withColumn("_in", in_window).join(thresholds, "ledger_id", "left")
+    inside = F.coalesce(F.col("_in"), F.lit(False))
+    large = inside & F.col("discretionary") & (F.col("amount").cast("double") > F.col("threshold"))
+    signed = F.when(F.col("kind") == "income", F.col("amount")).when(F.col("kind") == "expense", -F.col("amount"))
+    per_category = rows.groupBy(*keys, "category").agg(
+        F.sum(F.when(inside, signed)).alias("balance"),
+        F.count(F.when(large, 1)).alias("events"),
+        F.sum(F.when(inside & (F.col("kind") == "expense"), F.col("amount"))).alias("cat_expense"),
     )
-    per_category = (
-        rows.filter(F.col("kind") == "expense")
-        .groupBy(*keys, "category")
-        .agg(F.sum("amount").cast("double").alias("cat_expense"))
+    return per_category.groupBy(*keys).agg(
+        F.sum("balance").cast("double").alias("balance"),
+        F.sum("events").cast("double").alias("events"),
+        F.map_from_entries(F.collect_list(F.when(F.col("cat_expense").isNotNull(), F.struct(
+            "category", F.col("cat_expense").cast("double"))))).alias("spend"),
     )
-    return per_ledger, per_category
 
 
-def progress_from_totals(month_goals: DataFrame, per_ledger: DataFrame, per_category: DataFrame) -> DataFrame:
-    """Progress and ratio of goals from per-ledger (balance, events) and per-category expense totals."""
-    joined = (
-        month_goals.withColumn("goal_category", strip_ws(F.col("category")))
-        .join(per_ledger, "ledger_id", "left")
-        .join(
-            per_category.withColumnRenamed("category", "goal_category"), ["ledger_id", "goal_category"], "left"
-        )
-    )
+def progress_from_totals(month_goals: DataFrame, totals: DataFrame, keys: tuple[str, ...] = ("ledger_id",)) -> DataFrame:
+    """Progress and ratio of goals from per-key totals (balance, events, category -> expense map)."""
+    joined = month_goals.withColumn("goal_category", strip_ws(F.col("category"))).join(totals, list(keys), "left")
     progress = _progress(
         F.col("goal_type"),
         F.coalesce("balance", F.lit(0.0)),
         F.coalesce("events", F.lit(0.0)),
-        F.coalesce("cat_expense", F.lit(0.0)),
+        F.coalesce(F.element_at(F.col("spend"), F.col("goal_category")), F.lit(0.0)),
+    )
+    return joined.withColumn("progress", progress).withColumn(
+        "ratio", _ratio(F.col("goal_type"), F.col("progress"), F.col("target"))
     )
-    return joined.select(
-        "ledger_id", "goal_id", "goal_type", "target", progress.alias("progress")
-    ).withColumn("ratio", _ratio(F.col("goal_type"), F.col("progress"), F.col("target")))
 
 
 def goal_progress(goals: DataFrame, typed: DataFrame, thresholds: DataFrame, as_of) -> DataFrame:
@@ -171,46 +173,32 @@ def goal_progress(goals: DataFrame, typed: DataFrame, thresholds: DataFrame, as_
     start = F.trunc(day, "month").cast("timestamp_ntz")
     end = F.date_add(day, 1).cast("timestamp_ntz")
     month_goals = goals.filter(F.col("goal_month") == F.date_format(day, "yyyy-MM"))
-    per_ledger, per_category = window_totals(
+    totals = window_totals(
         typed, thresholds, ["ledger_id"], F.col("ts").isNotNull() & (F.col("ts") >= start) & (F.col("ts") < end)
     )
-    return progress_from_totals(month_goals, per_ledger, per_category)
+    return progress_from_totals(month_goals, totals).select(
+        "ledger_id", "goal_id", "goal_type", "target", "progress", "ratio"
+    )
 
 
 def goal_outcomes(goals: DataFrame, typed: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Each stored goal's progress over its whole month, and whether it was met."""
     valid = goals.filter(F.col("goal_month").rlike("^[0-9]{4}-[0-9]{2}$")).withColumn(
-        "period", F.to_date(F.concat(F.col("goal_month"), F.lit("-01")), "yyyy-MM-dd")
+        "period", F.try_to_date(F.concat(F.col("goal_month"), F.lit("-01")), "yyyy-MM-dd")
     ).filter(F.col("period").isNotNull())
-    months = valid.select("ledger_id", "period").distinct()
-    dated = typed.filter(F.col("ts").isNotNull()).withColumn("period", F.trunc(F.col("ts").cast("date"), "month"))
-    # Only the months that have goals are summed; the semi-join keeps the scan's work proportional.
-    in_goal_months = dated.join(months, ["ledger_id", "period"], "left_semi")
-    per_ledger, per_category = window_totals(in_goal_months, thresholds, ["ledger_id", "period"], F.lit(True))
-    joined = (
-        valid.withColumn("goal_category", strip_ws(F.col("category")))
-        .join(per_ledger, ["ledger_id", "period"], "left")
-        .join(
-            per_category.withColumnRenamed("category", "goal_category"),
-            ["ledger_id", "period", "goal_category"],
-            "left",
-        )
+    # Every month is summed in one conditional aggregation (a few rows per ledger, month and
+    # category), then joined to the goals; no filter on the parsed date reaches the scan.
+    dated = typed.withColumn("period", F.trunc(F.col("ts").cast("date"), "month"))
+    totals = window_totals(dated, thresholds, ["ledger_id", "period"], F.col("ts").isNotNull())
+    out = progress_from_totals(valid, totals, ("ledger_id", "period")).select(
+        "ledger_id", "goal_month", "goal_id", "goal_type", "target", "progress", "ratio"
     )
-    progress = _progress(
-        F.col("goal_type"),
-        F.coalesce("balance", F.lit(0.0)),
-        F.coalesce("events", F.lit(0.0)),
-        F.coalesce("cat_expense", F.lit(0.0)),
-    )
-    out = joined.select("ledger_id", "goal_month", "goal_id", "goal_type", "target", progress.alias("progress"))
     met = (
         F.when(F.col("progress").isNull(), F.lit(None).cast("boolean"))
         .when(F.col("goal_type") == "balance_min", F.col("progress") >= F.col("target"))
         .when(F.col("goal_type").isin("event_count_max", "category_reduce"), F.col("progress") <= F.col("target"))
     )
-    return out.withColumn("ratio", _ratio(F.col("goal_type"), F.col("progress"), F.col("target"))).withColumn(
-        "met", met
-    )
+    return out.withColumn("met", met)
 
 
 # Reference SQL (DuckDB) for the goal queries with as_of 2026-12-10.

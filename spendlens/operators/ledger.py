@@ -14,10 +14,9 @@ from spendlens.functions.parsing import (
     amount_ok,
     amount_text,
     clean_category,
-    date_parts,
     parse_amount,
     strip_ws,
-    ts_from_parts,
+    ts_from_text,
     txn_kind,
 )
 
@@ -42,14 +41,14 @@ def clean_ledger(raw: DataFrame, cfg: Config = DEFAULT, extra: tuple[str, ...] =
     category = clean_category(F.col("category"))
     staged = raw.select(
         "ledger_id", "row_no", *extra,
-        date_parts(strip_ws(F.col("txn_date"))).alias("_parts"),
+        strip_ws(F.col("txn_date")).alias("_date"),
         amount_text(F.col("amount")).alias("_amount"),
         kind.alias("kind"),
         category.alias("category"),
     )
     typed = staged.select(
         "ledger_id", "row_no", *extra,
-        ts_from_parts(F.col("_parts")).alias("ts"),
+        ts_from_text(F.col("_date")).alias("ts"),
         "kind",
         "category",
         parse_amount(F.col("_amount"), cleaned=True).alias("amount"),
@@ -78,10 +77,10 @@ def quarantine_rows(raw: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     """Raw rows with an unreadable date, amount or type, with their raw text kept for repair."""
     cols = ["ledger_id", "row_no", "txn_date", "txn_type", "category", "amount", "loaded_at"]
     staged = raw.select(
-        *cols, date_parts(strip_ws(F.col("txn_date"))).alias("_parts"), amount_text(F.col("amount")).alias("_amount")
+        *cols, strip_ws(F.col("txn_date")).alias("_date"), amount_text(F.col("amount")).alias("_amount")
     )
     reasons = problem_reasons(
-        ts_from_parts(F.col("_parts")), amount_ok(F.col("_amount"), cleaned=True), txn_kind(F.col("txn_type"))
+        ts_from_text(F.col("_date")), amount_ok(F.col("_amount"), cleaned=True), txn_kind(F.col("txn_type"))
     )
     return staged.select(*cols, reasons.alias("reasons")).filter(F.size("reasons") > 0)
 

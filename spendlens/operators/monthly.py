@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.config import DEFAULT, Config
-from spendlens.operators.split import money_sum, month_spine, zero_money
+from spendlens.operators.split import money_sum
 
 
 def previous_month(as_of) -> tuple[Column, Column]:
@@ -95,25 +95,23 @@ def monthly_advice(summary: DataFrame, ranking: DataFrame, cfg: Config = DEFAULT
 
 def ledger_month_rollup(typed: DataFrame) -> DataFrame:
     """Income, expense, balance and row count of every month of every ledger's history."""
+    from spendlens.operators.daily import fill_gaps
+
     dated = typed.filter(F.col("ts").isNotNull()).withColumn("period", F.trunc(F.col("ts").cast("date"), "month"))
     months = dated.groupBy("ledger_id", "period").agg(
         money_sum(F.when(F.col("kind") == "income", F.col("amount"))).alias("income"),
         money_sum(F.when(F.col("kind") == "expense", F.col("amount"))).alias("expense"),
         F.count(F.lit(1)).alias("rows"),
     )
-    bounds = months.groupBy("ledger_id").agg(F.min("period").alias("lo"), F.max("period").alias("hi"))
-    return (
-        month_spine(bounds, "lo", "hi")
-        .join(months, ["ledger_id", "period"], "left")
-        .select(
-            "ledger_id",
-            "period",
-            F.coalesce("income", zero_money()).alias("income"),
-            F.coalesce("expense", zero_money()).alias("expense"),
-            (F.coalesce("income", zero_money()) - F.coalesce("expense", zero_money())).cast("decimal(28,2)")
-            .alias("balance"),
-            F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-        )
+    dense = fill_gaps(months, "ledger_id", "period",
+                      {"income": F.col("income"), "expense": F.col("expense"), "rows": F.col("rows")}, months=True)
+    return dense.select(
+        "ledger_id",
+        "period",
+        F.col("income").cast("decimal(28,2)").alias("income"),
+        F.col("expense").cast("decimal(28,2)").alias("expense"),
+        (F.col("income") - F.col("expense")).cast("decimal(28,2)").alias("balance"),
+        F.col("rows").cast("bigint").alias("rows"),
     )
 
 

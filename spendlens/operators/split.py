@@ -109,21 +109,20 @@ def month_spine(bounds: DataFrame, first: str, last: str) -> DataFrame:
 
 def event_month_counts(classified: DataFrame) -> DataFrame:
     """Large events and their amount per ledger and month, empty months included."""
+    from spendlens.operators.daily import fill_gaps
+
     dated = classified.filter(F.col("day").isNotNull()).withColumn("period", F.trunc("day", "month"))
     counts = dated.groupBy("ledger_id", "period").agg(
         F.sum(F.when(F.col("is_large"), F.col("n")).otherwise(0)).cast("bigint").alias("events"),
-        F.sum(F.when(F.col("is_large"), F.col("amount") * F.col("n"))).alias("event_amount"),
+        F.coalesce(F.sum(F.when(F.col("is_large"), F.col("amount") * F.col("n"))), zero_money()).alias("event_amount"),
     )
-    bounds = counts.groupBy("ledger_id").agg(F.min("period").alias("lo"), F.max("period").alias("hi"))
-    return (
-        month_spine(bounds, "lo", "hi")
-        .join(counts, ["ledger_id", "period"], "left")
-        .select(
-            "ledger_id",
-            "period",
-            F.coalesce("events", F.lit(0)).cast("bigint").alias("events"),
-            F.coalesce("event_amount", zero_money()).cast("decimal(28,2)").alias("event_amount"),
-        )
+    dense = fill_gaps(counts, "ledger_id", "period",
+                      {"events": F.col("events"), "event_amount": F.col("event_amount")}, months=True)
+    return dense.select(
+        "ledger_id",
+        "period",
+        F.col("events").cast("bigint").alias("events"),
+        F.col("event_amount").cast("decimal(28,2)").alias("event_amount"),
     )
 
 

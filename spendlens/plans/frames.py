@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.config import DEFAULT, Config
@@ -49,7 +50,12 @@ class LedgerFrames:
 
     @cached_property
     def cube(self) -> DataFrame:
-        return split_ops.spend_cube(self.typed)
+        """The spend cube, kept in memory (spilling to disk) because most outputs read it twice.
+
+        It is far smaller than the raw ledger, so keeping it saves a second scan
+        and parse of the raw files; lost blocks are recomputed from lineage.
+        """
+        return split_ops.spend_cube(self.typed).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def thresholds(self) -> DataFrame:

@@ -228,18 +228,17 @@ def goal_progress_stream(spark: SparkSession, landing_dir: str, sheet_goals: Dat
         .agg(F.sum(F.when(F.col("in_window") & (F.col("amount").cast("double") > F.col("threshold")), F.col("n"))
                    .otherwise(0)).cast("double").alias("events"))
     )
-    balance = current_sums.groupBy("ledger_id").agg(
+    per_ledger = current_sums.groupBy("ledger_id").agg(
         F.sum(F.when(F.col("kind") == "income", F.col("amount")).when(F.col("kind") == "expense", -F.col("amount")))
-        .cast("double").alias("balance")
-    )
-    per_ledger = balance.join(events, "ledger_id", "full")
-    per_category = (
-        current_sums.filter(F.col("kind") == "expense")
-        .groupBy("ledger_id", "category")
-        .agg(F.sum("amount").cast("double").alias("cat_expense"))
+        .cast("double").alias("balance"),
+        F.map_from_entries(F.collect_list(F.when(F.col("kind") == "expense", F.struct(
+            "category", F.col("amount").cast("double"))))).alias("spend"),
     )
+    totals = per_ledger.join(events, "ledger_id", "full")
     month_goals = sheet_goals.filter(F.col("goal_month") == F.date_format(day, "yyyy-MM"))
-    return goal_ops.progress_from_totals(month_goals, per_ledger, per_category)
+    return goal_ops.progress_from_totals(month_goals, totals).select(
+        "ledger_id", "goal_id", "goal_type", "target", "progress", "ratio"
+    )
 
 
 # Reference SQL (DuckDB): what the streams hold once every arrival is read.
