@@ -436,7 +436,7 @@ def calibration_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_CREATED_AT
     calibrate and the published headline values.
     """
     root = out_dir or sinks.output_root(spark)
-    frames = LedgerFrames(spark, data_dir, cfg).materialize()
+    frames = LedgerFrames(spark, data_dir, cfg).materialize().materialize_models()
     metrics = _publish(spark, _metrics(frames, as_of), root, "metrics", as_of)
     _publish(spark, _params(frames, as_of, root), root, "params", as_of)
     _publish(spark, _centroids(frames), root, "centroids", as_of)

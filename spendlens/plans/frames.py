@@ -142,3 +142,11 @@ class LedgerFrames:
         self.__dict__["classified"] = self.classified.checkpoint(eager=True)
         self.__dict__["daily"] = self.daily.checkpoint(eager=True)
         return self
+
+    def materialize_models(self) -> LedgerFrames:
+        """Checkpoint the fitted models that several published tables share (ridge, clusters, STL)."""
+        preds, coefs = self.ridge
+        self.__dict__["ridge"] = (preds.checkpoint(eager=True), coefs.checkpoint(eager=True))
+        self.__dict__["clusters"] = self.clusters.checkpoint(eager=True)
+        self.__dict__["components"] = self.components.checkpoint(eager=True)
+        return self
