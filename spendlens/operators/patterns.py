@@ -51,13 +51,14 @@ def kmeans(x: np.ndarray, w: np.ndarray, k: int, seed: int, restarts: int, itera
             if labels is not None and np.array_equal(new, labels):
                 break
             labels = new
-            for j in range(k):
-                members = labels == j
-                if w[members].sum() > 0:
-                    centers[j] = (x[members] * w[members, None]).sum(0) / w[members].sum()
-                else:
-                    far = (_sq_dist(x, centers).min(1) * w).argmax()
-                    centers[j] = x[far]
+            weights = np.zeros((len(x), k))
+            weights[np.arange(len(x)), labels] = w
+            mass = weights.sum(0)
+            sums = weights.T @ x
+            for j in np.flatnonzero(mass <= 0):
+                sums[j] = x[(_sq_dist(x, centers).min(1) * w).argmax()]
+                mass[j] = 1.0
+            centers = sums / mass[:, None]
         inertia = float((_sq_dist(x, centers)[np.arange(len(x)), labels] * w).sum())
         if best is None or inertia < best[0] - 1e-9:
             best = (inertia, labels.copy(), centers.copy())
