@@ -291,7 +291,7 @@ def category_corr(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) ->
 
 def corr_matrix_report(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     frames = LedgerFrames(spark, data_dir, cfg)
-    return assoc_ops.corr_matrix_report(frames.standardized, frames.corr)
+    return assoc_ops.corr_matrix_report(frames.cells, frames.frequent, frames.corr)
 
 
 def lagged_corr(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:

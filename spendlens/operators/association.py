@@ -1,14 +1,16 @@
 """Which spending categories move together, on the same day and one to three days apart.
 
-The day-by-category matrix is built from the spend cube, standardised per
-category, and correlated with an equi-join on (ledger, day). A join row is a
-pair of a ledger's frequent categories on one day, so the work per day is
-bounded by the square of the category vocabulary, not by transactions.
+The day-by-category matrix is built from the spend cube and standardised per
+category. Correlations use exact sums over the matrix's non-zero cells only:
+zero-filled days add nothing to a sum of products, so the equi-join on
+(ledger, day) pairs two categories only on days where both were bought, and
+the sums (exact decimals until the final division) give Pearson's r for the
+whole zero-filled span, lagged sub-spans included.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.config import DEFAULT, Config
@@ -53,59 +55,148 @@ def day_standardize(matrix: DataFrame) -> DataFrame:
     )
 
 
-def _pair_r(za: str, zb: str):
-    """Pearson r from sums of two standardised series; NULL when either side is constant."""
-    n = F.count(F.lit(1))
-    sa, sb = F.sum(za), F.sum(zb)
-    cov = F.sum(F.col(za) * F.col(zb)) - sa * sb / n
-    va = F.sum(F.col(za) * F.col(za)) - sa * sa / n
-    vb = F.sum(F.col(zb) * F.col(zb)) - sb * sb / n
-    flat = (F.min(za) == F.max(za)) | (F.min(zb) == F.max(zb))
-    r = F.when(~flat, F.least(F.greatest(cov / F.sqrt(va * vb), F.lit(-1.0)), F.lit(1.0)))
-    return n, r
+def sparse_cells(classified: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The non-zero cells of the day x category matrix, with each ledger's span (lo, hi, days).
+
+    Zero-filled days add nothing to a sum of products, so correlations are
+    built from these cells alone: a join pairs two categories only on days
+    where both were actually bought.
+    """
+    rows = classified.filter(~F.col("is_large") & F.col("day").isNotNull()).join(
+        frequent.select("ledger_id", "category"), ["ledger_id", "category"], "left_semi"
+    )
+    cells = rows.groupBy("ledger_id", "day", "category").agg(F.sum(F.col("amount") * F.col("n")).alias("v"))
+    span = Window.partitionBy("ledger_id")
+    return cells.select(
+        "*",
+        F.min("day").over(span).alias("lo"),
+        F.max("day").over(span).alias("hi"),
+    ).withColumn("days", F.datediff("hi", "lo") + 1)
+
+
+def _side_stats(cells: DataFrame, keep: Column, suffix: str, keys: list[str]) -> DataFrame:
+    """Exact sums of one series over a sub-span: sum, sum of squares, non-zero count, min and max."""
+    v = F.when(keep, F.col("v"))
+    return cells.groupBy(*keys).agg(
+        F.sum(v).alias(f"s{suffix}"),
+        F.sum(v * v).alias(f"q{suffix}"),
+        F.count(v).alias(f"c{suffix}"),
+        F.min(v).alias(f"lo{suffix}"),
+        F.max(v).alias(f"hi{suffix}"),
+    )
+
+
+def _pearson(n: Column, sa: str, sb: str, qa: str, qb: str, sab: str, ca: str, cb: str, la: str, ha: str,
+             lb: str, hb: str) -> Column:
+    """Pearson r of two zero-filled series over n days from their exact non-zero sums; NULL if one is constant."""
+
+    def constant(c: str, lo: str, hi: str) -> Column:
+        zeros = n - F.coalesce(F.col(c), F.lit(0))
+        low = F.when(zeros > 0, F.least(F.coalesce(F.col(lo), F.lit(0)), F.lit(0))).otherwise(F.col(lo))
+        high = F.when(zeros > 0, F.greatest(F.coalesce(F.col(hi), F.lit(0)), F.lit(0))).otherwise(F.col(hi))
+        return low == high
+
+    def d(c: str) -> Column:
+        return F.coalesce(F.col(c), F.lit(0)).cast("double")
+
+    nd = n.cast("double")
+    cov = nd * d(sab) - d(sa) * d(sb)
+    va = nd * d(qa) - d(sa) * d(sa)
+    vb = nd * d(qb) - d(sb) * d(sb)
+    r = F.least(F.greatest(cov / F.sqrt(va * vb), F.lit(-1.0)), F.lit(1.0))
+    return F.when(~constant(ca, la, ha) & ~constant(cb, lb, hb), r)
+
+
+def _category_pairs(cells: DataFrame, frequent: DataFrame, ordered: bool) -> DataFrame:
+    """Every pair of a ledger's frequent categories (a < b, or a != b when ``ordered``) with the span length."""
+    span = cells.select("ledger_id", "days").distinct()
+    a = frequent.select("ledger_id", F.col("category").alias("cat_a"))
+    b = frequent.select("ledger_id", F.col("category").alias("cat_b"))
+    pairs = a.join(b, "ledger_id").filter(
+        (F.col("cat_a") != F.col("cat_b")) if ordered else (F.col("cat_a") < F.col("cat_b"))
+    )
+    return pairs.join(span, "ledger_id")
 
 
-def category_corr(standardized: DataFrame) -> DataFrame:
+def category_corr(cells: DataFrame, frequent: DataFrame) -> DataFrame:
     """Same-day Pearson r for every pair of frequent categories (cat_a < cat_b), zero days included."""
-    a = standardized.select("ledger_id", "day", F.col("category").alias("cat_a"), F.col("z").alias("za"))
-    b = standardized.select("ledger_id", "day", F.col("category").alias("cat_b"), F.col("z").alias("zb"))
-    pairs = a.join(b, ["ledger_id", "day"]).filter(F.col("cat_a") < F.col("cat_b"))
-    n, r = _pair_r("za", "zb")
-    return pairs.groupBy("ledger_id", "cat_a", "cat_b").agg(r.alias("r"), n.cast("bigint").alias("days"))
+    keys = ["ledger_id", "category"]
+    stats = _side_stats(cells, F.lit(True), "", keys)
+    a = cells.select("ledger_id", "day", F.col("category").alias("cat_a"), F.col("v").alias("va"))
+    b = cells.select("ledger_id", "day", F.col("category").alias("cat_b"), F.col("v").alias("vb"))
+    cross = (
+        a.join(b, ["ledger_id", "day"]).filter(F.col("cat_a") < F.col("cat_b"))
+        .groupBy("ledger_id", "cat_a", "cat_b").agg(F.sum(F.col("va") * F.col("vb")).alias("sab"))
+    )
 
+    def side(x: str) -> DataFrame:
+        return stats.select("ledger_id", F.col("category").alias(f"cat_{x}"),
+                            *[F.col(c).alias(f"{c}{x}") for c in ("s", "q", "c", "lo", "hi")])
 
-def corr_matrix_report(standardized: DataFrame, corr: DataFrame) -> DataFrame:
+    joined = (
+        _category_pairs(cells, frequent, ordered=False)
+        .join(side("a"), ["ledger_id", "cat_a"], "left")
+        .join(side("b"), ["ledger_id", "cat_b"], "left")
+        .join(cross, ["ledger_id", "cat_a", "cat_b"], "left")
+    )
+    r = _pearson(F.col("days"), "sa", "sb", "qa", "qb", "sab", "ca", "cb", "loa", "hia", "lob", "hib")
+    return joined.select("ledger_id", "cat_a", "cat_b", r.alias("r"), F.col("days").cast("bigint").alias("days"))
+
+
+def corr_matrix_report(cells: DataFrame, frequent: DataFrame, corr: DataFrame) -> DataFrame:
     """The full symmetric matrix: both orders of every pair and the diagonal (NULL for a constant series)."""
-    diagonal = standardized.groupBy("ledger_id", "category").agg(F.max("constant").alias("constant")).select(
-        "ledger_id",
-        F.col("category").alias("row_cat"),
-        F.col("category").alias("col_cat"),
-        F.when(~F.col("constant"), F.lit(1.0)).alias("r"),
+    stats = _side_stats(cells, F.lit(True), "", ["ledger_id", "category"])
+    span = cells.select("ledger_id", "days").distinct()
+    diag = frequent.select("ledger_id", "category").join(span, "ledger_id").join(
+        stats, ["ledger_id", "category"], "left"
+    )
+    zeros = F.col("days") - F.coalesce(F.col("c"), F.lit(0))
+    low = F.when(zeros > 0, F.least(F.coalesce(F.col("lo"), F.lit(0)), F.lit(0))).otherwise(F.col("lo"))
+    high = F.when(zeros > 0, F.greatest(F.coalesce(F.col("hi"), F.lit(0)), F.lit(0))).otherwise(F.col("hi"))
+    diagonal = diag.select(
+        "ledger_id", F.col("category").alias("row_cat"), F.col("category").alias("col_cat"),
+        F.when(low != high, F.lit(1.0)).alias("r"),
     )
     upper = corr.select("ledger_id", F.col("cat_a").alias("row_cat"), F.col("cat_b").alias("col_cat"), "r")
     lower = corr.select("ledger_id", F.col("cat_b").alias("row_cat"), F.col("cat_a").alias("col_cat"), "r")
     return diagonal.unionByName(upper).unionByName(lower)
 
 
-def lagged_corr(standardized: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
-    """r of a(t) with b(t + lag) for a != b and each lag, with its two-sided p-value."""
-    a = standardized.select("ledger_id", "day", F.col("category").alias("cat_a"), F.col("z").alias("za"))
+def lagged_corr(cells: DataFrame, frequent: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+    """r of a(t) with b(t + lag) for a != b and each lag, over the n days with both in the span, with its p-value."""
     lags = F.array(*[F.lit(lag) for lag in cfg.corr_lags])
-    b = standardized.select(
-        "ledger_id",
-        F.explode(lags).alias("lag"),
-        F.col("day").alias("b_day"),
-        F.col("category").alias("cat_b"),
-        F.col("z").alias("zb"),
-    ).withColumn("day", F.date_sub("b_day", F.col("lag")))
-    pairs = a.join(b, ["ledger_id", "day"]).filter(F.col("cat_a") != F.col("cat_b"))
-    n, r = _pair_r("za", "zb")
-    agg = pairs.groupBy("ledger_id", "cat_a", "cat_b", "lag").agg(n.cast("bigint").alias("n"), r.alias("r"))
-    kept = agg.filter(F.col("n") >= cfg.min_lag_pairs)
+    with_lag = cells.select("*", F.explode(lags).alias("lag"))
+    keys = ["ledger_id", "category", "lag"]
+    leads = _side_stats(with_lag, F.col("day") <= F.date_sub("hi", F.col("lag")), "", keys)
+    follows = _side_stats(with_lag, F.col("day") >= F.date_add("lo", F.col("lag")), "", keys)
+    a = cells.select("ledger_id", "day", F.col("category").alias("cat_a"), F.col("v").alias("va"))
+    b = with_lag.select(
+        "ledger_id", "lag", F.date_sub("day", F.col("lag")).alias("day"), F.col("category").alias("cat_b"),
+        F.col("v").alias("vb"),
+    )
+    cross = (
+        a.join(b, ["ledger_id", "day"]).filter(F.col("cat_a") != F.col("cat_b"))
+        .groupBy("ledger_id", "cat_a", "cat_b", "lag").agg(F.sum(F.col("va") * F.col("vb")).alias("sab"))
+    )
+
+    def side(stats: DataFrame, x: str) -> DataFrame:
+        return stats.select("ledger_id", "lag", F.col("category").alias(f"cat_{x}"),
+                            *[F.col(c).alias(f"{c}{x}") for c in ("s", "q", "c", "lo", "hi")])
+
+    pairs = _category_pairs(cells, frequent, ordered=True).select(
+        "*", F.explode(lags).alias("lag")
+    ).withColumn("n", (F.col("days") - F.col("lag")).cast("bigint")).filter(F.col("n") >= cfg.min_lag_pairs)
+    joined = (
+        pairs.join(side(leads, "a"), ["ledger_id", "lag", "cat_a"], "left")
+        .join(side(follows, "b"), ["ledger_id", "lag", "cat_b"], "left")
+        .join(cross, ["ledger_id", "cat_a", "cat_b", "lag"], "left")
+    )
+    r = _pearson(F.col("n"), "sa", "sb", "qa", "qb", "sab", "ca", "cb", "loa", "hia", "lob", "hib")
+    out = joined.select("ledger_id", "cat_a", "cat_b", F.col("lag").cast("int").alias("lag"), "n", r.alias("r"))
     p = pearson_p_value(F.col("r"), F.col("n"))
-    return kept.select(
-        "ledger_id", "cat_a", "cat_b", F.col("lag").cast("int").alias("lag"), "n", "r", p.alias("p")
-    ).withColumn("significant", F.coalesce(F.col("p") < cfg.significance, F.lit(False)))
+    return out.withColumn("p", p).withColumn(
+        "significant", F.coalesce(F.col("p") < cfg.significance, F.lit(False))
+    )
 
 
 def top_corr_pairs(corr: DataFrame, k: int = 10) -> DataFrame:

@@ -97,13 +97,17 @@ class LedgerFrames:
     def standardized(self) -> DataFrame:
         return assoc_ops.day_standardize(self.matrix)
 
+    @cached_property
+    def cells(self) -> DataFrame:
+        return assoc_ops.sparse_cells(self.classified, self.frequent)
+
     @cached_property
     def corr(self) -> DataFrame:
-        return assoc_ops.category_corr(self.standardized)
+        return assoc_ops.category_corr(self.cells, self.frequent)
 
     @cached_property
     def lagged(self) -> DataFrame:
-        return assoc_ops.lagged_corr(self.standardized, self.cfg)
+        return assoc_ops.lagged_corr(self.cells, self.frequent, self.cfg)
 
     @cached_property
     def clusters(self) -> DataFrame:
