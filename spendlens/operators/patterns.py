@@ -100,10 +100,9 @@ CLUSTER_SCHEMA = "ledger_id long, k int, day date, cluster int, silhouette doubl
 def _cluster_group(cfg: Config):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         ledger, k = int(pdf["ledger_id"].iloc[0]), int(pdf["k"].iloc[0])
-        wide = pdf.pivot_table(index="day", columns="category", values="z", aggfunc="first").sort_index()
-        wide = wide[sorted(wide.columns)].fillna(0.0)
-        money = pdf.groupby("day")["amount"].sum().reindex(wide.index).to_numpy()
-        x = wide.to_numpy(dtype=float)
+        pdf = pdf.sort_values("day")
+        x = np.stack([np.asarray(v, dtype=float) for v in pdf["z"]])
+        money = pdf["total"].to_numpy(dtype=float)
         uniq, w, inverse = unique_points(x)
         empty = pd.DataFrame(columns=["ledger_id", "k", "day", "cluster", "silhouette"])
         if len(uniq) <= k:
@@ -119,7 +118,7 @@ def _cluster_group(cfg: Config):
         return pd.DataFrame({
             "ledger_id": ledger,
             "k": k,
-            "day": wide.index,
+            "day": pdf["day"].to_numpy(),
             "cluster": [order[c] for c in day_labels],
             "silhouette": score,
         })
@@ -130,12 +129,17 @@ def _cluster_group(cfg: Config):
 def cluster_days(standardized: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     """Label each day with its pattern, choosing k by the highest silhouette (ties to the smaller k).
 
-    ``standardized`` is the day_standardize output with the money ``amount`` joined on.
+    ``standardized`` is the day_standardize output with the money ``amount``
+    joined on. Each day travels to Python as one vector (categories in name
+    order), once per candidate k.
     """
     ks = F.array(*[F.lit(k) for k in cfg.k_values])
+    vectors = standardized.groupBy("ledger_id", "day").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("category", "z"))), lambda c: c["z"]).alias("z"),
+        F.sum(F.col("amount").cast("double")).alias("total"),
+    )
     per_k = (
-        standardized.select("ledger_id", "day", "category", "z", F.col("amount").cast("double").alias("amount"))
-        .withColumn("k", F.explode(ks))
+        vectors.withColumn("k", F.explode(ks))
         .groupBy("ledger_id", "k")
         .applyInPandas(_cluster_group(cfg), CLUSTER_SCHEMA)
     )

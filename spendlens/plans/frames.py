@@ -67,7 +67,8 @@ class LedgerFrames:
 
     @cached_property
     def daily(self) -> DataFrame:
-        return daily_ops.daily_totals(self.classified)
+        """One row per ledger and day; kept because features, trend, folds and patterns all read it."""
+        return daily_ops.daily_totals(self.classified).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def features(self) -> DataFrame:
@@ -79,7 +80,8 @@ class LedgerFrames:
 
     @cached_property
     def fold_rows(self) -> DataFrame:
-        return backtest_ops.fold_rows(self.model_frame, self.cfg)
+        """Model-frame rows per fold; kept because the three forecasters all read them."""
+        return backtest_ops.fold_rows(self.model_frame, self.cfg).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def ridge(self) -> tuple[DataFrame, DataFrame]:

@@ -97,3 +97,19 @@ def test_ewma_closed_form(spark):
     got = backtest.ewma_forecast(rows, Config(train_days=3)).collect()[0]
     assert got.forecast == pytest.approx(66.25)
     assert got.mae == pytest.approx(59.25)
+
+
+def test_approximate_threshold_rank_error_is_within_one_percent(spark, sf001):
+    from spendlens import jobs
+    from spendlens.plans.frames import LedgerFrames
+
+    approx = {r.ledger_id: r for r in jobs.large_threshold_approx(spark, sf001).collect()}
+    disc = LedgerFrames(spark, sf001).typed.filter("discretionary").select("ledger_id", "amount").collect()
+    for ledger, row in approx.items():
+        amounts = [float(r.amount) for r in disc if r.ledger_id == ledger]
+        n = len(amounts)
+        below = sum(a < row.threshold for a in amounts)
+        at_or_below = sum(a <= row.threshold for a in amounts)
+        assert below <= -(-(0.96 * n) // 1)
+        assert at_or_below >= (0.94 * n) // 1
+        assert row.large + row.habitual == n and row.habitual == at_or_below
