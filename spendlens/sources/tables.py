@@ -39,3 +39,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_raw_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_ledger")
+
+
+def scan_ledger(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Read raw ledger files at ``path`` (parquet, or CSV exports with a header row) with the declared schema.
+
+    Every cell of a CSV export stays text except the ledger id, row number and
+    load time, exactly as the typed ledger expects. Padding is kept (a padded
+    type label is not an expense), and quoted memos may span lines.
+    """
+    reader = spark.read.schema(RAW_LEDGER_SCHEMA)
+    if fmt == "csv":
+        return (
+            reader.option("header", True)
+            .option("mode", "PERMISSIVE")
+            .option("multiLine", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(path)
+        )
+    if fmt == "parquet":
+        return reader.parquet(path)
+    raise ValueError(f"unsupported ledger format: {fmt}")

@@ -153,3 +153,30 @@ def test_centroid_round_trip_through_the_sheet_layout(spark):
     want = sorted((r.kind, r.cluster, r.category, r.value) for r in table.collect())
     assert got == want
     assert back.filter(F.col("kind") == "centroid").select("days").distinct().first()[0] == 10.0
+
+
+def test_report_tables_cover_every_part(spark, sf0001):
+    from spendlens.plans.report import report_tables
+
+    tables = report_tables(spark, sf0001, dt.date(2026, 12, 10))
+    assert set(tables) == {"actual_vs_trend", "model_errors", "coefficients", "correlation_matrix", "pattern_shares",
+                           "top_categories", "overview"}
+    errors = tables["model_errors"].collect()
+    assert errors and all(r.model in ("EWMA", "Median", "Ridge") for r in errors)
+    for ledger in {r.ledger_id for r in errors}:
+        assert sum(r.is_winner for r in errors if r.ledger_id == ledger) <= 1
+    assert tables["top_categories"].groupBy("ledger_id").count().filter("count > 8").count() == 0
+
+
+def test_csv_exports_read_like_parquet(spark, sf0001, out_dir):
+    from spendlens.sources.tables import read_raw_ledger, scan_ledger
+
+    raw = read_raw_ledger(spark, sf0001)
+    (raw.write.option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(out_dir + "/csv"))
+    back = scan_ledger(spark, out_dir + "/csv", "csv")
+    # An empty cell and a missing one may swap in CSV; the typed ledger treats both alike.
+    from spendlens.operators.ledger import clean_ledger
+
+    typed = sorted(map(tuple, clean_ledger(raw, extra=("loaded_at",)).collect()))
+    assert sorted(map(tuple, clean_ledger(back, extra=("loaded_at",)).collect())) == typed
