@@ -101,7 +101,8 @@ class LedgerFrames:
 
     @cached_property
     def cells(self) -> DataFrame:
-        return assoc_ops.sparse_cells(self.classified, self.frequent)
+        """Non-zero day x category cells; kept because each correlation reads them several times."""
+        return assoc_ops.sparse_cells(self.classified, self.frequent).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def corr(self) -> DataFrame:

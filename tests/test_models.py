@@ -122,3 +122,14 @@ def test_trend_params_fold_change_and_drift(spark):
     assert got.status == "ok"
     assert got.weekday_fold == pytest.approx(2.0, rel=0.1)
     assert got.drift > 0
+
+
+def test_vectorised_p_value_equals_the_spark_series(spark):
+    from spendlens.functions.stats import pearson_p_value_series
+
+    rows = [(0.5, 30), (0.5, 31), (-0.3, 4), (0.99, 3), (0.02, 2921), (0.07, 500), (None, 40), (0.1, 2)]
+    df = spark.createDataFrame(rows, "r double, n long")
+    got = df.select(pearson_p_value(F.col("r"), F.col("n")).alias("a"),
+                    pearson_p_value_series(F.col("r"), F.col("n")).alias("b")).collect()
+    for a, b in got:
+        assert (a is None and b is None) or a == pytest.approx(b, abs=1e-12)
