@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 GRID = 64
 REFINE_GRID = 24
-PASSES = 8
+PASSES = 5
 _EDGE = 1e-9
 
 
