@@ -74,6 +74,46 @@ def sparse_cells(classified: DataFrame, frequent: DataFrame) -> DataFrame:
     ).withColumn("days", F.datediff("hi", "lo") + 1)
 
 
+def day_vectors(cells: DataFrame, frequent: DataFrame) -> DataFrame:
+    """One row per ledger and span day: the standardised spend vector over frequent categories (name order).
+
+    Built from the non-zero cells and exact per-category sums over the span, so
+    the dense day x category table is never materialised: an absent cell is a
+    zero, whose z is -mean/scale. ``total`` is the day's habitual spend in money.
+    """
+    span = cells.select("ledger_id", "lo", "hi", "days").distinct()
+    sums = cells.groupBy("ledger_id", "category").agg(
+        F.sum("v").alias("s"), F.sum(F.col("v") * F.col("v")).alias("q"), F.count("v").alias("c"),
+        F.min("v").alias("vmin"), F.max("v").alias("vmax"),
+    )
+    stats = frequent.select("ledger_id", "category").join(span, "ledger_id").join(
+        sums, ["ledger_id", "category"], "left"
+    )
+    n = F.col("days")
+    s_, q_ = F.coalesce(F.col("s"), F.lit(0)), F.coalesce(F.col("q"), F.lit(0))
+    zeros = n - F.coalesce(F.col("c"), F.lit(0))
+    low = F.when(zeros > 0, F.least(F.coalesce(F.col("vmin"), F.lit(0)), F.lit(0))).otherwise(F.col("vmin"))
+    high = F.when(zeros > 0, F.greatest(F.coalesce(F.col("vmax"), F.lit(0)), F.lit(0))).otherwise(F.col("vmax"))
+    variance = (n * q_ - s_ * s_).cast("double") / (n.cast("double") * n.cast("double"))
+    scale = F.when((low == high) | (variance <= 0), F.lit(1.0)).otherwise(F.sqrt(variance))
+    per_ledger = stats.groupBy("ledger_id").agg(
+        F.array_sort(F.collect_list(F.struct(
+            F.col("category"), (s_.cast("double") / n).alias("mean"), scale.alias("scale")
+        ))).alias("dims"),
+        F.first("lo").alias("lo"), F.first("hi").alias("hi"),
+    )
+    per_day = cells.groupBy("ledger_id", "day").agg(
+        F.map_from_entries(F.collect_list(F.struct("category", F.col("v").cast("double")))).alias("spend"),
+        F.sum("v").cast("double").alias("total"),
+    )
+    days = per_ledger.select("ledger_id", "dims", F.explode(F.sequence("lo", "hi")).alias("day"))
+    joined = days.join(per_day, ["ledger_id", "day"], "left")
+    z = F.transform(
+        "dims", lambda d: (F.coalesce(F.element_at(F.col("spend"), d["category"]), F.lit(0.0)) - d["mean"]) / d["scale"]
+    )
+    return joined.select("ledger_id", "day", z.alias("z"), F.coalesce("total", F.lit(0.0)).alias("total"))
+
+
 def _side_stats(cells: DataFrame, keep: Column, suffix: str, keys: list[str]) -> DataFrame:
     """Exact sums of one series over a sub-span: sum, sum of squares, non-zero count, min and max."""
     v = F.when(keep, F.col("v"))

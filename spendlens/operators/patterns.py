@@ -126,18 +126,14 @@ def _cluster_group(cfg: Config):
     return fit
 
 
-def cluster_days(standardized: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+def cluster_days(vectors: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     """Label each day with its pattern, choosing k by the highest silhouette (ties to the smaller k).
 
-    ``standardized`` is the day_standardize output with the money ``amount``
-    joined on. Each day travels to Python as one vector (categories in name
-    order), once per candidate k.
+    ``vectors`` has one row per (ledger_id, day) with the standardised spend
+    vector ``z`` and the money ``total`` (see ``association.day_vectors``). Each
+    day travels to Python as one vector, once per candidate k.
     """
     ks = F.array(*[F.lit(k) for k in cfg.k_values])
-    vectors = standardized.groupBy("ledger_id", "day").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("category", "z"))), lambda c: c["z"]).alias("z"),
-        F.sum(F.col("amount").cast("double")).alias("total"),
-    )
     per_k = (
         vectors.withColumn("k", F.explode(ks))
         .groupBy("ledger_id", "k")

@@ -114,8 +114,7 @@ class LedgerFrames:
 
     @cached_property
     def clusters(self) -> DataFrame:
-        z = self.standardized.join(self.matrix, ["ledger_id", "day", "category"])
-        return pattern_ops.cluster_days(z, self.cfg)
+        return pattern_ops.cluster_days(assoc_ops.day_vectors(self.cells, self.frequent), self.cfg)
 
     @cached_property
     def cluster_profile(self) -> DataFrame:
