@@ -1,3 +1,5 @@
+"""Correlations checked against numpy on a made-up ledger."""
+
 import datetime as dt
 
 import numpy as np

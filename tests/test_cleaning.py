@@ -1,3 +1,5 @@
+"""Cleaning rules on small ledgers; every row here is made up for the test."""
+
 import datetime as dt
 from decimal import Decimal
 

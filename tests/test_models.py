@@ -1,3 +1,5 @@
+"""Model kernels checked against numpy brute force and planted, made-up data."""
+
 import datetime as dt
 
 import numpy as np

@@ -1,3 +1,5 @@
+"""Month close, goals, sheets and publishing rules on small made-up ledgers and sheets."""
+
 import datetime as dt
 from decimal import Decimal
 

@@ -1,3 +1,5 @@
+"""Split, daily series, features and folds on small made-up ledgers."""
+
 import datetime as dt
 
 import pytest
