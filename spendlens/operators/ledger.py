@@ -21,7 +21,6 @@ from spendlens.functions.parsing import (
 )
 
 TYPED_COLUMNS = ("ledger_id", "row_no", "ts", "kind", "category", "amount", "amount_ok", "discretionary")
-RAW_TEXT_COLUMNS = ("txn_date", "txn_type", "category", "amount")
 
 
 def discretionary_flag(kind: Column, category: Column, cfg: Config = DEFAULT) -> Column:

@@ -99,14 +99,6 @@ def event_rate(classified: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     )
 
 
-def month_spine(bounds: DataFrame, first: str, last: str) -> DataFrame:
-    """One row per (ledger_id, period) for every month from ``first`` to ``last``."""
-    return bounds.select(
-        "ledger_id",
-        F.explode(F.sequence(F.col(first), F.col(last), F.expr("interval 1 month"))).alias("period"),
-    )
-
-
 def event_month_counts(classified: DataFrame) -> DataFrame:
     """Large events and their amount per ledger and month, empty months included."""
     from spendlens.operators.daily import fill_gaps

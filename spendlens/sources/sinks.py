@@ -32,10 +32,6 @@ def write_partitioned(df: DataFrame, path: str, *partition_by: str) -> None:
     )
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
-
-
 def replace_keys(spark: SparkSession, new: DataFrame, path: str, keys: list[str], partition_by: str) -> None:
     """Replace the rows of ``path`` whose ``keys`` appear in ``new``; other rows stay.
 
