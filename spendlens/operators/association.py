@@ -285,7 +285,37 @@ cc AS (SELECT a.ledger_id, a.category AS cat_a, b.category AS cat_b,
               CASE WHEN NOT (bool_or(a.constant) OR bool_or(b.constant))
                    THEN corr(a.amount::DOUBLE, b.amount::DOUBLE) END AS r, count(*)::BIGINT AS days
        FROM st a JOIN st b ON a.ledger_id = b.ledger_id AND a.day = b.day AND a.category < b.category GROUP BY ALL)"""
+    # Lagged pairs on the dense matrix; the t-series terms in closed form: even degrees of freedom
+    # add c^j * C(2j, j) / 4^j, odd ones c^j * 4^j * (j!)^2 / (2j+1)!.
+    lagged = f"""WITH {cte},
+lg AS (SELECT unnest([1, 2, 3])::INTEGER AS lag),
+pr AS (SELECT a.ledger_id, a.category AS cat_a, b.category AS cat_b, lg.lag, count(*)::BIGINT AS n,
+              CASE WHEN min(a.amount) = max(a.amount) OR min(b.amount) = max(b.amount) THEN NULL
+                   ELSE corr(a.amount::DOUBLE, b.amount::DOUBLE) END AS r
+       FROM mx a CROSS JOIN lg JOIN mx b ON a.ledger_id = b.ledger_id AND b.day = a.day + lg.lag
+                                        AND a.category <> b.category
+       GROUP BY ALL HAVING count(*) >= 30),
+pv AS (SELECT *, n - 2 AS nu, abs(r) AS s, 1 - r * r AS c FROM pr),
+ps AS (SELECT *,
+         CASE WHEN r IS NULL THEN NULL
+              WHEN nu % 2 = 0 THEN 1 - s * (1 + coalesce((SELECT sum(CASE WHEN c = 0 THEN 0 ELSE
+                     exp(j * ln(c) + lgamma(2 * j + 1) - 2 * lgamma(j + 1) - j * ln(4)) END)
+                     FROM range(1, nu // 2) t(j)), 0))
+              ELSE 1 - 2 / pi() * (asin(s) + CASE WHEN (nu - 1) // 2 >= 1 THEN s * sqrt(c) * (1 + coalesce((SELECT
+                     sum(CASE WHEN c = 0 THEN 0 ELSE exp(j * ln(c) + j * ln(4) + 2 * lgamma(j + 1) - lgamma(2 * j + 2)) END)
+                     FROM range(1, (nu - 1) // 2) t(j)), 0)) ELSE 0 END)
+         END AS p_raw FROM pv)
+SELECT ledger_id, cat_a, cat_b, lag, n, r, least(greatest(p_raw, 0), 1) AS p,
+       coalesce(least(greatest(p_raw, 0), 1) < 0.05, false) AS significant
+FROM ps"""
+    top_lagged = f"""WITH lagged AS ({lagged}),
+rk AS (SELECT *, row_number() OVER (PARTITION BY ledger_id ORDER BY abs(r) DESC NULLS LAST, lag, cat_a, cat_b)::INT
+               AS rank FROM lagged)
+SELECT ledger_id, rank, cat_a, cat_b, lag, cat_a || '(t)→' || cat_b || '(t+' || lag || ')' AS label, r, p, significant
+FROM rk WHERE rank <= 10"""
     return {
+        "lagged_corr": lagged,
+        "top_lagged_pairs": top_lagged,
         "frequent_categories": f"WITH {cte} SELECT * FROM fq",
         "category_matrix": f"WITH {cte} SELECT * FROM mx",
         "day_standardize": f"WITH {cte} SELECT ledger_id, day, category, (amount::DOUBLE - mean) / scale AS z, mean, "

@@ -35,6 +35,8 @@ CASES = {
     "category_corr": (jobs.category_corr, association.ASSOCIATION_SQL["category_corr"]),
     "corr_matrix_report": (jobs.corr_matrix_report, association.ASSOCIATION_SQL["corr_matrix_report"]),
     "top_corr_pairs": (jobs.top_corr_pairs, association.ASSOCIATION_SQL["top_corr_pairs"]),
+    "lagged_corr": (jobs.lagged_corr, association.ASSOCIATION_SQL["lagged_corr"]),
+    "top_lagged_pairs": (jobs.top_lagged_pairs, association.ASSOCIATION_SQL["top_lagged_pairs"]),
     "calibration_status": (jobs.calibration_status, publish.CALIBRATION_STATUS_SQL),
     "params_latest": (jobs.params_latest, sheets.PARAMS_LATEST_SQL),
     "metrics_latest": (jobs.metrics_latest, sheets.METRICS_LATEST_SQL),
