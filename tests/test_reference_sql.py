@@ -58,8 +58,16 @@ ODD = (
 )
 
 
+# The DuckDB statement of the lagged p-value sums one term per day pair, so these run on sf0.01;
+# sf0.001 holds a ledger whose mistyped year stretches its span to two centuries.
+LONG_SPAN = ("lagged_corr", "top_lagged_pairs")
+
+
 @pytest.mark.parametrize(
-    "folder,name", [("sf0.001", n) for n in sorted(CASES)] + [("odd", n) for n in ODD]
+    "folder,name",
+    [("sf0.001", n) for n in sorted(CASES) if n not in LONG_SPAN]
+    + [("sf0.01", n) for n in LONG_SPAN]
+    + [("odd", n) for n in ODD],
 )
 def test_query_matches_reference_sql(spark, data_root, folder, name):
     data_dir = os.path.join(data_root, folder)
