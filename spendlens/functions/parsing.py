@@ -107,3 +107,17 @@ def percent_number(c: Column) -> Column:
     body = F.regexp_replace(c, "%$", "")
     value = plain_number(body)
     return F.when(c.endswith("%"), value / 100.0).otherwise(value)
+
+
+def ntz_literal(value) -> Column:
+    """A timestamp-without-time-zone literal from a datetime, date or text.
+
+    Going through text keeps the wall-clock value whatever the Python or
+    session time zone (a Python datetime literal is read in the local zone).
+    """
+    return F.lit(str(value)).cast("timestamp_ntz")
+
+
+def date_literal(value) -> Column:
+    """A date literal from a date, datetime or text, independent of any time zone."""
+    return F.lit(str(value)[:10]).cast("date")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.config import DEFAULT, Config
-from spendlens.functions.parsing import strip_ws
+from spendlens.functions.parsing import date_literal, ntz_literal, strip_ws
 
 GOAL_TYPES = ("balance_min", "event_count_max", "category_reduce")
 
@@ -28,7 +28,7 @@ def next_month_goals(summary: DataFrame, ranking: DataFrame, metrics: DataFrame,
     is the key-value view of the published metrics.
     """
     factor = F.lit(str(cfg.goal_factor)).cast("decimal(10,4)")
-    goal_month = F.trunc(F.lit(as_of).cast("date"), "month")
+    goal_month = F.trunc(date_literal(as_of), "month")
     balance = summary.select(
         "ledger_id",
         F.lit(0).alias("type_no"),
@@ -108,7 +108,7 @@ def goal_sheet(goals: DataFrame, created_at, seed: int, cfg: Config = DEFAULT) -
         "category",
         "baseline",
         "goal_month",
-        F.lit(created_at).cast("timestamp_ntz").alias("created_at"),
+        ntz_literal(created_at).alias("created_at"),
         (rank <= cfg.goals_shown).alias("shown"),
     )
 
@@ -169,7 +169,7 @@ def progress_from_totals(month_goals: DataFrame, totals: DataFrame, keys: tuple[
 
 def goal_progress(goals: DataFrame, typed: DataFrame, thresholds: DataFrame, as_of) -> DataFrame:
     """Month-to-date progress and ratio of the stored goals of ``as_of``'s month."""
-    day = F.lit(as_of).cast("date")
+    day = date_literal(as_of)
     start = F.trunc(day, "month").cast("timestamp_ntz")
     end = F.date_add(day, 1).cast("timestamp_ntz")
     month_goals = goals.filter(F.col("goal_month") == F.date_format(day, "yyyy-MM"))

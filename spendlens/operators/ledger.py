@@ -14,6 +14,7 @@ from spendlens.functions.parsing import (
     amount_ok,
     amount_text,
     clean_category,
+    ntz_literal,
     parse_amount,
     strip_ws,
     ts_from_text,
@@ -86,7 +87,7 @@ def quarantine_rows(raw: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
 
 def ledger_as_loaded(raw: DataFrame, cutoff, cfg: Config = DEFAULT) -> DataFrame:
     """The typed ledger as it stood before ``cutoff``; the filter reaches the parquet scan."""
-    return clean_ledger(raw.filter(F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz")), cfg)
+    return clean_ledger(raw.filter(F.col("loaded_at") < ntz_literal(cutoff)), cfg)
 
 
 def merge_raw(existing: DataFrame | None, arrivals: DataFrame) -> DataFrame:

@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.config import DEFAULT, Config
+from spendlens.functions.parsing import date_literal
 from spendlens.operators.split import money_sum
 
 
 def previous_month(as_of) -> tuple[Column, Column]:
     """First day of the month before ``as_of``'s month, and the first day of ``as_of``'s month."""
-    this_month = F.trunc(F.lit(as_of).cast("date"), "month")
+    this_month = F.trunc(date_literal(as_of), "month")
     return F.add_months(this_month, -1), this_month
 
 

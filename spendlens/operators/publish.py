@@ -18,7 +18,7 @@ from spendlens.config import (
     PARAM_WEEKEND,
     Config,
 )
-from spendlens.functions.parsing import plain_number
+from spendlens.functions.parsing import date_literal, ntz_literal, plain_number
 
 METRIC_NAMES = (
     "model_mae_ewma",
@@ -35,7 +35,7 @@ METRIC_NAMES = (
 
 
 def _stamp(as_of) -> Column:
-    return F.lit(as_of).cast("timestamp_ntz")
+    return ntz_literal(as_of)
 
 
 def metrics_table(ledgers: DataFrame, scores: DataFrame, coef_rank: DataFrame, rate: DataFrame, tail: DataFrame,
@@ -203,7 +203,7 @@ def params_upsert(old: DataFrame, new_values: DataFrame, ledgers: DataFrame, as_
         F.max("row_no").alias("row_no")
     )
     matched = updates.join(target_rows, ["ledger_id", "name"], "left")
-    date_text = F.date_format(F.lit(as_of).cast("date"), "yyyy-MM-dd")
+    date_text = F.date_format(date_literal(as_of), "yyyy-MM-dd")
 
     def new_text(old_value: Column) -> Column:
         old_num = plain_number(old_value)

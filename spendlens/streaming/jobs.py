@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.config import DEFAULT, Config
+from spendlens.functions.parsing import date_literal
 from spendlens.operators import daily as daily_ops
 from spendlens.operators import goals as goal_ops
 from spendlens.operators import ledger as ledger_ops
@@ -191,7 +192,7 @@ def goal_progress_stream(spark: SparkSession, landing_dir: str, sheet_goals: Dat
     histogram of all rows (with an in-window flag) from which the ledger's
     threshold and the count of large rows in the window follow exactly.
     """
-    day = F.lit(as_of).cast("date")
+    day = date_literal(as_of)
     start = F.trunc(day, "month").cast("timestamp_ntz")
     end = F.date_add(day, 1).cast("timestamp_ntz")
     in_window: Column = F.col("ts").isNotNull() & (F.col("ts") >= start) & (F.col("ts") < end)
