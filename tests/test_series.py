@@ -115,3 +115,20 @@ def test_approximate_threshold_rank_error_is_within_one_percent(spark, sf001):
         assert below <= -(-(0.96 * n) // 1)
         assert at_or_below >= (0.94 * n) // 1
         assert row.large + row.habitual == n and row.habitual == at_or_below
+
+
+def test_adding_a_ledger_changes_no_other_ledger(spark):
+    from spendlens.operators import split as split_ops
+
+    one = [(1, i + 2, f"2024/1/{1 + i % 28}", EXPENSE_LABEL, "餐費", str(10 + (i * 37) % 90)) for i in range(60)]
+    other = [(2, i + 2, f"2024/2/{1 + i % 28}", EXPENSE_LABEL, "飲料", str(5000 + i)) for i in range(60)]
+
+    def results(rows):
+        f = frames(spark, raw_rows(spark, rows))
+        keep = F.col("ledger_id") == 1
+        return (
+            sorted(map(tuple, split_ops.split_counts(f.classified).filter(keep).collect())),
+            sorted(map(tuple, f.features.filter(keep).collect())),
+        )
+
+    assert results(one) == results(one + other)
