@@ -89,3 +89,30 @@ def test_as_loaded_cutoff_is_pushed_to_the_scan(spark, sf0001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "loaded_at" in plan and "PushedFilters" in plan
     assert df.filter(F.col("ledger_id").isNull()).count() == 0
+
+
+def test_quality_report_counts_repeats_and_late_rows(spark):
+    on_time, late = dt.datetime(2024, 1, 10), dt.datetime(2024, 2, 1)
+    rows = [
+        (1, 2, "2024/1/5", EXPENSE_LABEL, "餐費", "10", on_time),
+        (1, 2, "2024/1/5", EXPENSE_LABEL, "餐費", "10", on_time),
+        (1, 3, "2024/1/6", EXPENSE_LABEL, "", "abc", late),
+        (1, 4, "bad", "轉帳", "餐費", "5", late),
+    ]
+    got = ledger.ledger_quality_report(raw_rows(spark, rows)).first()
+    assert (got.rows, got.repeated_rows, got.bad_date, got.bad_amount, got.other_kind, got.blank_category,
+            got.late_rows) == (4, 1, 1, 1, 1, 1, 1)
+    assert (got.first_day, got.last_day) == (dt.date(2024, 1, 5), dt.date(2024, 1, 6))
+
+
+def test_partitioning_does_not_change_results(spark, sf0001):
+    from spendlens.operators import split
+    from spendlens.plans.frames import LedgerFrames
+    from spendlens.sources.tables import read_raw_ledger
+
+    raw = read_raw_ledger(spark, sf0001)
+
+    def thresholds(df):
+        return sorted(map(tuple, split.split_counts(LedgerFrames(spark, sf0001, raw=df).classified).collect()))
+
+    assert thresholds(raw.repartition(1)) == thresholds(raw.repartition(7, "row_no"))
