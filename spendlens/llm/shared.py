@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,16 @@ def kept(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def bucketed(df: DataFrame, buckets: int, key: str) -> DataFrame:
+    """``df`` written once to the shared folder in buckets by ``key``; later joins and groupings by it need no shuffle."""
+    spark = df.sparkSession
+    name = f"rows_by_{key}_{uuid.uuid4().hex}"
+    df.write.format("parquet").bucketBy(buckets, key).option("path", f"{shared_dir(spark)}/{name}").saveAsTable(name)
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # only the name: the files of a table with a path stay
+    return stored
+
+
 def small(stored: DataFrame, most: int = SMALL_ROWS) -> DataFrame:
     """``stored`` (narrow and already materialised) marked for broadcast if it has at most ``most`` rows.
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are worked through in groups of about so many bytes, which bounds the memory of a task.
-GROUP_BYTES = 1 << 21
+GROUP_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
 
@@ -25,8 +25,10 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 def groups(batch: pa.RecordBatch, text: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """(rows, bytes, start of each text and the end of the last): parts of ``batch``; null texts are empty."""
-    column = pc.fill_null(batch.column(batch.schema.get_field_index(text)), "").cast(pa.large_string())
-    at = np.frombuffer(column.buffers()[1], np.int64, len(column) + 1, 8 * column.offset)
+    column = batch.column(batch.schema.get_field_index(text))
+    column = pc.fill_null(column, "") if column.null_count else column
+    wide = np.dtype(np.int64 if pa.types.is_large_string(column.type) else np.int32)
+    at = np.frombuffer(column.buffers()[1], wide, len(column) + 1, wide.itemsize * column.offset).astype(np.int64)
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
     first = 0
     while first < batch.num_rows:

@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.llm import word_arrays as wa
-from spendlens.llm.shared import kept
+from spendlens.llm.shared import bucketed
 
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 _SCHEMA = "block bigint, part int, doc_ids array<bigint>, sizes array<int>, words binary, counts binary, parts binary"
 _NAMES = [c.split()[0] for c in _SCHEMA.split(", ")]
 _TYPES = [pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.binary(), pa.binary()]
@@ -38,7 +38,7 @@ def unpacked(data: bytes) -> np.ndarray:
 
 
 def word_blocks(docs: DataFrame, fold: bool = False, counted: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
-    """The texts of ``docs`` (doc_id, text) as blocks, stored in the shared folder.
+    """The texts of ``docs`` (doc_id, text) as blocks, stored in the shared folder in buckets by block.
 
     A row without ``part`` holds the texts of a block as word numbers; each other row holds the
     block's distinct words of one part, and how often they stand in the documents that
@@ -86,7 +86,7 @@ def word_blocks(docs: DataFrame, fold: bool = False, counted: Callable[[np.ndarr
                              packed(times[mine]) if counted else None, None))
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _TYPES)], _NAMES)
 
-    return kept(docs.select("doc_id", "text").mapInArrow(cut, _SCHEMA))
+    return bucketed(docs.select("doc_id", "text").mapInArrow(cut, _SCHEMA), parts, "block")
 
 
 def spread(start: np.ndarray, length: np.ndarray) -> np.ndarray:
