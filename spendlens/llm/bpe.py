@@ -26,6 +26,7 @@ def _model(path: str) -> str:
 
 
 def _tokenizer(definition: str):
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; threads would only cost memory
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)

@@ -98,10 +98,11 @@ Answer = Callable[[list[bytes], np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 def answered(blocks: DataFrame, answer: Answer) -> DataFrame:
-    """(block, part, lengths, answers): ``answer`` called once for the sorted distinct words of each part.
+    """(block, part, lengths, answers, distinct, once): ``answer`` called once for the sorted distinct words of each part.
 
     It gets the words and their counts over all blocks (0 if none were taken). It returns how
     many numbers each word is answered with, and then all these numbers, each below 2**32.
+    ``distinct`` and ``once`` sum to the numbers of distinct counted words and of those counted once.
     """
 
     def work(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,14 +121,17 @@ def answered(blocks: DataFrame, answer: Answer) -> DataFrame:
                 times[place[own]] += unpacked(counts)
         lengths, values = answer([words[i] for i in order], times)
         start = np.cumsum(lengths) - lengths
+        stats = [int((times > 0).sum()), int((times == 1).sum())]  # in one row of each part, so that they can be added up
         for block, own, _ in asked:
             own = place[own]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([block], pa.int64()), pa.array([key[0].as_py()], pa.int32()), pa.array([packed(lengths[own])]),
-                 pa.array([packed(values[spread(start[own], lengths[own])])])], ["block", "part", "lengths", "answers"])
+                 pa.array([packed(values[spread(start[own], lengths[own])])]), *[pa.array([n], pa.int64()) for n in stats]],
+                ["block", "part", "lengths", "answers", "distinct", "once"])
+            stats = [0, 0]
 
     asks = blocks.filter("part IS NOT NULL").select("part", "block", "words", "counts")
-    return asks.groupBy("part").applyInArrow(work, "block bigint, part int, lengths binary, answers binary")
+    return asks.groupBy("part").applyInArrow(work, "block bigint, part int, lengths binary, answers binary, distinct bigint, once bigint")
 
 
 def assembled(blocks: DataFrame, answers: DataFrame, finish: Callable[..., dict], schema: str) -> DataFrame:
