@@ -68,7 +68,7 @@ def encoded(docs: DataFrame, tokenizer_path: str, finish, schema: str) -> DataFr
 
 def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """(doc_id, ids, decoded) of each row of ``docs``, in any order; rows may share a doc_id or have none."""
-    return encoded(docs, tokenizer_path, lambda i, ids, text: (i, ids.tolist(), text), "doc_id bigint, ids array<int>, decoded string")
+    return encoded(docs, tokenizer_path, lambda i, ids, text: (i, ids.astype(np.int32), text), "doc_id bigint, ids array<int>, decoded string")
 
 
 def encoding_digests(docs: DataFrame, tokenizer_path: str) -> DataFrame:

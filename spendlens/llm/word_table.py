@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from spendlens.llm import word_arrays as wa
 from spendlens.llm.shared import bucketed
@@ -141,6 +143,8 @@ def assembled(blocks: DataFrame, answers: DataFrame, finish: Callable[..., dict]
     each text. Word i is answered with the ``length[i]`` numbers from ``values[start[i]]`` on.
     """
 
+    types = to_arrow_schema(StructType.fromDDL(schema))
+
     def join(texts: pa.Table, asked: pa.Table) -> pa.Table:
         doc_ids, sizes, sequence, part = (texts.column(c)[0].as_py() for c in ("doc_ids", "sizes", "words", "parts"))
         by_part = np.argsort(unpacked(part), kind="stable")
@@ -152,7 +156,8 @@ def assembled(blocks: DataFrame, answers: DataFrame, finish: Callable[..., dict]
             raise RuntimeError(f"{len(by_part)} words were asked for and {len(lengths)} answered")
         start, length = np.empty_like(lengths), np.empty_like(lengths)
         start[by_part], length[by_part] = np.cumsum(lengths) - lengths, lengths
-        return pa.table(finish(doc_ids, np.array(sizes, np.int64), unpacked(sequence).astype(np.int64), start, length, values))
+        columns = finish(doc_ids, np.array(sizes, np.int64), unpacked(sequence).astype(np.int64), start, length, values)
+        return pa.table(columns, schema=types)
 
     texts = blocks.filter("part IS NULL").select("block", "doc_ids", "sizes", "words", "parts")
     return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(join, schema)
