@@ -67,7 +67,7 @@ def token_counts(docs: DataFrame, size: int, bits: int = COUNT_BITS) -> np.ndarr
 
 
 def signed_sets(docs: DataFrame, counts: np.ndarray, size: int, percent: int) -> DataFrame:
-    """Per row: doc_id, set size n, a 128-bit signature of the set, and its prefix under each order."""
+    """Per row: doc_id, set size n, a 128-bit signature of the set, and its prefix under the first order."""
     shared_counts = docs.sparkSession.sparkContext.broadcast(counts)
     bits = len(counts).bit_length() - 1
 
@@ -75,58 +75,56 @@ def signed_sets(docs: DataFrame, counts: np.ndarray, size: int, percent: int) ->
         cells = shared_counts.value
         for batch in batches:
             for rows, sets in _sets(batch, size):
-                sizes, signatures, prefixes = [], [], [[] for _ in range(ORDERS)]
+                signatures, prefixes = [], []
                 for tokens in sets:
-                    n = len(tokens)
-                    sizes.append(n)
-                    with np.errstate(over="ignore"):
-                        pair = (tokens.sum(dtype=np.uint64), wa.mix(tokens ^ np.uint64(n)).sum(dtype=np.uint64))
+                    pair = (tokens.sum(dtype=np.uint64), wa.mix(tokens ^ np.uint64(len(tokens))).sum(dtype=np.uint64))
                     signatures.append(b"".join(int(x).to_bytes(8, "little") for x in pair))
-                    first = n - (percent * n + 99) // 100 + 1 if n else 0
                     common = cells[(tokens >> np.uint64(64 - bits)).astype(np.int64)]
-                    prefixes[0].append(tokens[np.lexsort((tokens, common))[:first]].view(np.int64))
-                    for k in range(1, ORDERS):
-                        own = wa.mix(tokens + np.uint64(k))
-                        chosen = np.argpartition(own, first - 1)[:first] if first < n else slice(None)
-                        prefixes[k].append(tokens[chosen].view(np.int64))
+                    prefixes.append(tokens[np.lexsort((tokens, common))[:prefix_length(len(tokens), percent)]].view(np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id").cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(signatures, pa.binary()),
-                     *[pa.array(p, pa.list_(pa.int64())) for p in prefixes]],
-                    ["doc_id", "n", "signature", *[f"prefix{k}" for k in range(ORDERS)]])
+                    [rows.column("doc_id").cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array(signatures, pa.binary()),
+                     pa.array(prefixes, pa.list_(pa.int64()))], ["doc_id", "n", "signature", "prefix"])
 
-    columns = "".join(f", prefix{k} array<bigint>" for k in range(ORDERS))
-    return docs.select("doc_id", "text").mapInArrow(sign, f"doc_id bigint, n bigint, signature binary{columns}")
+    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id bigint, n bigint, signature binary, prefix array<bigint>")
 
 
-def full_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
-    """(doc_id, tokens) of the documents in ``ids``."""
+def prefix_length(n: int, percent: int) -> int:
+    return n - (percent * n + 99) // 100 + 1 if n else 0
+
+
+def full_sets(docs: DataFrame, ids: DataFrame, size: int, percent: int) -> DataFrame:
+    """(doc_id, tokens, prefixes) of the documents in ``ids``: their sets, and the prefixes under the other orders."""
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, sets in _sets(batch, size):
+                prefixes = []
+                for own in sets:
+                    first = prefix_length(len(own), percent)
+                    orders = [np.argsort(wa.mix(own + np.uint64(k)))[:first] for k in range(1, ORDERS)]
+                    prefixes.append([own[o].view(np.int64) for o in orders])
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id").cast(pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
-                    ["doc_id", "tokens"])
+                    [rows.column("doc_id").cast(pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
+                     pa.array(prefixes, pa.list_(pa.list_(pa.int64())))], ["doc_id", "tokens", "prefixes"])
 
     chosen = docs.select("doc_id", "text").join(small(ids), "doc_id", "left_semi")
-    return chosen.mapInArrow(tokens, "doc_id bigint, tokens array<bigint>")
+    return chosen.mapInArrow(tokens, "doc_id bigint, tokens array<bigint>, prefixes array<array<bigint>>")
 
 
-def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) that share a prefix token under every order and whose sets are similar enough."""
-    prefixes = [f"prefix{k}" for k in range(1, ORDERS)]
-    side = lambda name: classes.select(F.col("doc_id").alias(name), *[F.col(p).alias(f"{name}_{p}") for p in prefixes])
-    pairs = pairs.select("a", "b").distinct().join(side("a"), "a").join(side("b"), "b")
-    for p in prefixes:
-        pairs = pairs.filter(F.arrays_overlap(f"a_{p}", f"b_{p}"))
-    pairs = kept(pairs.select("a", "b"))
+def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) that share a prefix token under the other orders too and whose sets are similar enough."""
+    pairs = kept(pairs.select("a", "b").distinct())
     ids = kept(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    sets = kept(full_sets(docs, ids, size))
-    common = F.size(F.array_intersect("x", "y"))
-    return (
-        pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("tokens").alias("x")), "a")
-        .join(sets.select(F.col("doc_id").alias("b"), F.col("tokens").alias("y")), "b")
-        .filter(100 * common >= percent * (F.size("x") + F.size("y") - common))
+    sets = kept(full_sets(docs, ids, size, percent))
+    side = lambda name, *c: sets.select(F.col("doc_id").alias(name), *[F.col(x).alias(f"{name}_{x}") for x in c])
+    pairs = pairs.join(side("a", "prefixes"), "a").join(side("b", "prefixes"), "b")
+    for k in range(ORDERS - 1):
+        pairs = pairs.filter(F.arrays_overlap(F.get("a_prefixes", F.lit(k)), F.get("b_prefixes", F.lit(k))))
+    pairs = kept(pairs.select("a", "b"))
+    common = F.size(F.array_intersect("a_tokens", "b_tokens"))
+    return kept(
+        pairs.join(side("a", "tokens"), "a").join(side("b", "tokens"), "b")
+        .filter(100 * common >= percent * (F.size("a_tokens") + F.size("b_tokens") - common))
         .select("a", "b")
     )
 
@@ -134,10 +132,10 @@ def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, p
 def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """Per row of ``docs``: doc_id, n_shingles, and the smallest doc_id reachable over links.
 
-    Equal sets become one class first. In each bucket of classes that share a prefix token, all
-    are compared with one of them, another one in each bucket; that joins large groups of near
-    copies with a number of pairs in proportion to their size. Classes of a bucket that are still
-    apart after this are then all compared with each other, so no link is lost.
+    Equal sets become one class first. Of the classes that share a prefix token, all are compared
+    with one; that joins large groups of near copies with a number of pairs in proportion to
+    their size. Where a token's classes are still apart, they are compared with another one for
+    each token, and what is apart after this, all with each other. So no link is lost.
 
     A document without words links with nothing. Rows that share a doc_id count as linked. Rows
     without a doc_id are returned without a component.
@@ -146,29 +144,28 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PE
     signed = kept(signed_sets(docs, token_counts(docs, size), size, percent))
     classes = signed.filter("n > 0 AND doc_id IS NOT NULL").groupBy("signature").agg(F.min("doc_id").alias("class_id"))
     members = kept(signed.select("doc_id", "n", "signature").join(classes, "signature", "left").select("doc_id", "n", "class_id"))
-    firsts = members.filter("doc_id = class_id").select("doc_id")
-    classes = signed.filter("n > 0").join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    tokens = classes.select("doc_id", "n", F.explode("prefix0").alias("token"))
+    firsts = kept(members.filter("doc_id = class_id").select("doc_id").distinct())
+    tokens = signed.filter("n > 0").join(small(firsts), "doc_id", "left_semi").select("doc_id", "n", F.explode("prefix").alias("token"))
+    shared = tokens.groupBy("token").agg(F.min("doc_id").alias("x"), F.max("doc_id").alias("y")).filter("x < y").select("token")
+    placed = kept(tokens.join(shared, "token", "left_semi").withColumn("group", F.col("doc_id")))
     close = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
-
-    pivots = (
-        tokens.groupBy("token")
-        .agg(F.count(F.lit(1)).alias("members"), F.min(F.struct(F.xxhash64("doc_id", "token").alias("h"), "doc_id", "n")).alias("p"))
-        .filter("members > 1").select("token", F.col("p.doc_id").alias("b"), F.col("p.n").alias("m"))
-    )
-    pairs = tokens.join(pivots, "token").filter((F.col("doc_id") != F.col("b")) & close)
-    links = kept(verified(pairs.select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")),
-                          classes, docs, size, percent))
-    groups = kept(components(links))
-
-    placed = tokens.join(groups, F.col("doc_id") == F.col("node"), "left").select(
-        "token", "doc_id", "n", F.coalesce("component", "doc_id").alias("group"))
-    mixed = placed.groupBy("token").agg(F.min("group").alias("x"), F.max("group").alias("y")).filter("x < y").select("token")
-    placed = kept(placed.join(mixed, "token", "left_semi"))
-    other = placed.select("token", F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("group").alias("other"))
-    pairs = placed.join(other, "token").filter((F.col("group") < F.col("other")) & close)
-    more = verified(pairs.select(F.col("doc_id").alias("a"), "b"), classes, docs, size, percent)
-    groups = components(links.unionByName(more))
+    links = None
+    for choice in (F.col("doc_id"), F.xxhash64("doc_id", "token"), None):
+        if choice is None:
+            other = placed.select("token", F.col("doc_id").alias("other_id"), F.col("n").alias("m"), F.col("group").alias("other"))
+            pairs = placed.join(other, "token").filter((F.col("group") < F.col("other")) & close)
+        else:
+            pivots = placed.groupBy("token").agg(F.min(F.struct(choice.alias("rank"), "doc_id", "n", "group")).alias("p")).select(
+                "token", F.col("p.doc_id").alias("other_id"), F.col("p.n").alias("m"), F.col("p.group").alias("other"))
+            pairs = placed.join(pivots, "token").filter((F.col("group") != F.col("other")) & close)
+        found = verified(pairs.select(F.greatest("doc_id", "other_id").alias("a"), F.least("doc_id", "other_id").alias("b")), docs, size, percent)
+        links = found if links is None else links.unionByName(found)
+        groups = kept(components(links))
+        if choice is not None:
+            placed = placed.drop("group").join(small(groups), F.col("doc_id") == F.col("node"), "left").select(
+                "token", "doc_id", "n", F.coalesce("component", "doc_id").alias("group"))
+            mixed = placed.groupBy("token").agg(F.min("group").alias("x"), F.max("group").alias("y")).filter("x < y").select("token")
+            placed = kept(placed.join(mixed, "token", "left_semi"))
 
     return members.join(groups, F.col("class_id") == F.col("node"), "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "class_id", "doc_id").alias("component_id"))
