@@ -30,9 +30,9 @@ COUNT_BITS = 20
 SLICES = 64
 
 
-def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+def _sets(batch: pa.RecordBatch, size: int, text: str = "text") -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     """The sorted distinct shingle hashes of each row."""
-    for rows, data, at in wa.groups(batch):
+    for rows, data, at in wa.groups(batch, text):
         data = wa.fold(data)
         begin, end, before = wa.pieces(data, at, wa.SPACE)
         words = wa.hashes(data, begin, end)
@@ -92,41 +92,31 @@ def prefix_length(n: int, percent: int) -> int:
     return n - (percent * n + 99) // 100 + 1 if n else 0
 
 
-def full_sets(docs: DataFrame, ids: DataFrame, size: int, percent: int) -> DataFrame:
-    """(doc_id, tokens, prefixes) of the documents in ``ids``: their sets, and the prefixes under the other orders."""
-
-    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, sets in _sets(batch, size):
-                prefixes = []
-                for own in sets:
-                    first = prefix_length(len(own), percent)
-                    orders = [np.argsort(wa.mix(own + np.uint64(k)))[:first] for k in range(1, ORDERS)]
-                    prefixes.append([own[o].view(np.int64) for o in orders])
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id").cast(pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
-                     pa.array(prefixes, pa.list_(pa.list_(pa.int64())))], ["doc_id", "tokens", "prefixes"])
-
-    chosen = docs.select("doc_id", "text").join(small(ids), "doc_id", "left_semi")
-    return chosen.mapInArrow(tokens, "doc_id bigint, tokens array<bigint>, prefixes array<array<bigint>>")
+def similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two sets share a prefix token under each further order, and then, whether they are similar enough."""
+    for k in range(1, ORDERS):
+        own = [np.sort(wa.mix(s + np.uint64(k)))[:prefix_length(len(s), percent)] for s in (x, y)]
+        if not len(np.intersect1d(*own, assume_unique=True)):
+            return False
+    common = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * common >= percent * (len(x) + len(y) - common)
 
 
 def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) that share a prefix token under the other orders too and whose sets are similar enough."""
+    """The pairs (a, b) that are similar enough. Texts are joined to them, which are smaller than their sets."""
     pairs = kept(pairs.select("a", "b").distinct())
-    ids = kept(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    sets = kept(full_sets(docs, ids, size, percent))
-    side = lambda name, *c: sets.select(F.col("doc_id").alias(name), *[F.col(x).alias(f"{name}_{x}") for x in c])
-    pairs = pairs.join(side("a", "prefixes"), "a").join(side("b", "prefixes"), "b")
-    for k in range(ORDERS - 1):
-        pairs = pairs.filter(F.arrays_overlap(F.get("a_prefixes", F.lit(k)), F.get("b_prefixes", F.lit(k))))
-    pairs = kept(pairs.select("a", "b"))
-    common = F.size(F.array_intersect("a_tokens", "b_tokens"))
-    return kept(
-        pairs.join(side("a", "tokens"), "a").join(side("b", "tokens"), "b")
-        .filter(100 * common >= percent * (F.size("a_tokens") + F.size("b_tokens") - common))
-        .select("a", "b")
-    )
+    later = docs.join(small(pairs), F.col("doc_id") == F.col("a")).select("a", "b", F.col("text").alias("x"))
+    earlier = docs.join(small(kept(pairs.select("b").distinct())), F.col("doc_id") == F.col("b"), "left_semi").select(
+        F.col("doc_id").alias("b"), F.col("text").alias("y"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                x, y = ([own for _, sets in _sets(part, size, side) for own in sets] for side in ("x", "y"))
+                yield part.select(["a", "b"]).filter(pa.array([similar(*both, percent) for both in zip(x, y)], pa.bool_()))
+
+    return kept(later.join(earlier, "b").select("a", "b", "x", "y").mapInArrow(compare, "a bigint, b bigint"))
 
 
 def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
