@@ -43,15 +43,15 @@ DEFAULT_SEED = 42
 def ledger_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None, cfg: Config = DEFAULT) -> DataFrame:
     """Type every raw row, write the typed ledger by month and the quarantine, and return the typed ledger."""
     frames = LedgerFrames(spark, data_dir, cfg)
-    root = out_dir or sinks.output_root(spark)
+    root = out_dir or sinks.output_root(spark, data_dir)
     ledger_path = f"{root}/typed_ledger"
-    sinks.write_partitioned(ledger_ops.with_month(frames.typed), ledger_path, "month")
-    sinks.write_partitioned(
+    sinks.write_version(ledger_ops.with_month(frames.typed), ledger_path, "month")
+    sinks.write_version(
         ledger_ops.quarantine_rows(frames.raw, cfg).withColumn("month", F.date_format("loaded_at", "yyyy-MM")),
         f"{root}/quarantine",
         "month",
     )
-    return spark.read.parquet(ledger_path).select(*ledger_ops.TYPED_COLUMNS)
+    return sinks.read_version(spark, ledger_path).select(*ledger_ops.TYPED_COLUMNS)
 
 
 def quarantine_rows(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
@@ -179,7 +179,7 @@ def goal_sheet_write(spark: SparkSession, data_dir: str, as_of=DEFAULT_CREATED_A
                      out_dir: str | None = None, cfg: Config = DEFAULT) -> DataFrame:
     """Write next month's goals, replacing only each written (ledger, month), and return them."""
     goals = goal_ops.goal_sheet(next_month_goals(spark, data_dir, as_of, cfg), as_of, seed, cfg)
-    root = out_dir or sinks.output_root(spark)
+    root = out_dir or sinks.output_root(spark, data_dir)
     path = f"{root}/goals"
     sinks.replace_keys(spark, goals, path, ["ledger_id", "goal_month"], partition_by="goal_month")
     return sinks.read_keys(spark, path, goals.select("ledger_id", "goal_month").distinct(),
@@ -381,9 +381,11 @@ def _centroids(frames: LedgerFrames) -> DataFrame:
 
 def _params(frames: LedgerFrames, as_of, root: str) -> DataFrame:
     base = sinks.snapshot_before(frames.spark, f"{root}/params", as_of)
-    old = base if base is not None else frames.table("sheet_params")
-    ledgers = frames.ledgers.unionByName(old.select("ledger_id")).distinct()
+    old = frames.table("sheet_params")
     new = publish_ops.new_param_values(frames.thresholds, frames.trend)
+    if base is not None:
+        old = publish_ops.with_calibrated(old, base, new)
+    ledgers = frames.ledgers.unionByName(old.select("ledger_id")).distinct()
     return publish_ops.params_upsert(old.select("ledger_id", "row_no", "name", "value", "note"), new, ledgers,
                                      as_of, frames.cfg)
 
@@ -397,24 +399,24 @@ def _publish(spark: SparkSession, df: DataFrame, root: str, name: str, as_of) ->
 def metrics_publish(spark: SparkSession, data_dir: str, as_of=DEFAULT_CREATED_AT, out_dir: str | None = None,
                     cfg: Config = DEFAULT) -> DataFrame:
     frames = LedgerFrames(spark, data_dir, cfg)
-    return _publish(spark, _metrics(frames, as_of), out_dir or sinks.output_root(spark), "metrics", as_of)
+    return _publish(spark, _metrics(frames, as_of), out_dir or sinks.output_root(spark, data_dir), "metrics", as_of)
 
 
 def diagnostics_publish(spark: SparkSession, data_dir: str, as_of=DEFAULT_CREATED_AT, out_dir: str | None = None,
                         cfg: Config = DEFAULT) -> DataFrame:
     frames = LedgerFrames(spark, data_dir, cfg)
-    return _publish(spark, _diagnostics(frames, as_of), out_dir or sinks.output_root(spark), "diagnostics", as_of)
+    return _publish(spark, _diagnostics(frames, as_of), out_dir or sinks.output_root(spark, data_dir), "diagnostics", as_of)
 
 
 def centroid_publish(spark: SparkSession, data_dir: str, as_of=DEFAULT_CREATED_AT, out_dir: str | None = None,
                      cfg: Config = DEFAULT) -> DataFrame:
     frames = LedgerFrames(spark, data_dir, cfg)
-    return _publish(spark, _centroids(frames), out_dir or sinks.output_root(spark), "centroids", as_of)
+    return _publish(spark, _centroids(frames), out_dir or sinks.output_root(spark, data_dir), "centroids", as_of)
 
 
 def params_publish(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None,
                    cfg: Config = DEFAULT) -> DataFrame:
-    root = out_dir or sinks.output_root(spark)
+    root = out_dir or sinks.output_root(spark, data_dir)
     frames = LedgerFrames(spark, data_dir, cfg)
     return _publish(spark, _params(frames, as_of, root), root, "params", as_of)
 
@@ -435,7 +437,7 @@ def calibration_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_CREATED_AT
     scanned a single time. Returns one row per ledger with what it could
     calibrate and the published headline values.
     """
-    root = out_dir or sinks.output_root(spark)
+    root = out_dir or sinks.output_root(spark, data_dir)
     frames = LedgerFrames(spark, data_dir, cfg).materialize().materialize_models()
     metrics = _publish(spark, _metrics(frames, as_of), root, "metrics", as_of)
     _publish(spark, _params(frames, as_of, root), root, "params", as_of)

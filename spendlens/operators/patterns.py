@@ -105,7 +105,7 @@ def _cluster_group(cfg: Config):
         money = pdf["total"].to_numpy(dtype=float)
         uniq, w, inverse = unique_points(x)
         empty = pd.DataFrame(columns=["ledger_id", "k", "day", "cluster", "silhouette"])
-        if len(uniq) <= k:
+        if len(uniq) < k:
             return empty
         labels, _ = kmeans(uniq, w, k, cfg.seed, cfg.restarts, cfg.kmeans_iterations)
         score = silhouette(uniq, w, labels)

@@ -186,6 +186,31 @@ def centroid_sheet_rows(table: DataFrame) -> DataFrame:
     )
 
 
+def with_calibrated(sheet: DataFrame, snapshot: DataFrame, new_values: DataFrame) -> DataFrame:
+    """The parameter sheet as it is now, with the values that the last calibration wrote.
+
+    Only names that calibrations write are taken from ``snapshot``; hand-set rows and ledgers
+    that joined since come from ``sheet``.
+    """
+    names = new_values.select("name").distinct()
+    newest = Window.partitionBy("ledger_id", "name").orderBy(F.desc("row_no"))
+    written = (
+        snapshot.join(names, "name", "left_semi").withColumn("place", F.row_number().over(newest)).filter("place = 1")
+        .select("ledger_id", "name", F.col("value").alias("written"), F.col("note").alias("written_note"), F.col("row_no").alias("k"))
+    )
+    target = sheet.groupBy("ledger_id", "name").agg(F.max("row_no").alias("row_no"))
+    matched = written.join(target, ["ledger_id", "name"], "left")
+    hits = matched.filter("row_no IS NOT NULL").select("ledger_id", "row_no", "written")
+    last = sheet.groupBy("ledger_id").agg(F.max("row_no").alias("last"))
+    place = F.row_number().over(Window.partitionBy("ledger_id").orderBy("k"))
+    added = matched.filter("row_no IS NULL").join(last, "ledger_id", "left").select(
+        "ledger_id", (F.coalesce("last", F.lit(0)) + place).cast("int").alias("row_no"), "name",
+        F.col("written").alias("value"), F.col("written_note").alias("note"))
+    kept = sheet.join(hits, ["ledger_id", "row_no"], "left").select(
+        "ledger_id", "row_no", "name", F.coalesce("written", "value").alias("value"), "note")
+    return kept.unionByName(added)
+
+
 def params_upsert(old: DataFrame, new_values: DataFrame, ledgers: DataFrame, as_of, cfg: Config = DEFAULT) -> DataFrame:
     """Smoothed merge of new calibration values into each ledger's parameter sheet.
 
@@ -209,7 +234,8 @@ def params_upsert(old: DataFrame, new_values: DataFrame, ledgers: DataFrame, as_
         old_num = plain_number(old_value)
         smoothed = F.bround(F.lit(a) * F.col("new") + F.lit(1 - a) * old_num, 1)
         value = F.when(old_num.isNotNull(), smoothed).otherwise(F.bround(F.col("new"), 1))
-        return F.when(F.col("name") == PARAM_CALIBRATED, date_text).otherwise(value.cast("string"))
+        return F.when(F.col("name") == PARAM_CALIBRATED, date_text).otherwise(
+            value.cast("decimal(38,1)").cast("string"))  # a double would turn to 2.0E7 from ten millions on
 
     hits = matched.filter(F.col("row_no").isNotNull())
     updated = (

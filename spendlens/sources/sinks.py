@@ -7,6 +7,9 @@ Nothing is written to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import hashlib
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -18,76 +21,74 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def output_root(spark: SparkSession) -> str:
-    return (spark.conf.get("spendlens.output.dir", None) or f"{shared_dir(spark)}/spendlens").rstrip("/")
+def output_root(spark: SparkSession, data_dir: str) -> str:
+    """The folder for the outputs of one input folder; other inputs in the same session have their own."""
+    root = (spark.conf.get("spendlens.output.dir", None) or f"{shared_dir(spark)}/spendlens").rstrip("/")
+    return f"{root}/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
 
 
-def write_partitioned(df: DataFrame, path: str, *partition_by: str) -> None:
-    """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+def _folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the folders in ``path`` that start with ``prefix``; none if ``path`` doesn't exist. Other errors rise."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    return [name for f in fs.listStatus(folder) if (name := f.getPath().getName()).startswith(prefix)]
 
 
-def replace_keys(spark: SparkSession, new: DataFrame, path: str, keys: list[str], partition_by: str) -> None:
-    """Replace the rows of ``path`` whose ``keys`` appear in ``new``; other rows stay.
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The newest completely written version of the table at ``path``."""
+    for name in sorted(_folders(spark, path, "version="), reverse=True):
+        if _folders(spark, f"{path}/{name}", "_SUCCESS"):
+            return f"{path}/{name}"
+    return None
+
 
-    Only the partitions ``new`` touches are rewritten. Their surviving rows
-    are checkpointed first, because a path must not be overwritten while it
-    is still being read.
+def write_version(df: DataFrame, path: str, *partition_by: str) -> None:
+    """Write ``df`` as the new version of the whole table at ``path``.
+
+    Readers change over when the version is complete. A failed write leaves the version before
+    it in use, and rows that ``df`` no longer has are gone with the old version.
     """
-    try:
-        existing = spark.read.parquet(path)
-    except Exception:
-        existing = None
-    rows = new
+    df.write.partitionBy(*partition_by).parquet(f"{path}/version={time.time_ns():020d}")
+
+
+def read_version(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if none was written yet."""
+    version = latest_version(spark, path)
+    return spark.read.parquet(version) if version else None
+
+
+def replace_keys(spark: SparkSession, new: DataFrame, path: str, keys: list[str], partition_by: str) -> None:
+    """A new version of the table at ``path`` with ``new`` in place of the rows that have its ``keys``."""
+    existing = read_version(spark, path)
     if existing is not None:
-        touched = new.select(partition_by).distinct()
-        kept = (
-            existing.join(touched, partition_by, "left_semi")
-            .join(new.select(*keys).distinct(), keys, "left_anti")
-            .select(*new.columns)
-        )
-        rows = kept.checkpoint(eager=True).unionByName(new)
-    write_partitioned(rows, path, partition_by)
+        new = existing.join(new.select(*keys).distinct(), keys, "left_anti").select(*new.columns).unionByName(new)
+    write_version(new, path, partition_by)
 
 
 def read_keys(spark: SparkSession, path: str, keys_df: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of the table at ``path`` whose keys appear in ``keys_df``."""
-    return spark.read.parquet(path).join(keys_df, keys, "left_semi")
+    return read_version(spark, path).join(keys_df, keys, "left_semi")
 
 
-def _as_of_text(as_of) -> str:
-    return str(as_of).replace(" ", "T").replace(":", "-")
+def _snapshot(as_of) -> str:
+    """Snapshots are kept by day, whether ``as_of`` is a date or a time."""
+    return f"as_of={str(as_of)[:10]}"
 
 
 def write_snapshot(df: DataFrame, path: str, as_of) -> None:
-    """Write ``df`` as the snapshot of ``as_of``; a re-run for the same ``as_of`` replaces it."""
-    df.write.mode("overwrite").parquet(f"{path}/as_of={_as_of_text(as_of)}")
+    """Write ``df`` as the snapshot of the day ``as_of``; a later run for the same day takes its place."""
+    write_version(df, f"{path}/{_snapshot(as_of)}")
 
 
 def read_snapshot(spark: SparkSession, path: str, as_of) -> DataFrame:
-    return spark.read.parquet(f"{path}/as_of={_as_of_text(as_of)}")
+    return read_version(spark, f"{path}/{_snapshot(as_of)}")
 
 
 def snapshot_before(spark: SparkSession, path: str, as_of) -> DataFrame | None:
-    """The newest complete snapshot strictly before ``as_of``, or None when there is none."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    fs_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = fs_path.getFileSystem(conf)
-    if not fs.exists(fs_path):
-        return None
-    key = _as_of_text(as_of)
-    names = []
-    for status in fs.listStatus(fs_path):
-        name = status.getPath().getName()
-        done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        if name.startswith("as_of=") and name[6:] < key and fs.exists(done):
-            names.append(name)
-    if not names:
-        return None
-    return spark.read.parquet(f"{path}/{max(names)}")
+    """The newest complete snapshot of a day before ``as_of``, or None when there is none."""
+    for name in sorted(_folders(spark, path, "as_of="), reverse=True):
+        if name < _snapshot(as_of) and (found := read_version(spark, f"{path}/{name}")) is not None:
+            return found
+    return None
