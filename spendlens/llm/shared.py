@@ -20,7 +20,6 @@ def shared_dir(spark: SparkSession) -> str:
         if not (master == "local" or master.startswith("local[")):
             raise RuntimeError("spark.checkpoint.dir is not set; executors need a shared folder for intermediate tables")
         path = tempfile.mkdtemp(prefix="spendlens-shared-")
-        spark.conf.set("spark.checkpoint.dir", path)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
