@@ -36,6 +36,11 @@ def _folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
     return [name for f in fs.listStatus(folder) if (name := f.getPath().getName()).startswith(prefix)]
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything was written to ``path``."""
+    return bool(_folders(spark, path, ""))
+
+
 def latest_version(spark: SparkSession, path: str) -> str | None:
     """The newest completely written version of the table at ``path``."""
     for name in sorted(_folders(spark, path, "version="), reverse=True):

@@ -26,7 +26,7 @@ from spendlens.operators import goals as goal_ops
 from spendlens.operators import ledger as ledger_ops
 from spendlens.operators import patterns as pattern_ops
 from spendlens.operators import split as split_ops
-from spendlens.sources import sheets
+from spendlens.sources import sheets, sinks
 from spendlens.sources.tables import RAW_LEDGER_SCHEMA
 
 
@@ -59,10 +59,9 @@ def run_stream(stream: DataFrame, path: str, checkpoint: str, output_mode: str =
 
 
 def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
+    if not sinks.exists(spark, path):
         return spark.createDataFrame([], f"{schema}, batch_id int")
+    return spark.read.parquet(path)
 
 
 def latest_per_key(batches: DataFrame, keys: list[str]) -> DataFrame:

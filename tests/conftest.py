@@ -20,7 +20,6 @@ def spark():
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
         # Tests run on one machine, so a fresh local folder stands in for the shared one.
         folder = tempfile.mkdtemp(prefix="spendlens-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
         session.sparkContext.setCheckpointDir(folder)
     yield session
 
