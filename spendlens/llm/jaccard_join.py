@@ -67,7 +67,7 @@ def token_counts(docs: DataFrame, size: int, bits: int = COUNT_BITS) -> np.ndarr
 
 
 def signed_sets(docs: DataFrame, counts: np.ndarray, size: int, percent: int) -> DataFrame:
-    """Per row: doc_id, set size n, a 128-bit signature of the set, and its prefix under the first order."""
+    """Per row: doc_id, set size n, a 128-bit signature of the set, and its prefixes under the first and the further orders."""
     shared_counts = docs.sparkSession.sparkContext.broadcast(counts)
     bits = len(counts).bit_length() - 1
 
@@ -75,39 +75,77 @@ def signed_sets(docs: DataFrame, counts: np.ndarray, size: int, percent: int) ->
         cells = shared_counts.value
         for batch in batches:
             for rows, sets in _sets(batch, size):
-                signatures, prefixes = [], []
+                signatures, prefixes, further = [], [], []
                 for tokens in sets:
                     pair = (tokens.sum(dtype=np.uint64), wa.mix(tokens ^ np.uint64(len(tokens))).sum(dtype=np.uint64))
                     signatures.append(b"".join(int(x).to_bytes(8, "little") for x in pair))
                     common = cells[(tokens >> np.uint64(64 - bits)).astype(np.int64)]
                     prefixes.append(tokens[np.lexsort((tokens, common))[:prefix_length(len(tokens), percent)]].view(np.int64))
+                    further.append(further_prefixes(tokens, percent))
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id").cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array(signatures, pa.binary()),
-                     pa.array(prefixes, pa.list_(pa.int64()))], ["doc_id", "n", "signature", "prefix"])
+                     pa.array(prefixes, pa.list_(pa.int64())), pa.array(further, pa.binary())], ["doc_id", "n", "signature", "prefix", "further"])
 
-    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id bigint, n bigint, signature binary, prefix array<bigint>")
+    return docs.select("doc_id", "text").mapInArrow(
+        sign, "doc_id bigint, n bigint, signature binary, prefix array<bigint>, further binary")
 
 
 def prefix_length(n: int, percent: int) -> int:
     return n - (percent * n + 99) // 100 + 1 if n else 0
 
 
-def similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
-    """Whether two sets share a prefix token under each further order, and then, whether they are similar enough."""
-    for k in range(1, ORDERS):
-        own = [np.sort(wa.mix(s + np.uint64(k)))[:prefix_length(len(s), percent)] for s in (x, y)]
-        if not len(np.intersect1d(*own, assume_unique=True)):
+def further_prefixes(tokens: np.ndarray, percent: int) -> bytes:
+    """The size of a set and its prefixes under the further orders, in four bytes each.
+
+    At most ``prefix_length - 1`` tokens of a set may be missing in a similar one. These prefixes
+    are longer by ``more`` tokens than that, so similar sets share ``more`` of them, not just one.
+    """
+    n = len(tokens)
+    missing = max(prefix_length(n, percent) - 1, 0)
+    more = missing + 8
+    orders = [np.sort(wa.mix(tokens + np.uint64(k)))[:missing + more] >> np.uint64(32) for k in range(1, ORDERS)]
+    return np.concatenate([[n], *orders]).astype("<u4").tobytes()
+
+
+def may_be_similar(x: bytes, y: bytes, percent: int) -> bool:
+    """Whether two sets share enough of their prefixes under every further order; false only if they are not similar."""
+    sides = [np.frombuffer(s, "<u4") for s in (x, y)]
+    orders = [s[1:].reshape(ORDERS - 1, -1) for s in sides]
+    needed = min(o.shape[1] - max(prefix_length(int(s[0]), percent) - 1, 0) for s, o in zip(sides, orders))
+    for own, other in zip(*orders):
+        different = np.unique(own)  # tokens that are equal in four bytes count as shared
+        if len(np.intersect1d(different, np.unique(other), assume_unique=True)) + len(own) - len(different) < needed:
             return False
+    return True
+
+
+def similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
     common = len(np.intersect1d(x, y, assume_unique=True))
     return 100 * common >= percent * (len(x) + len(y) - common)
 
 
-def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) that are similar enough. Texts are joined to them, which are smaller than their sets."""
-    pairs = kept(pairs.select("a", "b").distinct())
-    later = docs.join(small(pairs), F.col("doc_id") == F.col("a")).select("a", "b", F.col("text").alias("x"))
-    earlier = docs.join(small(kept(pairs.select("b").distinct())), F.col("doc_id") == F.col("b"), "left_semi").select(
-        F.col("doc_id").alias("b"), F.col("text").alias("y"))
+def with_sides(pairs: DataFrame, rows: DataFrame, value: str) -> DataFrame:
+    """The stored ``pairs`` (a, b) with the ``value`` of a as x and that of b as y."""
+    later = rows.join(small(pairs), F.col("doc_id") == F.col("a")).select("a", "b", F.col(value).alias("x"))
+    earlier = rows.join(small(kept(pairs.select("b").distinct())), F.col("doc_id") == F.col("b"), "left_semi").select(
+        F.col("doc_id").alias("b"), F.col(value).alias("y"))
+    return later.join(earlier, "b").select("a", "b", "x", "y")
+
+
+def verified(pairs: DataFrame, signed: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) that are similar enough.
+
+    The filters of the further orders come first, on short prefixes. Only what passes them all is
+    compared whole; for that, texts are joined, which are smaller than their sets.
+    """
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = zip(batch.column("x").to_pylist(), batch.column("y").to_pylist())
+            yield batch.select(["a", "b"]).filter(pa.array([may_be_similar(x, y, percent) for x, y in sides], pa.bool_()))
+
+    found = with_sides(kept(pairs.select("a", "b").distinct()), signed, "further")
+    pairs = kept(found.mapInArrow(sift, "a bigint, b bigint").distinct())
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,7 +154,7 @@ def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
                 x, y = ([own for _, sets in _sets(part, size, side) for own in sets] for side in ("x", "y"))
                 yield part.select(["a", "b"]).filter(pa.array([similar(*both, percent) for both in zip(x, y)], pa.bool_()))
 
-    return kept(later.join(earlier, "b").select("a", "b", "x", "y").mapInArrow(compare, "a bigint, b bigint"))
+    return kept(with_sides(pairs, docs, "text").mapInArrow(compare, "a bigint, b bigint"))
 
 
 def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -148,7 +186,7 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PE
             pivots = placed.groupBy("token").agg(F.min(F.struct(choice.alias("rank"), "doc_id", "n", "group")).alias("p")).select(
                 "token", F.col("p.doc_id").alias("other_id"), F.col("p.n").alias("m"), F.col("p.group").alias("other"))
             pairs = placed.join(pivots, "token").filter((F.col("group") != F.col("other")) & close)
-        found = verified(pairs.select(F.greatest("doc_id", "other_id").alias("a"), F.least("doc_id", "other_id").alias("b")), docs, size, percent)
+        found = verified(pairs.select(F.greatest("doc_id", "other_id").alias("a"), F.least("doc_id", "other_id").alias("b")), signed, docs, size, percent)
         links = found if links is None else links.unionByName(found)
         groups = kept(components(links))
         if choice is not None:
