@@ -74,7 +74,6 @@ class Config:
     k_values: tuple[int, ...] = (2, 3, 4, 5, 6)
     seed: int = 42
     restarts: int = 10
-    kmeans_iterations: int = 100
     smoothing: float = 0.3
     weekend_lead_floor: float = 1.5
     concentration_pct: float = 40.0

@@ -62,11 +62,19 @@ def ledger_as_loaded(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF,
     return ledger_ops.ledger_as_loaded(LedgerFrames(spark, data_dir, cfg).raw, cutoff, cfg)
 
 
-def ledger_upsert(spark: SparkSession, data_dir: str, existing: DataFrame | None = None,
-                  cfg: Config = DEFAULT) -> DataFrame:
-    """Merge the raw arrivals into ``existing`` (raw rows of an earlier merge) and return the typed view."""
+def ledger_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None, cfg: Config = DEFAULT) -> DataFrame:
+    """Merge the raw arrivals into the typed ledger of earlier merges, store it as a new version, and return it.
+
+    Each typed row keeps its raw cells, because they decide between rows that were loaded together.
+    """
+    path = f"{out_dir or sinks.output_root(spark, data_dir)}/merged_ledger"
+    stored = sinks.read_version(spark, path)
+    existing = stored.select("ledger_id", "row_no", "raw.*") if stored is not None else None
     merged = ledger_ops.merge_raw(existing, LedgerFrames(spark, data_dir, cfg).raw)
-    return ledger_ops.upserted_view(merged, cfg)
+    raw = F.struct(*[c for c in merged.columns if c not in ("ledger_id", "row_no")])
+    typed = ledger_ops.clean_ledger(merged.withColumn("raw", raw), cfg, extra=("loaded_at", "raw"))
+    sinks.write_version(ledger_ops.with_month(typed), path, "month")
+    return sinks.read_version(spark, path).drop("amount_ok", "raw", "month")
 
 
 def ledger_quality_report(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:

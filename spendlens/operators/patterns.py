@@ -33,8 +33,11 @@ def _sq_dist(x: np.ndarray, c: np.ndarray) -> np.ndarray:
     return np.maximum(d, 0.0)
 
 
-def kmeans(x: np.ndarray, w: np.ndarray, k: int, seed: int, restarts: int, iterations: int):
-    """Weighted k-means++ with Lloyd iterations, best of ``restarts`` by inertia; returns (labels, centers)."""
+def kmeans(x: np.ndarray, w: np.ndarray, k: int, seed: int, restarts: int):
+    """Weighted k-means++ with Lloyd iterations, best of ``restarts`` by inertia; returns (labels, centers).
+
+    Each start runs until the inertia no longer falls, which it can do finitely often only.
+    """
     best = None
     for start in range(restarts):
         rng = np.random.default_rng([seed, k, start])
@@ -45,12 +48,14 @@ def kmeans(x: np.ndarray, w: np.ndarray, k: int, seed: int, restarts: int, itera
             idx = rng.choice(len(x), p=d2 / total) if total > 0 else rng.integers(len(x))
             centers.append(x[idx])
         centers = np.array(centers, dtype=float)
-        labels = None
-        for _ in range(iterations):
-            new = _sq_dist(x, centers).argmin(1)
-            if labels is not None and np.array_equal(new, labels):
+        inertia = np.inf
+        while True:
+            d2 = _sq_dist(x, centers)
+            labels = d2.argmin(1)
+            now = float((d2[np.arange(len(x)), labels] * w).sum())
+            if not now < inertia:
                 break
-            labels = new
+            inertia = now
             weights = np.zeros((len(x), k))
             weights[np.arange(len(x)), labels] = w
             mass = weights.sum(0)
@@ -59,7 +64,6 @@ def kmeans(x: np.ndarray, w: np.ndarray, k: int, seed: int, restarts: int, itera
                 sums[j] = x[(_sq_dist(x, centers).min(1) * w).argmax()]
                 mass[j] = 1.0
             centers = sums / mass[:, None]
-        inertia = float((_sq_dist(x, centers)[np.arange(len(x)), labels] * w).sum())
         if best is None or inertia < best[0] - 1e-9:
             best = (inertia, labels.copy(), centers.copy())
     return best[1], best[2]
@@ -107,7 +111,7 @@ def _cluster_group(cfg: Config):
         empty = pd.DataFrame(columns=["ledger_id", "k", "day", "cluster", "silhouette"])
         if len(uniq) < k:
             return empty
-        labels, _ = kmeans(uniq, w, k, cfg.seed, cfg.restarts, cfg.kmeans_iterations)
+        labels, _ = kmeans(uniq, w, k, cfg.seed, cfg.restarts)
         score = silhouette(uniq, w, labels)
         if np.isnan(score):
             return empty

@@ -10,7 +10,7 @@ point. The excess rows are never gathered into one task or to the driver.
 
 theta lives on (-1/max(e), inf); the grid runs over s in (-1, 1), with
 theta = s / max(e) for s <= 0 and theta = s / (1 - s) / max(e) for s > 0.
-The shape is kept at or above -1, where the likelihood is bounded.
+The shape is kept at or above -1, where the likelihood is bounded; the boundary itself is a candidate.
 """
 
 from __future__ import annotations
@@ -34,17 +34,15 @@ def _profile_pass(excess: DataFrame, bounds: DataFrame, points: int) -> DataFram
     ``bounds`` carries (ledger_id, lo, hi, n, mean, emax) and is read exactly
     once, so chaining passes keeps the plan linear in the number of passes.
     """
-    rows = excess.join(bounds, "ledger_id").select(
-        "*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i")
-    )
-    s = F.col("lo") + (F.col("hi") - F.col("lo")) * F.col("i") / (points - 1)
-    theta = _theta(s, F.col("emax"))
-    scored = rows.groupBy("ledger_id", "i").agg(
-        F.sum(F.col("w") * F.log1p(theta * F.col("e"))).alias("sum_log"),
-        F.first(theta).alias("theta"),
-        F.first(s).alias("s"),
-        *[F.first(c).alias(c) for c in ("lo", "hi", "n", "mean", "emax")],
-    )
+    def at(i: Column) -> Column:
+        return F.col("lo") + (F.col("hi") - F.col("lo")) * i / (points - 1)
+
+    # one sum per grid point, so that each excess is read once and a ledger moves as one row per task
+    sums = [F.sum(F.col("w") * F.log1p(_theta(at(F.lit(i)), F.col("emax")) * F.col("e"))) for i in range(points)]
+    kept = ["ledger_id", "lo", "hi", "n", "mean", "emax"]
+    scored = excess.join(bounds, "ledger_id").groupBy(*kept).agg(F.array(*sums).alias("sums"))
+    scored = scored.select(*kept, F.posexplode("sums").alias("i", "sum_log")).withColumn("s", at(F.col("i")))
+    scored = scored.withColumn("theta", _theta(F.col("s"), F.col("emax")))
     near_zero = F.abs(F.col("theta")) < 1e-12
     xi = F.when(near_zero, F.lit(0.0)).otherwise(F.col("sum_log") / F.col("n"))
     sigma = F.when(near_zero, F.col("mean")).otherwise(xi / F.col("theta"))
@@ -83,7 +81,17 @@ def gpd_fit(excess_rows: DataFrame) -> DataFrame:
     result = _profile_pass(excess, bounds, GRID)
     for _ in range(PASSES):
         result = _profile_pass(excess, result.drop("xi", "sigma", "loglik"), REFINE_GRID)
-    return result.select("ledger_id", F.col("xi").alias("shape"), F.col("sigma").alias("scale"), "loglik")
+    # at shape -1 excesses are uniform up to the scale, which is best at the largest one; few events often fit so
+    edge = -F.col("n") * F.log("emax")
+    inside = F.coalesce(F.col("loglik") >= edge, F.lit(False))
+    return bounds.select("ledger_id", "n", "emax").join(
+        result.select("ledger_id", "xi", "sigma", "loglik"), "ledger_id", "left"
+    ).select(
+        "ledger_id",
+        F.when(inside, F.col("xi")).otherwise(-1.0).alias("shape"),
+        F.when(inside, F.col("sigma")).otherwise(F.col("emax")).alias("scale"),
+        F.when(inside, F.col("loglik")).otherwise(edge).alias("loglik"),
+    )
 
 
 def tail_fit(split_counts: DataFrame, events: DataFrame) -> DataFrame:

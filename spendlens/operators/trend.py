@@ -154,11 +154,10 @@ def _decompose_group(cfg: Config):
         out = pd.DataFrame({"ledger_id": pdf["ledger_id"].to_numpy(), "day": pdf["day"].to_numpy()})
         if len(y) < 2 * cfg.stl_period:
             status = "insufficient_data"
-        elif not np.all(np.isfinite(y)):
+        elif not np.all(np.isfinite(y) & (y > -1)):  # log1p needs daily totals above -1
             status = "failed"
         else:
-            # A day whose refunds exceed its spending had no spending: floor at 0 so log1p is defined.
-            trend, seasonal, resid = stl(np.log1p(np.maximum(y, 0.0)), cfg.stl_period, robust=True)
+            trend, seasonal, resid = stl(np.log1p(y), cfg.stl_period, robust=True)
             return out.assign(trend=trend, seasonal=seasonal, resid=resid, status="ok")
         return out.assign(trend=np.nan, seasonal=np.nan, resid=np.nan, status=status).astype(
             {"trend": float, "seasonal": float, "resid": float}

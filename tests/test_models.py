@@ -69,10 +69,10 @@ def test_kmeans_recovers_planted_clusters():
     x = centers[truth] + rng.normal(scale=0.3, size=(150, 6))
     scores = {}
     for k in (2, 3, 4, 5, 6):
-        labels, _ = patterns.kmeans(x, np.ones(150), k, 42, 10, 100)
+        labels, _ = patterns.kmeans(x, np.ones(150), k, 42, 10)
         scores[k] = patterns.silhouette(x, np.ones(150), labels)
     assert max(scores, key=scores.get) == 3
-    labels, cent = patterns.kmeans(x, np.ones(150), 3, 42, 10, 100)
+    labels, cent = patterns.kmeans(x, np.ones(150), 3, 42, 10)
     assert len({(t, l) for t, l in zip(truth, labels)}) == 3
     d = ((x[:, None, :] - cent[None, :, :]) ** 2).sum(-1)
     assert np.array_equal(d.argmin(1), labels)
@@ -103,6 +103,28 @@ def test_tail_fit_reaches_the_likelihood_maximum(spark):
     assert got.loglik >= best - 1e-6 * abs(best)
 
 
+def test_tail_fit_of_few_events_reaches_the_boundary(spark):
+    ledgers = [[3.0, 5.0], [10.0, 11.0, 12.0], [7.0, 7.0], [1.0, 1.0, 2.0, 9.0, 40.0]]
+    df = spark.createDataFrame([(i, e) for i, events in enumerate(ledgers) for e in events], "ledger_id long, e double")
+    got = {r.ledger_id: r for r in tail.gpd_fit(df).collect()}
+    for i, events in enumerate(ledgers):
+        e = np.array(events)
+        best = -len(e) * np.log(e.max())
+        for th in np.concatenate([-np.geomspace(1e-6, 1 - 1e-9, 4000) / e.max(), np.geomspace(1e-6, 1e6, 4000) / e.max()]):
+            xi = np.mean(np.log1p(th * e))
+            if xi >= -1 and xi / th > 0:
+                best = max(best, -len(e) * (np.log(xi / th) + xi + 1))
+        assert got[i].loglik >= best - 1e-6 * abs(best) and got[i].shape >= -1
+
+
+def test_days_with_more_refunds_than_spending(spark):
+    day = lambda i: dt.date(2024, 1, 1) + dt.timedelta(days=i)
+    rows = [(ledger, day(i), low if i == 9 else 50.0) for ledger, low in ((1, -0.5), (2, -20.0)) for i in range(40)]
+    got = trend.stl_decompose(spark.createDataFrame(rows, "ledger_id long, day date, amount double")).collect()
+    assert {(r.ledger_id, r.status) for r in got} == {(1, "ok"), (2, "failed")}
+    assert all(abs(r.trend + r.seasonal + r.resid - np.log1p(-0.5)) < 1e-9 for r in got if r.ledger_id == 1 and r.day == day(9))
+
+
 def test_stl_recovers_trend_weekly_pattern_and_spike():
     rng = np.random.default_rng(1)
     t = np.arange(210)

@@ -17,6 +17,17 @@ def test_a_corrected_date_leaves_no_stale_row(spark, out_dir):
         assert jobs.ledger_ingest(spark, f"{out_dir}/in", f"{out_dir}/out").count() == 2
 
 
+def test_merged_rows_are_stored_and_replaced(spark, out_dir):
+    def merge(*rows):
+        cells = [(1, no, date, EXPENSE_LABEL, "餐費", amount) for no, date, amount in rows]
+        raw_rows(spark, cells).write.mode("overwrite").parquet(f"{out_dir}/in/raw_ledger.parquet")
+        return sorted((r.row_no, str(r.amount)) for r in jobs.ledger_upsert(spark, f"{out_dir}/in", f"{out_dir}/out").collect())
+
+    assert merge((2, "2024/1/5", "100"), (3, "2024/1/6", "50")) == [(2, "100.00"), (3, "50.00")]
+    both = [(2, "100.00"), (3, "70.00"), (4, "9.00")]
+    assert merge((3, "2024/2/6", "70"), (4, None, "9")) == both == merge((3, "2024/2/6", "70"), (4, None, "9"))
+
+
 def test_replacing_keys_keeps_other_rows(spark, out_dir):
     rows = lambda *r: spark.createDataFrame(r, "ledger_id bigint, goal_month string, target double")
     path = f"{out_dir}/goals"
