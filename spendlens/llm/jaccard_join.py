@@ -5,6 +5,10 @@ one. A pair therefore has to share a prefix token under each of several orders b
 compared. The first order puts rare tokens first, so that passages which many documents hold make
 no candidates; how common a token is comes from a table of counts of fixed size. Any such table
 gives right results, a finer one gives fewer candidates.
+
+Rows also carry a few bits of parity: for each of ``PARITY_BITS`` cells, whether an odd number of the
+set's tokens fall into it. Every cell in which two sets differ stands for a token that only one of them
+has, so a join on a prefix token can pass over pairs that are too far apart without making rows of them.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.llm import word_arrays as wa
@@ -28,6 +32,8 @@ ORDERS = 3
 #: The count table has 2**COUNT_BITS cells of four bytes, sent in slices.
 COUNT_BITS = 20
 SLICES = 64
+PARITY_BITS = 256
+PARITY = [f"parity_{k}" for k in range(PARITY_BITS // 64)]
 
 
 def _sets(batch: pa.RecordBatch, size: int, text: str = "text") -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -67,7 +73,7 @@ def token_counts(docs: DataFrame, size: int, bits: int = COUNT_BITS) -> np.ndarr
 
 
 def signed_sets(docs: DataFrame, counts: np.ndarray, size: int, percent: int) -> DataFrame:
-    """Per row: doc_id, set size n, a 128-bit signature of the set, and its prefixes under the first and the further orders."""
+    """Per row: doc_id, set size n, a 128-bit signature of the set, its parities, and its prefixes under the first and the further orders."""
     shared_counts = docs.sparkSession.sparkContext.broadcast(counts)
     bits = len(counts).bit_length() - 1
 
@@ -76,7 +82,9 @@ def signed_sets(docs: DataFrame, counts: np.ndarray, size: int, percent: int) ->
         for batch in batches:
             for rows, sets in _sets(batch, size):
                 signatures, prefixes, further = [], [], []
-                for tokens in sets:
+                parities = np.zeros((len(sets), len(PARITY)), np.int64)
+                for row, tokens in enumerate(sets):
+                    parities[row] = parity(tokens)
                     pair = (tokens.sum(dtype=np.uint64), wa.mix(tokens ^ np.uint64(len(tokens))).sum(dtype=np.uint64))
                     signatures.append(b"".join(int(x).to_bytes(8, "little") for x in pair))
                     common = cells[(tokens >> np.uint64(64 - bits)).astype(np.int64)]
@@ -84,10 +92,28 @@ def signed_sets(docs: DataFrame, counts: np.ndarray, size: int, percent: int) ->
                     further.append(further_prefixes(tokens, percent))
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id").cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array(signatures, pa.binary()),
-                     pa.array(prefixes, pa.list_(pa.int64())), pa.array(further, pa.binary())], ["doc_id", "n", "signature", "prefix", "further"])
+                     pa.array(prefixes, pa.list_(pa.int64())), pa.array(further, pa.binary()), *map(pa.array, parities.T)],
+                    ["doc_id", "n", "signature", "prefix", "further", *PARITY])
 
     return docs.select("doc_id", "text").mapInArrow(
-        sign, "doc_id bigint, n bigint, signature binary, prefix array<bigint>, further binary")
+        sign, "doc_id bigint, n bigint, signature binary, prefix array<bigint>, further binary, " + ", ".join(f"{p} bigint" for p in PARITY))
+
+
+def parity(tokens: np.ndarray) -> np.ndarray:
+    """Whether each cell has an odd number of ``tokens``, in 64-bit integers."""
+    cells = (tokens % np.uint64(PARITY_BITS)).astype(np.int64)
+    return np.packbits(np.bincount(cells, minlength=PARITY_BITS).astype(np.uint8) & 1).view(np.int64)
+
+
+def may_link(percent: int) -> Column:
+    """Whether the sizes and parities of a row (n, ...) and another (other_n, ...) leave room for enough similarity.
+
+    Sets that link have at most ``(100 - percent) / (100 + percent)`` of the sum of their sizes in tokens of one only.
+    """
+    other = {name: F.col(f"other_{name}") for name in ["n", *PARITY]}
+    differing = sum((F.bit_count(F.col(p).bitwiseXOR(other[p])) for p in PARITY), F.lit(0))
+    return (100 * F.least("n", other["n"]) >= percent * F.greatest("n", other["n"])) & (
+        (100 + percent) * differing <= (100 - percent) * (F.col("n") + other["n"]))
 
 
 def prefix_length(n: int, percent: int) -> int:
@@ -173,25 +199,25 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PE
     classes = signed.filter("n > 0 AND doc_id IS NOT NULL").groupBy("signature").agg(F.min("doc_id").alias("class_id"))
     members = kept(signed.select("doc_id", "n", "signature").join(classes, "signature", "left").select("doc_id", "n", "class_id"))
     firsts = kept(members.filter("doc_id = class_id").select("doc_id").distinct())
-    tokens = signed.filter("n > 0").join(small(firsts), "doc_id", "left_semi").select("doc_id", "n", F.explode("prefix").alias("token"))
+    tokens = signed.filter("n > 0").join(small(firsts), "doc_id", "left_semi").select("doc_id", "n", *PARITY, F.explode("prefix").alias("token"))
     shared = tokens.groupBy("token").agg(F.min("doc_id").alias("x"), F.max("doc_id").alias("y")).filter("x < y").select("token")
     placed = kept(tokens.join(shared, "token", "left_semi").withColumn("group", F.col("doc_id")))
-    close = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
+    row = ["doc_id", "n", *PARITY, "group"]
     links = None
     for choice in (F.col("doc_id"), F.xxhash64("doc_id", "token"), None):
         if choice is None:
-            other = placed.select("token", F.col("doc_id").alias("other_id"), F.col("n").alias("m"), F.col("group").alias("other"))
-            pairs = placed.join(other, "token").filter((F.col("group") < F.col("other")) & close)
+            other = placed.select("token", *(F.col(c).alias(f"other_{c}") for c in row))
+            pairs = placed.join(other, "token").filter((F.col("group") < F.col("other_group")) & may_link(percent))
         else:
-            pivots = placed.groupBy("token").agg(F.min(F.struct(choice.alias("rank"), "doc_id", "n", "group")).alias("p")).select(
-                "token", F.col("p.doc_id").alias("other_id"), F.col("p.n").alias("m"), F.col("p.group").alias("other"))
-            pairs = placed.join(pivots, "token").filter((F.col("group") != F.col("other")) & close)
-        found = verified(pairs.select(F.greatest("doc_id", "other_id").alias("a"), F.least("doc_id", "other_id").alias("b")), signed, docs, size, percent)
+            pivots = placed.groupBy("token").agg(F.min(F.struct(choice.alias("rank"), *row)).alias("p")).select(
+                "token", *(F.col(f"p.{c}").alias(f"other_{c}") for c in row))
+            pairs = placed.join(pivots, "token").filter((F.col("group") != F.col("other_group")) & may_link(percent))
+        found = verified(pairs.select(F.greatest("doc_id", "other_doc_id").alias("a"), F.least("doc_id", "other_doc_id").alias("b")), signed, docs, size, percent)
         links = found if links is None else links.unionByName(found)
         groups = kept(components(links))
         if choice is not None:
             placed = placed.drop("group").join(small(groups), F.col("doc_id") == F.col("node"), "left").select(
-                "token", "doc_id", "n", F.coalesce("component", "doc_id").alias("group"))
+                "token", "doc_id", "n", *PARITY, F.coalesce("component", "doc_id").alias("group"))
             mixed = placed.groupBy("token").agg(F.min("group").alias("x"), F.max("group").alias("y")).filter("x < y").select("token")
             placed = kept(placed.join(mixed, "token", "left_semi"))
 
