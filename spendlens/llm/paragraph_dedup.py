@@ -22,6 +22,8 @@ from spendlens.llm.shared import kept, read, small
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.99
+#: So many MinHashes make a band key. With fewer, a key is shared by many texts that have little in common.
+BAND_HASHES = 4
 #: Shorter paragraphs repeat by chance and aren't compared.
 PARAGRAPH_WORDS = 6
 #: Repeated stretches are reported from this length on.
@@ -29,19 +31,12 @@ PASSAGE_WORDS = 20
 _SENTENCE_END = wa.table(lambda b: b in b".!?")
 
 
-def bands_for(similarity: float, recall: float) -> tuple[int, int]:
-    """(bands, hashes in a band) that find pairs of ``similarity`` with at least ``recall``, with the fewest bands.
-
-    Among equals, more hashes in a band give fewer false candidates.
-    """
-    choices = []
-    for rows in range(1, 9):
-        bands = 1
-        while 1 - (1 - similarity ** rows) ** bands < recall:
-            bands += 1
-        choices.append((bands, -rows))
-    bands, rows = min(choices)
-    return bands, -rows
+def bands_for(similarity: float, recall: float, rows: int = BAND_HASHES) -> tuple[int, int]:
+    """(bands, hashes in a band) with the fewest bands that find pairs of ``similarity`` with at least ``recall``."""
+    bands = 1
+    while 1 - (1 - similarity ** rows) ** bands < recall:
+        bands += 1
+    return bands, rows
 
 
 def _paragraphs(batch: pa.RecordBatch) -> Iterator[tuple]:
@@ -127,23 +122,41 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 def clusters(docs: DataFrame, paragraphs: DataFrame, similarity: float) -> DataFrame:
     """(print, cluster) of paragraphs that are similar to others without being equal to them.
 
-    All different paragraphs under a band key are compared with the one of smallest fingerprint,
-    so the pairs grow with the paragraphs, not with their square.
+    Any two paragraphs that share a band key are compared, unless others have already joined them.
+    First, all under a key are compared with one of them, which joins large groups of near copies with
+    a number of pairs in proportion to their size. That one is then done with. The others are compared
+    with each other where they are still apart.
     """
     keyed = paragraphs.select("print", F.explode("keys").alias("key"))
-    mixed = keyed.groupBy("key").agg(F.min("print").alias("b"), F.max("print").alias("x")).filter("b < x").select("key", "b")
-    pairs = kept(keyed.join(small(kept(mixed)), "key").filter("print != b").select(F.col("print").alias("a"), "b").distinct())
-    prints = kept(pairs.select(F.explode(F.array("a", "b")).alias("print")).distinct())
+    mixed = keyed.groupBy("key").agg(F.min("print").alias("x"), F.max("print").alias("y")).filter("x < y").select("key")
+    placed = kept(keyed.join(small(kept(mixed)), "key").distinct())
+    prints = kept(placed.select("print").distinct())
     place = F.min(F.struct("doc_id", "start", "words")).alias("p")
     wanted = paragraphs.join(small(prints), "print", "left_semi").groupBy("print").agg(place).select("print", "p.*")
     sets = kept(_shingle_sets(docs, wanted))
     common = F.size(F.array_intersect("x", "y"))
-    links = (
-        pairs.join(sets.select(F.col("print").alias("a"), F.col("shingles").alias("x")), "a")
-        .join(sets.select(F.col("print").alias("b"), F.col("shingles").alias("y")), "b")
-        .filter(common >= similarity * (F.size("x") + F.size("y") - common)).select("a", "b")
-    )
-    return components(links).select(F.col("node").alias("print"), F.col("component").alias("cluster"))
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        return (
+            pairs.join(sets.select(F.col("print").alias("a"), F.col("shingles").alias("x")), "a")
+            .join(sets.select(F.col("print").alias("b"), F.col("shingles").alias("y")), "b")
+            .filter(common >= similarity * (F.size("x") + F.size("y") - common)).select("a", "b")
+        )
+
+    other = [F.col("print").alias("other"), F.col("group").alias("other_group")]
+    pivots = placed.groupBy("key").agg(F.min("print").alias("other"))
+    placed = kept(placed.join(pivots, "key").filter("print != other"))
+    links = kept(similar(kept(placed.select(F.col("print").alias("a"), F.col("other").alias("b")).distinct())))
+    groups = kept(components(links))
+    grouped = placed.select("key", "print").join(small(groups), F.col("print") == F.col("node"), "left").select(
+        "key", "print", F.coalesce("component", "print").alias("group"))
+    apart = grouped.groupBy("key").agg(F.min("group").alias("x"), F.max("group").alias("y")).filter("x < y").select("key")
+    placed = kept(grouped.join(apart, "key", "left_semi"))
+    pairs = placed.join(placed.select("key", *other), "key").filter("print > other AND group != other_group")
+    more = kept(similar(kept(pairs.select(F.col("print").alias("a"), F.col("other").alias("b")).distinct())))
+    if not more.isEmpty():
+        groups = components(more.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+    return groups.select(F.col("node").alias("print"), F.col("component").alias("cluster"))
 
 
 def repeated_passages(docs: DataFrame, similarity: float = SIMILARITY, passage_words: int = PASSAGE_WORDS) -> DataFrame:

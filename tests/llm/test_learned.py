@@ -6,6 +6,7 @@ import random
 import sys
 
 import numpy as np
+from pyspark.sql import functions as F
 
 sys.path.insert(0, os.path.dirname(__file__))
 from rows import documents, sentence, texts
@@ -23,6 +24,16 @@ def test_repeated_passages_are_found_inside_other_lines(spark):
     assert {r.doc_id for r in got if not r.removed} == {0}
 
 
+def test_all_similar_paragraphs_under_a_key_are_joined(spark):
+    rng = random.Random(16)
+    own = [sentence(rng, 25) for _ in range(6)]
+    docs = documents(spark, own + [f"{text[:-1]} more." for text in own])
+    one_key = paragraph_dedup.signed_paragraphs(docs, 1, 1).filter("words >= 25").withColumn("keys", F.array(F.lit(1).cast("bigint")))
+    found = paragraph_dedup.clusters(docs, one_key, 0.8)
+    groups = one_key.join(found, "print").groupBy("cluster").agg(F.collect_set(F.col("doc_id") % 6).alias("texts"), F.count("*").alias("n"))
+    assert sorted((r.texts, r.n) for r in groups.collect()) == [([i], 2) for i in range(6)]
+
+
 def test_bands_reach_the_recall():
     bands, rows = paragraph_dedup.bands_for(0.8, 0.99)
     assert 1 - (1 - 0.8 ** rows) ** bands >= 0.99 > 1 - (1 - 0.8 ** rows) ** (bands - 1)
