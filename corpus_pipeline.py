@@ -34,8 +34,8 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group that similarity links hold together."""
-    return jaccard_join.one_of_each_group(docs)
+    """Keeps one document of each group that links of at least 80 % similarity in runs of five words hold together."""
+    return jaccard_join.one_of_each_group(docs, size=5, percent=80)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

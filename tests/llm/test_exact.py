@@ -12,6 +12,7 @@ import pytest
 sys.path.insert(0, os.path.dirname(__file__))
 from rows import ASCII_SPACE, FOLD, SCHEMA, documents, texts
 
+import corpus_pipeline
 from spendlens.llm import bpe, components, jaccard_join, phrase_index, quality, unigram_counts, warc
 
 
@@ -62,6 +63,13 @@ def test_similar_groups_match_all_pairs(spark):
     assert {r.doc_id for r in left.collect()} == set(group.values()) and left.columns == documents(spark).columns
 
 
+def test_the_corpus_keeps_one_of_two_texts_with_a_few_changed_words(spark):
+    words = [f"word{i}" for i in range(200)]
+    changed = [f"other{i}" if i % 50 == 25 else w for i, w in enumerate(words)]
+    docs = documents(spark, [" ".join(words), " ".join(changed), " ".join(words[::-1])])
+    assert {r.doc_id for r in corpus_pipeline.near_duplicates(spark, docs, "").collect()} == {0, 2}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     got = {r.node: r.component for r in components.components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
