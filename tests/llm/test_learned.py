@@ -42,6 +42,7 @@ def test_bands_reach_the_recall():
 def test_patience_diff_keeps_order():
     assert line_alignment.aligned([1, 2, 3, 4, 5], [9, 1, 2, 8, 4, 5]) == [(0, 1), (1, 2), (3, 4), (4, 5)]
     assert line_alignment.aligned([1, 7, 7, 2], [1, 7, 7, 2]) == [(0, 0), (1, 1), (2, 2), (3, 3)]
+    assert line_alignment.aligned([7, 8, 1, 7, 9], [7, 5, 8, 1, 6, 7]) == [(0, 0), (1, 2), (2, 3), (3, 5)]
     assert line_alignment.aligned([1, 2], [3]) == [] == line_alignment.aligned([], [])
     rng = random.Random(2)
     for _ in range(200):
@@ -62,6 +63,13 @@ def test_shared_lines_leave_the_later_document(spark):
     assert got[6] == values[6] and [got[i] for i in range(7, 66)] == [f"own {i - 6}" for i in range(7, 66)]
 
 
+def test_blocks_of_short_lines_leave_all_documents_but_the_first(spark):
+    block = "\n".join(f"short line {i} of it" for i in range(3))
+    values = [f"own {i}\n{block}\nend {i}" for i in range(60)] + [f"own 60\n{block}\nmore\n{block}"]
+    got = {r.doc_id: r.text for r in line_alignment.cleaned(documents(spark, values)).collect()}
+    assert got == {0: values[0]} | {i: f"own {i}\nend {i}" for i in range(1, 60)} | {60: "own 60\nmore"}
+
+
 def test_toxicity_on_texts_it_has_not_seen(spark):
     rng = random.Random(3)
     toxic = [i % 4 == 0 for i in range(400)]
