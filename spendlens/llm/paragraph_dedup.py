@@ -1,7 +1,9 @@
 """Passages that repeat across documents, found by MinHash over paragraphs.
 
-Texts are cut where their own words say so (line breaks, sentence ends, and now and then a word
-whose hash is chosen), so a passage is cut alike wherever it stands, even inside a longer line.
+Texts are cut where their own words say so (line breaks, sentence ends, and words whose hash is
+chosen), so a passage is cut alike wherever it stands, even inside a longer line. Long sentences
+are taken both as a whole, which bears a changed word, and in pieces of about ten words, of which
+a passage that begins or ends inside the sentence holds several.
 Pieces that share a band of their MinHash signature are compared; similar ones form clusters, and
 neighbouring pieces of clusters that occur more than once make up the repeated passages.
 """
@@ -39,6 +41,23 @@ def bands_for(similarity: float, recall: float, rows: int = BAND_HASHES) -> tupl
     return bands, rows
 
 
+def _inner_cuts(words: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Which words end a piece inside a sentence; ``last`` are those that end one.
+
+    They have the least hash among their neighbours, and a sentence end counts as less than any. So
+    no piece has fewer than ``PARAGRAPH_WORDS`` words, and words further away have no say in a cut.
+    """
+    near = PARAGRAPH_WORDS - 1
+    # with the word before, so that a frequent word or sign isn't the least everywhere
+    rank = wa.mix(words + np.concatenate([[np.uint64(0)], words[:-1]]) * np.uint64(3)) | np.uint64(1)
+    rank[last] = 0
+    padded = np.concatenate([np.zeros(near, np.uint64), rank, np.zeros(near, np.uint64)])
+    cut = ~last
+    for k in range(1, near + 1):
+        cut &= (rank < padded[near - k:len(padded) - near - k]) & (rank <= padded[near + k:len(padded) - near + k])
+    return cut
+
+
 def _paragraphs(batch: pa.RecordBatch) -> Iterator[tuple]:
     """(rows, words, first word, words and document of each paragraph that is long enough, words before each document)."""
     for rows, data, at in wa.groups(batch):
@@ -48,13 +67,16 @@ def _paragraphs(batch: pa.RecordBatch) -> Iterator[tuple]:
         if not len(words):
             continue
         breaks = np.concatenate([[0], np.cumsum(wa.LINE_END[data])])
-        last = _SENTENCE_END[data[end - 1]] | (words % np.uint64(64) == 0)
+        last = _SENTENCE_END[data[end - 1]]
         last[:-1] |= breaks[begin[1:]] > breaks[end[:-1]]
         last[before[1:][before[1:] > 0] - 1] = True
-        stop = np.flatnonzero(last) + 1
-        start = np.concatenate([[0], stop[:-1]])
-        long = stop - start >= PARAGRAPH_WORDS
-        start, size = start[long], (stop - start)[long]
+        found = []
+        for ends in (last | (words % np.uint64(64) == 0), last | _inner_cuts(words, last)):
+            stop = np.flatnonzero(ends) + 1
+            start = np.concatenate([[0], stop[:-1]])
+            found.append((start << 32 | stop)[stop - start >= PARAGRAPH_WORDS])
+        places = np.unique(np.concatenate(found))
+        start, size = places >> 32, (places & 0xFFFFFFFF) - (places >> 32)
         yield rows, words, start, size, np.searchsorted(before, start, "right") - 1, before
 
 
@@ -163,17 +185,19 @@ def repeated_passages(docs: DataFrame, similarity: float = SIMILARITY, passage_w
     """One row per repeated passage: doc_id, start and end (in words), clusters, and whether it is to be removed.
 
     Of each cluster the paragraph with the smallest (doc_id, start) stays. A passage is a stretch
-    of repeated paragraphs with gaps shorter than a paragraph. Null and empty texts and rows
+    of repeated paragraphs with gaps shorter than a paragraph. One to be removed may lie inside one
+    that stays, if a part of that stands in an earlier document. Null and empty texts and rows
     without a doc_id have none. Rows that share a doc_id count as one document.
     """
     paragraphs = kept(signed_paragraphs(docs, *bands_for(similarity, RECALL)))
     named = paragraphs.drop("keys").join(small(kept(clusters(docs, paragraphs, similarity))), "print", "left").select(
         "doc_id", "start", "words", F.coalesce("cluster", "print").alias("cluster"))
-    place = F.struct("doc_id", "start")
+    place = F.struct("doc_id", "start", "words")
     repeated = named.groupBy("cluster").agg(F.min(place).alias("first"), F.max("doc_id").alias("last_id")).filter("first.doc_id < last_id")
-    found = named.join(small(kept(repeated.select("cluster", "first"))), "cluster").withColumn("removed", place != F.col("first"))
+    found = named.join(small(kept(repeated.select("cluster", "first"))), "cluster").withColumn(
+        "removed", (F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") >= F.col("first.start") + F.col("first.words")))
     in_order = Window.partitionBy("doc_id", "removed").orderBy("start")
-    gap = F.col("start") - F.lag(F.col("start") + F.col("words")).over(in_order)
+    gap = F.col("start") - F.max(F.col("start") + F.col("words")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         found.withColumn("new", F.coalesce(gap >= PARAGRAPH_WORDS, F.lit(True)).cast("int"))
         .withColumn("passage", F.sum("new").over(in_order))

@@ -24,6 +24,15 @@ def test_repeated_passages_are_found_inside_other_lines(spark):
     assert {r.doc_id for r in got if not r.removed} == {0}
 
 
+def test_repeated_passages_are_found_in_lines_without_sentence_ends(spark):
+    rng = random.Random(4)
+    own = lambda n: sentence(rng, n)[:-1]
+    passages = [own(60) for _ in range(10)]
+    got = paragraph_dedup.repeated_passages(documents(spark, [f"{own(40)} {p} | {own(40)}" for p in passages * 2])).collect()
+    assert {r.doc_id for r in got if r.removed} == set(range(10, 20)) and {r.doc_id for r in got if not r.removed} == set(range(10))
+    assert all(r.start >= 30 and r.end <= 110 for r in got)
+
+
 def test_all_similar_paragraphs_under_a_key_are_joined(spark):
     rng = random.Random(16)
     own = [sentence(rng, 25) for _ in range(6)]
