@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import sentencepiece
 
 sys.path.insert(0, os.path.dirname(__file__))
 from rows import ASCII_SPACE, FOLD, SCHEMA, documents, texts
@@ -133,6 +134,14 @@ def test_token_counts_equal_the_best_of_all_cuts():
     assert unigram_counts.count_tokens(words, scores) == [best(w)[1] for w in words]
 
 
+def test_characters_outside_the_vocabulary_are_counted_by_their_bytes():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], unigram_counts.PIECES)
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    words = sorted(["\U0001F9FF", "\U00012000\U00012001", "\u1200"])
+    counts = unigram_counts.count_tokens(["\u2581" + w for w in words], *unigram_counts.piece_scores(path))
+    assert counts == [len(model.encode(w)) for w in words] and max(counts) > 8
+
+
 def test_archives_hold_every_page(spark, out_dir):
     html = ["<p>é</p>" * 30, "short", None, "", "<p>é</p>" * 30, "other " * 40, "<p>é</p>" * 30, "short"]
     pages = spark.createDataFrame([(i, None if i == 3 else f"http://x/é \n{i}", h) for i, h in enumerate(html)], "page_id bigint, url string, html string")
