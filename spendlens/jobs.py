@@ -13,15 +13,19 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.config import DEFAULT, Config
+from spendlens.config import DEFAULT, PARAM_THRESHOLD, Config
+from spendlens.functions.parsing import date_literal
 from spendlens.operators import association as assoc_ops
 from spendlens.operators import backtest as backtest_ops
 from spendlens.operators import daily as daily_ops
+from spendlens.operators import forecast as forecast_ops
 from spendlens.operators import goals as goal_ops
 from spendlens.operators import ledger as ledger_ops
 from spendlens.operators import monthly as monthly_ops
+from spendlens.operators import outlook as outlook_ops
 from spendlens.operators import patterns as pattern_ops
 from spendlens.operators import publish as publish_ops
+from spendlens.operators import replay as replay_ops
 from spendlens.operators import report as report_ops
 from spendlens.operators import split as split_ops
 from spendlens.operators import tail as tail_ops
@@ -41,17 +45,19 @@ DEFAULT_SEED = 42
 
 
 def ledger_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None, cfg: Config = DEFAULT) -> DataFrame:
-    """Type every raw row, write the typed ledger by month and the quarantine, and return the typed ledger."""
-    frames = LedgerFrames(spark, data_dir, cfg)
+    """Type every raw row, write the typed ledger by month and the quarantine, and return the typed ledger.
+
+    Later jobs over the same raw files read this ledger instead of parsing their text again.
+    """
     root = out_dir or sinks.output_root(spark, data_dir)
-    ledger_path = f"{root}/typed_ledger"
-    sinks.write_version(ledger_ops.with_month(frames.typed), ledger_path, "month")
+    frames = LedgerFrames(spark, data_dir, cfg, root=root)
+    stored = frames.store_typed()
     sinks.write_version(
         ledger_ops.quarantine_rows(frames.raw, cfg).withColumn("month", F.date_format("loaded_at", "yyyy-MM")),
         f"{root}/quarantine",
         "month",
     )
-    return sinks.read_version(spark, ledger_path).select(*ledger_ops.TYPED_COLUMNS)
+    return stored.typed
 
 
 def quarantine_rows(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
@@ -81,6 +87,12 @@ def ledger_quality_report(spark: SparkSession, data_dir: str, cfg: Config = DEFA
     return ledger_ops.ledger_quality_report(LedgerFrames(spark, data_dir, cfg).raw, cfg)
 
 
+def double_entries(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Transactions that seem to have been entered twice under different sheet rows."""
+    raw = LedgerFrames(spark, data_dir, cfg).raw
+    return ledger_ops.double_entries(ledger_ops.clean_ledger(raw, cfg, extra=("item", "loaded_at")))
+
+
 def late_month_reopen(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     return ledger_ops.late_month_reopen(LedgerFrames(spark, data_dir, cfg).typed_loaded)
 
@@ -142,23 +154,29 @@ def model_frame(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> Da
 
 
 def monthly_summary(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, cfg: Config = DEFAULT) -> DataFrame:
-    return monthly_ops.monthly_summary(LedgerFrames(spark, data_dir, cfg).typed, as_of)
+    return LedgerFrames(spark, data_dir, cfg).last_month(as_of)[0]
 
 
 def category_ranking(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, cfg: Config = DEFAULT) -> DataFrame:
-    return monthly_ops.category_ranking(LedgerFrames(spark, data_dir, cfg).typed, as_of)
+    return LedgerFrames(spark, data_dir, cfg).last_month(as_of)[1]
 
 
 def discretionary_ranking(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                           cfg: Config = DEFAULT) -> DataFrame:
-    return monthly_ops.discretionary_ranking(LedgerFrames(spark, data_dir, cfg).typed, as_of)
+    start, _ = monthly_ops.previous_month(as_of)
+    return monthly_ops.discretionary_ranking(LedgerFrames(spark, data_dir, cfg).months(start, start), as_of)
 
 
 def monthly_advice(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, cfg: Config = DEFAULT) -> DataFrame:
-    typed = LedgerFrames(spark, data_dir, cfg).typed
-    return monthly_ops.monthly_advice(
-        monthly_ops.monthly_summary(typed, as_of), monthly_ops.category_ranking(typed, as_of), cfg
-    )
+    return monthly_ops.monthly_advice(*LedgerFrames(spark, data_dir, cfg).last_month(as_of), cfg)
+
+
+def month_end_projection(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, cfg: Config = DEFAULT) -> DataFrame:
+    """What this month's expense will come to, from the spending so far and the stored trend level."""
+    frames = LedgerFrames(spark, data_dir, cfg)
+    day = date_literal(as_of)
+    return monthly_ops.month_end_projection(
+        frames.months(day, day), frames.ledgers, sheets.params_latest(frames.table("sheet_params")), as_of)
 
 
 def ledger_month_rollup(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
@@ -174,20 +192,18 @@ def category_month_history(spark: SparkSession, data_dir: str, cfg: Config = DEF
 
 def next_month_goals(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, cfg: Config = DEFAULT) -> DataFrame:
     frames = LedgerFrames(spark, data_dir, cfg)
-    return goal_ops.next_month_goals(
-        monthly_ops.monthly_summary(frames.typed, as_of),
-        monthly_ops.category_ranking(frames.typed, as_of),
-        sheets.metrics_latest(frames.table("sheet_metrics")),
-        as_of,
-        cfg,
-    )
+    metrics = sheets.metrics_latest(frames.table("sheet_metrics"))
+    return goal_ops.next_month_goals(*frames.last_month(as_of), metrics, as_of, cfg)
 
 
 def goal_sheet_write(spark: SparkSession, data_dir: str, as_of=DEFAULT_CREATED_AT, seed: int = DEFAULT_SEED,
                      out_dir: str | None = None, cfg: Config = DEFAULT) -> DataFrame:
     """Write next month's goals, replacing only each written (ledger, month), and return them."""
     goals = goal_ops.goal_sheet(next_month_goals(spark, data_dir, as_of, cfg), as_of, seed, cfg)
-    root = out_dir or sinks.output_root(spark, data_dir)
+    return _write_goals(spark, goals, out_dir or sinks.output_root(spark, data_dir))
+
+
+def _write_goals(spark: SparkSession, goals: DataFrame, root: str) -> DataFrame:
     path = f"{root}/goals"
     sinks.replace_keys(spark, goals, path, ["ledger_id", "goal_month"], partition_by="goal_month")
     return sinks.read_keys(spark, path, goals.select("ledger_id", "goal_month").distinct(),
@@ -196,7 +212,8 @@ def goal_sheet_write(spark: SparkSession, data_dir: str, as_of=DEFAULT_CREATED_A
 
 def goal_progress(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, cfg: Config = DEFAULT) -> DataFrame:
     frames = LedgerFrames(spark, data_dir, cfg)
-    return goal_ops.goal_progress(frames.table("sheet_goals"), frames.typed, frames.thresholds, as_of)
+    day = date_literal(as_of)
+    return goal_ops.goal_progress(frames.table("sheet_goals"), frames.months(day, day), frames.thresholds, as_of)
 
 
 def goal_outcomes(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
@@ -272,10 +289,7 @@ def coef_ranking(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> D
 
 
 def tail_fit(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
-    frames = LedgerFrames(spark, data_dir, cfg)
-    return tail_ops.tail_fit(
-        split_ops.split_counts(frames.classified), split_ops.large_events(frames.typed, frames.thresholds)
-    )
+    return tail_ops.tail_fit(LedgerFrames(spark, data_dir, cfg).classified)
 
 
 # --- category association -------------------------------------------------------------------
@@ -338,6 +352,15 @@ def latest_pattern(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) ->
     return pattern_ops.latest_pattern(frames.assigned, pattern_ops.assigned_profile(frames.assigned, cfg))
 
 
+def pattern_drift(spark: SparkSession, data_dir: str, recent: int = 30, cfg: Config = DEFAULT) -> DataFrame:
+    """Share of each ledger's recent days whose stored pattern differs from that of a fresh clustering."""
+    frames = LedgerFrames(spark, data_dir, cfg)
+    frames.__dict__["clusters"] = frames.clusters.checkpoint(eager=True)  # the labels and their names both read it
+    span = frames.cells.groupBy("ledger_id").agg(F.first("lo").alias("lo"), F.first("hi").alias("hi"))
+    stored = sheets.centroid_sheet_read(frames.table("sheet_centroids"))
+    return pattern_ops.pattern_drift(frames.assigned, stored, frames.clusters, frames.cluster_profile, span, recent)
+
+
 # --- trend ----------------------------------------------------------------------------------
 
 
@@ -357,11 +380,6 @@ def actual_vs_trend(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -
 # --- publishing -----------------------------------------------------------------------------
 
 
-def _tail(frames: LedgerFrames) -> DataFrame:
-    return tail_ops.tail_fit(split_ops.split_counts(frames.classified),
-                             split_ops.large_events(frames.typed, frames.thresholds))
-
-
 def _scores(frames: LedgerFrames) -> DataFrame:
     return backtest_ops.backtest_scores(
         frames.daily, backtest_ops.ewma_forecast(frames.fold_rows, frames.cfg),
@@ -372,7 +390,7 @@ def _scores(frames: LedgerFrames) -> DataFrame:
 def _metrics(frames: LedgerFrames, as_of) -> DataFrame:
     return publish_ops.metrics_table(
         frames.ledgers, _scores(frames), backtest_ops.coef_ranking(frames.ridge[1]),
-        split_ops.event_rate(frames.classified, frames.cfg), _tail(frames), frames.clusters, as_of,
+        split_ops.event_rate(frames.classified, frames.cfg), tail_ops.tail_fit(frames.classified), frames.clusters, as_of,
     )
 
 
@@ -437,20 +455,32 @@ def calibration_status(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT
     )
 
 
+CALIBRATION = "calibration"
+
+
+def _calibrate(frames: LedgerFrames, as_of, root: str) -> dict[str, DataFrame]:
+    """Fit everything once, publish the four tables of results as one set, and return them as published."""
+    frames.materialize().materialize_models()
+    results = {
+        "metrics": _metrics(frames, as_of),
+        "params": _params(frames, as_of, root),
+        "centroids": _centroids(frames),
+        "diagnostics": _diagnostics(frames, as_of),
+    }
+    sinks.write_set(frames.spark, results, root, CALIBRATION, as_of)
+    return sinks.read_set(frames.spark, root, CALIBRATION, as_of)
+
+
 def calibration_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_CREATED_AT, out_dir: str | None = None,
                     cfg: Config = DEFAULT) -> DataFrame:
     """The whole calibration: publish metrics, parameters, centroids and diagnostics for every ledger.
 
-    The per-day intermediates are checkpointed once, so the raw ledger is
-    scanned a single time. Returns one row per ledger with what it could
-    calibrate and the published headline values.
+    The per-day intermediates and fitted models are checkpointed once and shared by the four
+    tables. Returns one row per ledger with what it could calibrate and the published headline values.
     """
     root = out_dir or sinks.output_root(spark, data_dir)
-    frames = LedgerFrames(spark, data_dir, cfg).materialize().materialize_models()
-    metrics = _publish(spark, _metrics(frames, as_of), root, "metrics", as_of)
-    _publish(spark, _params(frames, as_of, root), root, "params", as_of)
-    _publish(spark, _centroids(frames), root, "centroids", as_of)
-    _publish(spark, _diagnostics(frames, as_of), root, "diagnostics", as_of)
+    frames = LedgerFrames(spark, data_dir, cfg, root=root)
+    metrics = _calibrate(frames, as_of, root)["metrics"]
     status = calibration_status_from(frames)
     headline = metrics.groupBy("ledger_id").agg(
         F.max(F.when(F.col("metric") == "model_best_winner", F.col("text"))).alias("winner"),
@@ -474,8 +504,7 @@ def month_close_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_CREATED_AT
     Returns one report row per ledger; the goal sheet is written as a side effect.
     """
     frames = LedgerFrames(spark, data_dir, cfg)
-    summary = monthly_ops.monthly_summary(frames.typed, as_of)
-    ranking = monthly_ops.category_ranking(frames.typed, as_of)
+    summary, ranking = frames.last_month(as_of)
     advice = monthly_ops.monthly_advice(summary, ranking, cfg)
     metrics = sheets.metrics_latest(frames.table("sheet_metrics"))
     overview = report_ops.report_overview(sheets.params_latest(frames.table("sheet_params")), metrics)
@@ -503,3 +532,88 @@ def month_close_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_CREATED_AT
         .join(patterns, "ledger_id", "left")
         .join(sections, "ledger_id", "left")
     )
+
+
+def monthly_cycle_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, seed: int = DEFAULT_SEED,
+                      out_dir: str | None = None, cfg: Config = DEFAULT) -> DataFrame:
+    """Calibrate every ledger, then close last month and set goals from the results just published.
+
+    The raw ledger is typed and stored once; calibration and close both read the stored one. The
+    close reads no sheet of an earlier run. One row per ledger; what a thin ledger lacks is NULL.
+    """
+    root = out_dir or sinks.output_root(spark, data_dir)
+    ledger_ingest(spark, data_dir, root, cfg)
+    frames = LedgerFrames(spark, data_dir, cfg, root=root)
+    published = _calibrate(frames, as_of, root)
+    metrics = published["metrics"]
+    summary, ranking = frames.last_month(as_of)
+    rates = metrics.select("ledger_id", "metric", F.col("value").alias("number"))
+    goals = _write_goals(
+        spark, goal_ops.goal_sheet(goal_ops.next_month_goals(summary, ranking, rates, as_of, cfg), as_of, seed, cfg), root)
+    headline = metrics.groupBy("ledger_id").agg(
+        F.max(F.when(F.col("metric") == "event_lambda_monthly", F.col("value"))).alias("event_rate"),
+        F.max(F.when(F.col("metric") == "model_best_winner", F.col("text"))).alias("winner"),
+        F.max(F.when(F.col("metric") == "model_top_feature", F.col("text"))).alias("top_feature"),
+    )
+    threshold = sheets.params_latest(published["params"]).filter(F.col("name") == PARAM_THRESHOLD).select(
+        "ledger_id", F.col("number").alias("threshold"))
+    return (
+        summary.join(threshold, "ledger_id", "left")
+        .join(headline, "ledger_id", "left")
+        .join(goals.groupBy("ledger_id").agg(F.count(F.lit(1)).cast("int").alias("goals")), "ledger_id", "left")
+        .join(_latest_published_pattern(frames, published["centroids"]), "ledger_id", "left")
+        .select("ledger_id", "period", "income", "expense", "balance", "threshold", "event_rate", "winner", "top_feature",
+                F.bround("event_rate", 0).alias("event_goal"), F.coalesce("goals", F.lit(0)).alias("goals"), "latest_pattern")
+    )
+
+
+def _latest_published_pattern(frames: LedgerFrames, centroids: DataFrame) -> DataFrame:
+    """The name that the published centroids give to each ledger's latest day."""
+    rows = sheets.centroid_sheet_read(publish_ops.centroid_sheet_rows(centroids))
+    days = frames.daily.groupBy("ledger_id").agg(F.max("day").alias("day"))
+    spend = daily_ops.habitual_by_day(frames.classified.join(days, ["ledger_id", "day"], "left_semi"), ("category",))
+    labels = rows.filter(F.col("kind") == "centroid").select("ledger_id", "cluster", F.col("label").alias("latest_pattern")).distinct()
+    assigned = pattern_ops.assign_pattern(spend, days, pattern_ops.centroid_model(rows))
+    return assigned.join(labels, ["ledger_id", "cluster"]).select("ledger_id", "latest_pattern")
+
+
+# --- forecasts and what-ifs -------------------------------------------------------------------
+
+
+def weekday_profile(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    return forecast_ops.weekday_profile(LedgerFrames(spark, data_dir, cfg).daily)
+
+
+def spend_forecast(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Habitual spend of the next 30 days, by the model that won each ledger's backtest."""
+    frames = LedgerFrames(spark, data_dir, cfg)
+    return forecast_ops.spend_forecast(frames.features, frames.model_frame, _scores(frames), cfg)
+
+
+def cold_start_forecast(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Habitual spend of the next 30 days for ledgers too young for a model of their own."""
+    frames = LedgerFrames(spark, data_dir, cfg)
+    return forecast_ops.cold_start_forecast(frames.daily, _scores(frames))
+
+
+def weekday_bucket_trial(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Would seven weekday indicators forecast better than the weekend flag?"""
+    frames = LedgerFrames(spark, data_dir, cfg)
+    return backtest_ops.weekday_bucket_trial(frames.fold_rows, frames.ridge[0], cfg)
+
+
+def calibration_backfill(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    """The threshold history that monthly calibrations would have left, one run per past month start."""
+    typed = LedgerFrames(spark, data_dir, cfg).typed_loaded
+    return replay_ops.calibration_backfill(replay_ops.loaded_amounts(typed).checkpoint(eager=True), cfg)
+
+
+def year_forecast_build(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, seed: int = DEFAULT_SEED,
+                        cfg: Config = DEFAULT) -> DataFrame:
+    """The year after ``as_of``'s month: income, expense, balance and large events with their intervals."""
+    frames = LedgerFrames(spark, data_dir, cfg)
+    end = date_literal(as_of)
+    months = outlook_ops.past_months(frames.months(F.add_months(end, -outlook_ops.MONTHS), end), as_of)
+    return outlook_ops.year_outlook(
+        frames.components, split_ops.event_rate(frames.classified, cfg), tail_ops.tail_fit(frames.classified),
+        frames.thresholds, months, as_of, seed, cfg)

@@ -83,12 +83,15 @@ def ewma_forecast(rows: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     With s_0 = y_0 and s_t = a*y_t + (1-a)*s_{t-1}, the last value is a
     weighted sum: y_0 weighs (1-a)^(T-1), y_p weighs a*(1-a)^(T-1-p).
     """
+    return _flat_forecast(rows, F.sum(F.when(F.col("is_train"), ewma_weight(cfg) * F.col("y"))))
+
+
+def ewma_weight(cfg: Config = DEFAULT) -> Column:
     a = cfg.ewma_alpha
     last = cfg.train_days - 1
-    weight = F.when(F.col("pos") == 0, F.pow(F.lit(1 - a), F.lit(last))).otherwise(
+    return F.when(F.col("pos") == 0, F.pow(F.lit(1 - a), F.lit(last))).otherwise(
         F.lit(a) * F.pow(F.lit(1 - a), F.lit(last) - F.col("pos"))
     )
-    return _flat_forecast(rows, F.sum(F.when(F.col("is_train"), weight * F.col("y"))))
 
 
 def median_forecast(rows: DataFrame) -> DataFrame:
@@ -110,11 +113,11 @@ def _solve_ridge_udf(gram: Column, rhs: Column, alpha: Column) -> Column:
     return F.pandas_udf(solve_ridge, "array<double>")(gram, rhs, alpha)
 
 
-def _standardised(rows: DataFrame) -> DataFrame:
+def _standardised(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """Standardise each predictor with its fold's training mean and population deviation (0 counts as 1)."""
     train = F.col("is_train")
     cols = []
-    for name in FEATURE_COLUMNS:
+    for name in columns:
         x = F.col(name).cast("double")
         mean = F.avg(F.when(train, x)).over(by_fold())
         sd = F.stddev_pop(F.when(train, x)).over(by_fold())
@@ -124,14 +127,15 @@ def _standardised(rows: DataFrame) -> DataFrame:
     )
 
 
-def ridge_fit(rows: DataFrame, cfg: Config = DEFAULT) -> tuple[DataFrame, DataFrame]:
+def ridge_fit(rows: DataFrame, cfg: Config = DEFAULT,
+              columns: tuple[str, ...] = FEATURE_COLUMNS) -> tuple[DataFrame, DataFrame]:
     """Fit ridge per fold; returns (coefficients per fold, standardised rows).
 
     The intercept is the training mean of y, because standardised predictors
     have zero training mean; the slopes solve (Z'Z + alpha*I) w = Z'(y - ybar).
     """
-    z = _standardised(rows)
-    names = [f"z_{c}" for c in FEATURE_COLUMNS]
+    z = _standardised(rows, columns)
+    names = [f"z_{c}" for c in columns]
     train = z.filter(F.col("is_train"))
     gram = [F.sum(F.col(a) * F.col(b)) for a in names for b in names]
     rhs = [F.sum(F.col(a) * (F.col("y") - F.col("ybar"))) for a in names]
@@ -145,11 +149,12 @@ def ridge_fit(rows: DataFrame, cfg: Config = DEFAULT) -> tuple[DataFrame, DataFr
     return coefs, z
 
 
-def ridge_forecast(rows: DataFrame, cfg: Config = DEFAULT) -> tuple[DataFrame, DataFrame]:
+def ridge_forecast(rows: DataFrame, cfg: Config = DEFAULT,
+                   columns: tuple[str, ...] = FEATURE_COLUMNS) -> tuple[DataFrame, DataFrame]:
     """Test-day predictions max(0, b + z.w) with the fold's error; also returns the coefficients."""
-    coefs, z = ridge_fit(rows, cfg)
+    coefs, z = ridge_fit(rows, cfg, columns)
     test = z.filter(~F.col("is_train")).join(coefs, ["ledger_id", "fold"])
-    zs = F.array(*[F.col(f"z_{c}") for c in FEATURE_COLUMNS])
+    zs = F.array(*[F.col(f"z_{c}") for c in columns])
     dot = F.aggregate(F.zip_with(zs, F.col("coef"), lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
     predicted = F.greatest(F.lit(0.0), F.col("intercept") + dot)
     preds = test.select("ledger_id", F.col("fold").cast("int").alias("fold"), "day", "y", predicted.alias("predicted"))
@@ -188,6 +193,25 @@ def backtest_scores(daily: DataFrame, ewma: DataFrame, median: DataFrame, ridge:
     )
 
 
+def weekday_bucket_trial(rows: DataFrame, weekend_ridge: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+    """Mean fold error of ridge with the weekend flag and with one indicator per weekday, and the better of the two.
+
+    ``weekend_ridge`` is the forecast of the usual nine predictors over the same fold rows. The
+    indicators take the place of the weekday number and the flag; a tie goes to the flag.
+    """
+    buckets = tuple(f"on_weekday_{d}" for d in range(7))
+    flagged = rows.withColumns({name: (F.col("weekday") == d).cast("int") for d, name in enumerate(buckets)})
+    others = tuple(c for c in FEATURE_COLUMNS if c not in ("weekday", "is_weekend"))
+    bucket_ridge, _ = ridge_forecast(flagged, cfg, buckets + others)
+
+    def mean_error(forecast: DataFrame, name: str) -> DataFrame:
+        folds = forecast.groupBy("ledger_id", "fold").agg(F.first("fold_mae").alias("mae"))
+        return folds.groupBy("ledger_id").agg(F.count(F.lit(1)).cast("int").alias("folds"), F.bround(F.avg("mae"), 1).alias(name))
+
+    both = mean_error(weekend_ridge, "mae_weekend").join(mean_error(bucket_ridge, "mae_buckets").drop("folds"), "ledger_id")
+    return both.withColumn("better", F.when(F.col("mae_buckets") < F.col("mae_weekend"), "buckets").otherwise("weekend"))
+
+
 def coef_ranking(coefs: DataFrame) -> DataFrame:
     """The last fold's standardised coefficients ranked by magnitude, with direction (0 counts as negative)."""
     last = coefs.groupBy("ledger_id").agg(F.max_by("coef", "fold").alias("coef"))

@@ -39,7 +39,7 @@ def next_month_goals(summary: DataFrame, ranking: DataFrame, metrics: DataFrame,
         F.lit(None).cast("double").alias("baseline"),
     )
     rate = metrics.filter(
-        (F.col("metric") == "event_lambda_monthly") & F.col("number").isNotNull() & ~F.isnan("number")
+        (F.col("metric") == "event_lambda_monthly") & (F.abs("number") < float("inf"))
     )
     events = summary.select("ledger_id").join(rate, "ledger_id").select(
         "ledger_id",

@@ -143,6 +143,24 @@ def ledger_quality_report(raw: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     )
 
 
+def double_entries(typed: DataFrame) -> DataFrame:
+    """Transactions that stand in more than one sheet row with the same content, and what they add to the totals.
+
+    ``typed`` carries ``item`` and ``loaded_at``. A sheet row that was delivered twice is one entry.
+    Unreadable dates, amounts or types are left out, because they make unlike rows look alike.
+    """
+    keys = ["ledger_id", "ts", "kind", "category", "item", "amount"]
+    readable = F.col("ts").isNotNull() & F.col("amount_ok") & (F.col("kind") != "other")
+    rows = typed.filter(readable).groupBy(*keys, "row_no").agg(
+        F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at"))
+    groups = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("entries"), F.min("row_no").alias("first_row_no"),
+        F.min("first_loaded_at").alias("first_loaded_at"), F.max("last_loaded_at").alias("last_loaded_at"))
+    return groups.filter("entries > 1").select(
+        *keys, "entries", "first_row_no", "first_loaded_at", "last_loaded_at",
+        (F.col("amount") * (F.col("entries") - 1)).cast("decimal(28,2)").alias("overcount"))
+
+
 def late_month_reopen(typed_with_load: DataFrame) -> DataFrame:
     """Closed months that received rows on or after the first day of the next month."""
     period = F.trunc(F.col("ts").cast("date"), "month")

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.config import DEFAULT, Config
+from spendlens.config import DEFAULT, PARAM_LEVEL, Config
 from spendlens.functions.parsing import date_literal
-from spendlens.operators.split import money_sum
+from spendlens.operators.split import money_sum, zero_money
 
 
 def previous_month(as_of) -> tuple[Column, Column]:
@@ -25,14 +25,25 @@ def in_range(ts: Column, start: Column, end: Column) -> Column:
     return (ts >= start.cast("timestamp_ntz")) & (ts < end.cast("timestamp_ntz"))
 
 
-def monthly_summary(typed: DataFrame, as_of) -> DataFrame:
-    """Income, expense and balance of the month before ``as_of`` for every ledger; empty months give zeros."""
+def months_between(first, last) -> Column:
+    """Whether the ledger month ('YYYY-MM') of a row lies between the months of two days, both included."""
+    return F.col("month").between(F.date_format(first, "yyyy-MM"), F.date_format(last, "yyyy-MM"))
+
+
+def monthly_summary(typed: DataFrame, as_of, ledgers: DataFrame | None = None) -> DataFrame:
+    """Income, expense and balance of the month before ``as_of`` for every ledger; empty months give zeros.
+
+    ``typed`` may hold that month's rows alone if ``ledgers`` lists the ledgers to report.
+    """
     start, end = previous_month(as_of)
     month = in_range(F.col("ts"), start, end)
     agg = typed.groupBy("ledger_id").agg(
         money_sum(F.when(month & (F.col("kind") == "income"), F.col("amount"))).alias("income"),
         money_sum(F.when(month & (F.col("kind") == "expense"), F.col("amount"))).alias("expense"),
     )
+    if ledgers is not None:
+        nothing = {c: F.coalesce(c, zero_money()) for c in ("income", "expense")}
+        agg = ledgers.select("ledger_id").join(agg, "ledger_id", "left").withColumns(nothing)
     return agg.select(
         "ledger_id",
         start.alias("period"),
@@ -128,6 +139,26 @@ def category_month_history(typed: DataFrame) -> DataFrame:
     return agg.withColumn("rank", F.row_number().over(order).cast("int"))
 
 
+def month_end_projection(typed: DataFrame, ledgers: DataFrame, params: DataFrame, as_of) -> DataFrame:
+    """Month-to-date expense, and what it comes to by the month's end if each day left costs the stored trend level.
+
+    ``params`` is the key-value view of the parameter sheet. Without a level there is no
+    projection, except on the last day of a month.
+    """
+    day = date_literal(as_of)
+    so_far = typed.filter(
+        (F.col("kind") == "expense") & in_range(F.col("ts"), F.trunc(day, "month"), F.date_add(day, 1))
+    ).groupBy("ledger_id").agg(F.sum("amount").alias("spent"))
+    level = params.filter(F.col("name") == PARAM_LEVEL).select("ledger_id", F.col("number").alias("level"))
+    left = F.datediff(F.last_day(day), day)
+    projected = F.col("spent").cast("double") + F.when(left == 0, 0.0).otherwise(F.col("level") * left)
+    return (
+        ledgers.join(so_far, "ledger_id", "left").join(level, "ledger_id", "left")
+        .withColumn("spent", F.coalesce("spent", zero_money()).cast("decimal(28,2)"))
+        .select("ledger_id", day.alias("as_of"), "spent", left.alias("days_left"), "level", projected.alias("projected"))
+    )
+
+
 # Reference SQL (DuckDB) for the month-close queries with as_of 2026-12-10 (month 2026-11).
 def _monthly_sql() -> dict[str, str]:
     from spendlens.operators.ledger import TYPED_LEDGER_SQL

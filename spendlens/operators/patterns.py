@@ -285,6 +285,31 @@ def pattern_silhouette(assigned: DataFrame) -> DataFrame:
     )
 
 
+def pattern_drift(assigned: DataFrame, stored: DataFrame, fresh: DataFrame, fresh_names: DataFrame, span: DataFrame,
+                  recent: int) -> DataFrame:
+    """How many of each ledger's latest ``recent`` labelled days a fresh clustering would name differently.
+
+    ``stored`` are the centroid sheet's long rows, ``fresh`` new day labels with the names
+    ``fresh_names``, and ``span`` (ledger_id, lo, hi) the days that a clustering covers. Patterns are
+    compared by name, because every clustering numbers its clusters anew.
+    """
+    names = stored.filter("kind = 'centroid'").groupBy("ledger_id", "cluster").agg(F.max_by("label", "row_no").alias("stored_name"))
+    renamed = fresh.join(fresh_names.select("ledger_id", "cluster", "name"), ["ledger_id", "cluster"])
+    back = F.row_number().over(Window.partitionBy("ledger_id").orderBy(F.desc("day")))
+    days = (
+        assigned.select("ledger_id", "day", "cluster").withColumn("back", back).filter(F.col("back") <= recent)
+        .join(names, ["ledger_id", "cluster"], "left")
+        .join(renamed.select("ledger_id", "day", "name"), ["ledger_id", "day"], "left")
+        .join(span, "ledger_id", "left")
+    )
+    compared = F.col("day").between(F.col("lo"), F.col("hi"))
+    counts = days.groupBy("ledger_id").agg(
+        F.count(F.when(compared, 1)).cast("int").alias("compared"), F.count(F.when(compared, F.col("name"))).alias("named"),
+        F.count(F.when(compared & ~F.col("stored_name").eqNullSafe(F.col("name")), 1)).cast("int").alias("changed"))
+    changed = F.when(F.col("named") > 0, F.col("changed"))
+    return counts.select("ledger_id", "compared", changed.alias("changed"), (changed / F.col("compared")).alias("share"))
+
+
 def assigned_profile(assigned: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     """Profile of the clusters that stored centroids give today's days."""
     labelled = assigned.select(

@@ -9,7 +9,7 @@ instead of the raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.config import DEFAULT, Config
@@ -35,15 +35,48 @@ def spend_cube(typed: DataFrame) -> DataFrame:
     )
 
 
+def amount_range(amount: Column) -> Column:
+    """The number of the range that an amount lies in; greater amounts never have a smaller number.
+
+    Ranges are about one percent wide, so there are some thousand of them whatever the amounts.
+    """
+    cents = F.abs(amount).cast("double") * 100
+    return (F.signum(amount.cast("double")) * F.floor(64 * F.log2(cents + 1))).cast("long")
+
+
 def large_threshold(cube: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     """Exact, linearly interpolated quantile of discretionary amounts per ledger.
 
-    ``percentile`` with a frequency column keeps one counter per distinct
-    amount, so its buffer is bounded by distinct amounts, not rows.
+    Amounts are counted by range first. Only in the range that holds a ledger's quantile are
+    single amounts told apart, so no task holds all amounts of a ledger that many people share.
     """
-    return cube.groupBy("ledger_id").agg(
-        F.percentile(F.col("amount").cast("double"), cfg.large_quantile, F.col("n")).alias("threshold")
+    ledger = Window.partitionBy("ledger_id")
+    position = F.lit(cfg.large_quantile) * (F.sum("n").over(ledger) - 1)
+    ranges = cube.groupBy("ledger_id", amount_range(F.col("amount")).alias("range")).agg(
+        F.sum("n").alias("n"), F.min("amount").alias("least"), F.max("amount").alias("most"))
+    counted = ranges.withColumns({"position": position, "upto": F.sum("n").over(ledger.orderBy("range"))})
+    rank = {"below": F.floor("position"), "above": F.ceil("position")}
+    holds = {side: (F.col("upto") > r) & (F.col("upto") - F.col("n") <= r) for side, r in rank.items()}
+    found = counted.groupBy("ledger_id").agg(
+        F.first("position").alias("position"),
+        # where the two neighbours lie in different ranges, one ends its range and the other begins the next
+        F.max(F.when(holds["below"], F.col("most"))).alias("below"),
+        F.min(F.when(holds["above"], F.col("least"))).alias("above"),
+        F.max(F.when(holds["below"] & holds["above"] & (F.col("least") < F.col("most")), F.col("range"))).alias("range"),
+        F.max(F.when(holds["below"], F.col("upto") - F.col("n"))).alias("before"),
+    )
+    open_range = found.filter(F.col("range").isNotNull()).select("ledger_id", "range", "position", "before")
+    amounts = (
+        cube.withColumn("range", amount_range(F.col("amount"))).join(open_range, ["ledger_id", "range"])
+        .groupBy("ledger_id", "position", "before", "amount").agg(F.sum("n").alias("n"))
+        .withColumn("upto", F.col("before") + F.sum("n").over(ledger.orderBy("amount")))
     )
+    single = amounts.groupBy("ledger_id").agg(*[
+        F.max(F.when(holds[side], F.col("amount"))).alias(f"single_{side}") for side in rank])
+    below, above = (F.coalesce(f"single_{side}", side).cast("double") for side in rank)
+    between = (rank["above"] - F.col("position")) * below + (F.col("position") - rank["below"]) * above
+    return found.join(single, "ledger_id", "left").select(
+        "ledger_id", F.when(below == above, below).when(rank["below"] == F.col("position"), below).otherwise(between).alias("threshold"))
 
 
 def large_threshold_approx(typed: DataFrame, cfg: Config = DEFAULT) -> DataFrame:

@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.operators.split import split_counts
+
 GRID = 64
 REFINE_GRID = 24
 PASSES = 5
@@ -65,13 +67,13 @@ def _profile_pass(excess: DataFrame, bounds: DataFrame, points: int) -> DataFram
 
 
 def gpd_fit(excess_rows: DataFrame) -> DataFrame:
-    """Maximum-likelihood (shape, scale) per ledger from rows (ledger_id, e) with e > 0.
+    """Maximum-likelihood (shape, scale) per ledger from rows (ledger_id, e, w): w excesses of size e > 0.
 
-    Repeated excess values are first collapsed with a weight, and that small
-    table is checkpointed so each search pass reads it instead of recomputing
-    the upstream threshold and split.
+    Repeated excess values are first collapsed, and that small table is
+    checkpointed so each search pass reads it instead of recomputing the
+    upstream threshold and split.
     """
-    excess = excess_rows.groupBy("ledger_id", "e").agg(F.count(F.lit(1)).alias("w")).checkpoint(eager=True)
+    excess = excess_rows.groupBy("ledger_id", "e").agg(F.sum("w").alias("w")).checkpoint(eager=True)
     stats = excess.groupBy("ledger_id").agg(
         F.sum("w").alias("n"), (F.sum(F.col("e") * F.col("w")) / F.sum("w")).alias("mean"), F.max("e").alias("emax")
     )
@@ -94,30 +96,31 @@ def gpd_fit(excess_rows: DataFrame) -> DataFrame:
     )
 
 
-def tail_fit(split_counts: DataFrame, events: DataFrame) -> DataFrame:
+def tail_fit(classified: DataFrame) -> DataFrame:
     """Per ledger: events, fitted shape and scale, and the expected size of a large event.
 
-    ``split_counts`` has one row per ledger with its threshold; ``events`` lists
-    the large rows with their excess.
+    ``classified`` is the spend cube with each ledger's threshold. Without events, shape and
+    expected size are 0; a single event has no shape, and its own size is what is expected.
     """
-    excess = events.select("ledger_id", F.col("excess").alias("e"))
+    excess = classified.filter("is_large").select(
+        "ledger_id", (F.col("amount").cast("double") - F.col("threshold")).alias("e"), F.col("n").alias("w"))
     fit = gpd_fit(excess)
-    mean_excess = events.groupBy("ledger_id").agg(F.avg("excess").alias("mean_excess"))
+    mean_excess = excess.groupBy("ledger_id").agg((F.sum(F.col("e") * F.col("w")) / F.sum("w")).alias("mean_excess"))
     joined = (
-        split_counts.select("ledger_id", "threshold", F.col("large").alias("events"))
+        split_counts(classified).select("ledger_id", "threshold", F.col("large").alias("events"))
         .join(fit, "ledger_id", "left")
         .join(mean_excess, "ledger_id", "left")
     )
     fitted = (F.col("events") >= 2) & F.col("shape").isNotNull()
     expected = (
-        F.when(F.col("events") == 0, F.col("threshold"))
+        F.when(F.col("events") == 0, 0.0)
         .when(fitted & (F.col("shape") < 1), F.col("threshold") + F.col("scale") / (F.lit(1.0) - F.col("shape")))
         .otherwise(F.col("threshold") + F.col("mean_excess"))
     )
     return joined.select(
         "ledger_id",
         F.col("events").cast("bigint").alias("events"),
-        F.when(fitted, F.col("shape")).alias("shape"),
+        F.when(fitted, F.col("shape")).when(F.col("events") == 0, 0.0).alias("shape"),
         F.when(fitted, F.col("scale")).alias("scale"),
         expected.alias("expected_size"),
         F.when(fitted, "ok").otherwise("insufficient_data").alias("status"),

@@ -7,31 +7,36 @@ so the raw ledger is scanned once.
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from spendlens.config import DEFAULT, Config
 from spendlens.operators import association as assoc_ops
 from spendlens.operators import backtest as backtest_ops
 from spendlens.operators import daily as daily_ops
 from spendlens.operators import ledger as ledger_ops
+from spendlens.operators import monthly as monthly_ops
 from spendlens.operators import patterns as pattern_ops
 from spendlens.operators import split as split_ops
 from spendlens.operators import trend as trend_ops
-from spendlens.sources import sheets
-from spendlens.sources.tables import read_raw_ledger, read_table
+from spendlens.sources import sheets, sinks
+from spendlens.sources.tables import read_raw_ledger, read_table, table_path
 
 
 class LedgerFrames:
     """The typed ledger and everything derived from it, for one data folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, cfg: Config = DEFAULT, raw: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, cfg: Config = DEFAULT, raw: DataFrame | None = None,
+                 root: str | None = None):
+        """``root`` is the output folder in which ``store_typed`` keeps the typed ledger."""
         self.spark = spark
         self.data_dir = data_dir
         self.cfg = cfg
         self._raw = raw
+        self._root = root
 
     @cached_property
     def raw(self) -> DataFrame:
@@ -40,14 +45,57 @@ class LedgerFrames:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def _typed_path(self) -> str | None:
+        """Where the typed form of these raw files belongs, or None without an output folder.
+
+        The folder is named for the files and the rules, so a ledger typed from older files is never read.
+        """
+        root = self._root or (sinks.output_root(self.spark, self.data_dir) if sinks.has_root(self.spark) else None)
+        if self._raw is not None or root is None:
+            return None
+        stamp = sinks.source_stamp(self.spark, table_path(self.data_dir, "raw_ledger"))
+        rules = hashlib.sha256(repr(self.cfg.excluded_categories).encode()).hexdigest()[:8]
+        return f"{root}/typed_ledger/source={stamp}-{rules}"
+
+    def store_typed(self) -> LedgerFrames:
+        """Write the typed ledger, partitioned by month, and return frames that read it."""
+        typed = ledger_ops.clean_ledger(self.raw, self.cfg, extra=("loaded_at",))
+        sinks.write_version(ledger_ops.with_month(typed), self._typed_path(), "month")
+        return LedgerFrames(self.spark, self.data_dir, self.cfg, root=self._root)
+
+    @cached_property
+    def stored(self) -> DataFrame | None:
+        """The typed ledger with its ``month``, if these very raw files were ingested before."""
+        path = self._typed_path()
+        return sinks.read_version(self.spark, path) if path else None
+
     @cached_property
     def typed(self) -> DataFrame:
-        return ledger_ops.clean_ledger(self.raw, self.cfg)
+        return self.typed_loaded.drop("loaded_at")
 
     @cached_property
     def typed_loaded(self) -> DataFrame:
+        if self.stored is not None:
+            return self.stored.select(*ledger_ops.TYPED_COLUMNS, "loaded_at")
         return ledger_ops.clean_ledger(self.raw, self.cfg, extra=("loaded_at",))
 
+    def months(self, first: Column, last: Column) -> DataFrame:
+        """Typed rows for jobs that look at the months from ``first`` to ``last`` only.
+
+        A stored ledger reads just those months' partitions. Raw files have to be read whole, so the
+        rows of other months come along; the jobs pass over them.
+        """
+        if self.stored is None:
+            return self.typed
+        return self.stored.filter(monthly_ops.months_between(first, last)).select(*ledger_ops.TYPED_COLUMNS)
+
+    def last_month(self, as_of) -> tuple[DataFrame, DataFrame]:
+        """Summary and category ranking of the month before ``as_of``."""
+        start, _ = monthly_ops.previous_month(as_of)
+        rows = self.months(start, start)
+        ledgers = self.ledgers if self.stored is not None else None
+        return monthly_ops.monthly_summary(rows, as_of, ledgers), monthly_ops.category_ranking(rows, as_of)
+
     @cached_property
     def cube(self) -> DataFrame:
         """The spend cube, kept in memory (spilling to disk) because most outputs read it twice.
@@ -136,7 +184,8 @@ class LedgerFrames:
 
     @cached_property
     def ledgers(self) -> DataFrame:
-        return self.raw.select("ledger_id").distinct()
+        rows = self.raw if self.stored is None else self.stored
+        return rows.select("ledger_id").distinct()
 
     def materialize(self) -> LedgerFrames:
         """Checkpoint the shared per-day intermediates so later outputs stop re-reading the raw ledger.

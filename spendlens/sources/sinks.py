@@ -21,6 +21,12 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def has_root(spark: SparkSession) -> bool:
+    """Whether the session names a folder for outputs."""
+    names = ("spendlens.output.dir", "spark.checkpoint.dir")
+    return any(spark.conf.get(n, None) for n in names) or bool(spark.sparkContext.getCheckpointDir())
+
+
 def output_root(spark: SparkSession, data_dir: str) -> str:
     """The folder for the outputs of one input folder; other inputs in the same session have their own."""
     root = (spark.conf.get("spendlens.output.dir", None) or f"{shared_dir(spark)}/spendlens").rstrip("/")
@@ -36,6 +42,15 @@ def _folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
     return [name for f in fs.listStatus(folder) if (name := f.getPath().getName()).startswith(prefix)]
 
 
+def source_stamp(spark: SparkSession, path: str) -> str:
+    """A short name that changes when the files at ``path`` do: from their number, total size and newest change."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.getContentSummary(folder)
+    stamp = f"{files.getFileCount()}-{files.getLength()}-{fs.getFileStatus(folder).getModificationTime()}"
+    return hashlib.sha256(stamp.encode()).hexdigest()[:16]
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether anything was written to ``path``."""
     return bool(_folders(spark, path, ""))
@@ -49,13 +64,15 @@ def latest_version(spark: SparkSession, path: str) -> str | None:
     return None
 
 
-def write_version(df: DataFrame, path: str, *partition_by: str) -> None:
-    """Write ``df`` as the new version of the whole table at ``path``.
+def write_version(df: DataFrame, path: str, *partition_by: str) -> str:
+    """Write ``df`` as the new version of the whole table at ``path``, and return that version's folder.
 
     Readers change over when the version is complete. A failed write leaves the version before
     it in use, and rows that ``df`` no longer has are gone with the old version.
     """
-    df.write.partitionBy(*partition_by).parquet(f"{path}/version={time.time_ns():020d}")
+    version = f"{path}/version={time.time_ns():020d}"
+    df.write.partitionBy(*partition_by).parquet(version)
+    return version
 
 
 def read_version(spark: SparkSession, path: str) -> DataFrame | None:
@@ -82,9 +99,24 @@ def _snapshot(as_of) -> str:
     return f"as_of={str(as_of)[:10]}"
 
 
-def write_snapshot(df: DataFrame, path: str, as_of) -> None:
+def write_snapshot(df: DataFrame, path: str, as_of) -> str:
     """Write ``df`` as the snapshot of the day ``as_of``; a later run for the same day takes its place."""
-    write_version(df, f"{path}/{_snapshot(as_of)}")
+    return write_version(df, f"{path}/{_snapshot(as_of)}")
+
+
+def write_set(spark: SparkSession, tables: dict[str, DataFrame], root: str, name: str, as_of) -> None:
+    """Write snapshots of ``tables`` that belong together under ``root``, then one record that names them.
+
+    Readers of the set see the tables of one run or those of the run before, never a mixture.
+    """
+    versions = [(table, write_snapshot(df, f"{root}/{table}", as_of)[len(root) + 1:]) for table, df in tables.items()]
+    write_snapshot(spark.createDataFrame(versions, "table string, path string").coalesce(1), f"{root}/{name}", as_of)
+
+
+def read_set(spark: SparkSession, root: str, name: str, as_of) -> dict[str, DataFrame]:
+    """The tables that the newest complete set of the day ``as_of`` names."""
+    record = read_snapshot(spark, f"{root}/{name}", as_of)  # one row per table
+    return {row.table: spark.read.parquet(f"{root}/{row.path}") for row in record.collect()}
 
 
 def read_snapshot(spark: SparkSession, path: str, as_of) -> DataFrame:

@@ -84,7 +84,7 @@ def test_tail_fit_recovers_planted_shape(spark, shape):
     sigma = 100.0
     u = rng.uniform(size=5000)
     e = sigma * ((1 - u) ** (-shape) - 1) / shape
-    df = spark.createDataFrame([(1, float(v)) for v in e], "ledger_id long, e double")
+    df = spark.createDataFrame([(1, float(v), 1) for v in e], "ledger_id long, e double, w long")
     got = tail.gpd_fit(df).collect()[0]
     assert got.shape == pytest.approx(shape, abs=0.1)
 
@@ -92,7 +92,7 @@ def test_tail_fit_recovers_planted_shape(spark, shape):
 def test_tail_fit_reaches_the_likelihood_maximum(spark):
     rng = np.random.default_rng(5)
     e = rng.pareto(3.0, 400) * 250 + 1
-    df = spark.createDataFrame([(7, float(v)) for v in e], "ledger_id long, e double")
+    df = spark.createDataFrame([(7, float(v), 1) for v in e], "ledger_id long, e double, w long")
     got = tail.gpd_fit(df).collect()[0]
     best = -np.inf
     for th in np.concatenate([-np.geomspace(1e-9, 1, 3000)[::-1] / e.max(), np.geomspace(1e-9, 1e6, 6000) / e.max()]):
@@ -105,7 +105,7 @@ def test_tail_fit_reaches_the_likelihood_maximum(spark):
 
 def test_tail_fit_of_few_events_reaches_the_boundary(spark):
     ledgers = [[3.0, 5.0], [10.0, 11.0, 12.0], [7.0, 7.0], [1.0, 1.0, 2.0, 9.0, 40.0]]
-    df = spark.createDataFrame([(i, e) for i, events in enumerate(ledgers) for e in events], "ledger_id long, e double")
+    df = spark.createDataFrame([(i, e, 1) for i, events in enumerate(ledgers) for e in events], "ledger_id long, e double, w long")
     got = {r.ledger_id: r for r in tail.gpd_fit(df).collect()}
     for i, events in enumerate(ledgers):
         e = np.array(events)
