@@ -24,7 +24,7 @@ from spendlens.operators.monthly import in_range
 PATHS = 400
 MONTHS = 12
 QUARTER = 90
-INTERVAL = (0.1, 0.5, 0.9)
+INTERVAL = (0.05, 0.5, 0.95)
 MEASURES = ("income", "expense", "balance", "events")
 OUTLOOK_SCHEMA = "ledger_id long, month int, " + ", ".join(f"{m}_{q} double" for m in MEASURES for q in ("low", "mid", "high"))
 
@@ -97,7 +97,7 @@ def year_outlook(components: DataFrame, rate: DataFrame, tail: DataFrame, thresh
                  seed: int, cfg: Config = DEFAULT) -> DataFrame:
     """Per ledger the twelve months after ``as_of``'s, and their total (period NULL).
 
-    Each measure has a middle value and the bounds of an interval that holds four years in five.
+    Each measure has a middle value and the bounds of an interval that holds nine simulated years in ten.
     Ledgers without entries in the last twelve full months have no outlook. Routine spending counts as
     0 where the series is too short for a trend.
     """

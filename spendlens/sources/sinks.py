@@ -33,7 +33,7 @@ def output_root(spark: SparkSession, data_dir: str) -> str:
     return f"{root}/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
 
 
-def _folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+def folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
     """Names of the folders in ``path`` that start with ``prefix``; none if ``path`` doesn't exist. Other errors rise."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -53,13 +53,13 @@ def source_stamp(spark: SparkSession, path: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether anything was written to ``path``."""
-    return bool(_folders(spark, path, ""))
+    return bool(folders(spark, path, ""))
 
 
 def latest_version(spark: SparkSession, path: str) -> str | None:
     """The newest completely written version of the table at ``path``."""
-    for name in sorted(_folders(spark, path, "version="), reverse=True):
-        if _folders(spark, f"{path}/{name}", "_SUCCESS"):
+    for name in sorted(folders(spark, path, "version="), reverse=True):
+        if folders(spark, f"{path}/{name}", "_SUCCESS"):
             return f"{path}/{name}"
     return None
 
@@ -125,7 +125,7 @@ def read_snapshot(spark: SparkSession, path: str, as_of) -> DataFrame:
 
 def snapshot_before(spark: SparkSession, path: str, as_of) -> DataFrame | None:
     """The newest complete snapshot of a day before ``as_of``, or None when there is none."""
-    for name in sorted(_folders(spark, path, "as_of="), reverse=True):
+    for name in sorted(folders(spark, path, "as_of="), reverse=True):
         if name < _snapshot(as_of) and (found := read_version(spark, f"{path}/{name}")) is not None:
             return found
     return None

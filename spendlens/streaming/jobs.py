@@ -8,14 +8,17 @@ carries the same id and the same files, so it replaces its own output: the
 result is exactly-once without any external transaction.
 
 Stateful jobs use streaming aggregations in update mode: the state store
-keeps one running aggregate per key, each batch emits the keys it changed,
-and the reader keeps, per key, the version of the latest batch. No watermark
+keeps one running aggregate per key, and each batch emits the keys it changed.
+What follows from them (goal progress, day labels) is derived and written in
+the same batch, so it is current at any time and after a restart. No watermark
 is set, because a late row must still update its day; the state is bounded
 by ledgers x days (or x distinct amounts), never by rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +31,7 @@ from spendlens.operators import patterns as pattern_ops
 from spendlens.operators import split as split_ops
 from spendlens.sources import sheets, sinks
 from spendlens.sources.tables import RAW_LEDGER_SCHEMA
+from spendlens.streaming.state import CurrentRows
 
 
 def raw_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -39,18 +43,11 @@ def raw_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1)
     )
 
 
-def _batch_writer(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-    return write
-
-
-def run_stream(stream: DataFrame, path: str, checkpoint: str, output_mode: str = "append") -> None:
+def run_stream(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str = "append") -> None:
     """Process everything available now, then stop; a later call resumes from the checkpoint."""
     query = (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(_batch_writer(path))
+        .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -64,12 +61,6 @@ def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def latest_per_key(batches: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key, the row of the latest batch (the running aggregate after every arrival so far)."""
-    values = [c for c in batches.columns if c not in keys and c != "batch_id"]
-    return batches.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v")).select(*keys, "v.*")
-
-
 # --- typed ledger ---------------------------------------------------------------------------------
 
 TYPED_SCHEMA = (
@@ -93,16 +84,14 @@ def ledger_stream_ingest(spark: SparkSession, landing_dir: str, out_dir: str, ch
         )
         batch.unpersist()
 
-    query = (
-        raw_stream(spark, landing_dir, files_per_batch).writeStream.foreachBatch(write)
-        .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
+    run_stream(raw_stream(spark, landing_dir, files_per_batch), write, checkpoint_dir)
     return _read_batches(spark, typed_path, TYPED_SCHEMA).select(*ledger_ops.TYPED_COLUMNS)
 
 
 # --- per-day discretionary spend ------------------------------------------------------------------
 
+DAILY_SCHEMA = "ledger_id bigint, day date, amount decimal(28,2), entries bigint, last_loaded_at timestamp_ntz"
+
 
 def daily_spend_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                        cfg: Config = DEFAULT, files_per_batch: int = 1) -> DataFrame:
@@ -117,10 +106,9 @@ def daily_spend_stream(spark: SparkSession, landing_dir: str, out_dir: str, chec
             F.max("loaded_at").alias("last_loaded_at"),
         )
     )
-    path = f"{out_dir}/daily_spend"
-    run_stream(per_day, path, checkpoint_dir, "update")
-    schema = "ledger_id bigint, day date, amount decimal(28,2), entries bigint, last_loaded_at timestamp_ntz"
-    return latest_per_key(_read_batches(spark, path, schema), ["ledger_id", "day"])
+    days = CurrentRows(spark, f"{out_dir}/daily_spend", ["ledger_id", "day"], DAILY_SCHEMA)
+    run_stream(per_day, days.put, checkpoint_dir, "update")
+    return days.current()
 
 
 # --- large-event alerts -------------------------------------------------------------------------
@@ -142,12 +130,31 @@ def large_event_alerts_stream(spark: SparkSession, landing_dir: str, sheet_param
         .select("ledger_id", "row_no", "ts", "category", "amount", "threshold")
     )
     path = f"{out_dir}/alerts"
-    run_stream(alerts, path, checkpoint_dir, "append")
+    run_stream(alerts, lambda batch, i: batch.write.mode("overwrite").parquet(f"{path}/batch_id={i}"), checkpoint_dir)
     schema = "ledger_id bigint, row_no bigint, ts timestamp_ntz, category string, amount decimal(18,2), threshold double"
     return _read_batches(spark, path, schema).drop("batch_id")
 
 
-# --- spend cube as streaming state ----------------------------------------------------------------
+# --- results that follow from all of a ledger's entries -------------------------------------------
+
+
+def _follow(state: CurrentRows, results: CurrentRows, derive: Callable[[DataFrame, DataFrame], DataFrame]):
+    """A batch writer that stores changed state rows and then the new results of the ledgers they belong to.
+
+    ``derive(rows, ledgers)`` gives all results of ``ledgers`` from their state rows. A late entry can
+    shift its ledger's threshold and with it any earlier result, so a ledger is always derived whole;
+    its state is bounded by days, categories and distinct amounts.
+    """
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        changed.persist()
+        state.put(changed, batch_id)
+        ledgers = changed.select("ledger_id").distinct()
+        results.put(derive(state.current().join(ledgers, "ledger_id", "left_semi"), ledgers), batch_id)
+        changed.unpersist()
+
+    return write
+
 
 CUBE_SCHEMA = (
     "ledger_id bigint, day date, category string, amount decimal(18,2), n bigint, ts_min timestamp_ntz, "
@@ -155,90 +162,83 @@ CUBE_SCHEMA = (
 )
 
 
-def _cube_state(spark: SparkSession, typed_stream: DataFrame, out_dir: str, checkpoint_dir: str) -> DataFrame:
-    """Keep the discretionary spend cube up to date; returns its current contents."""
-    path = f"{out_dir}/spend_cube"
-    run_stream(split_ops.spend_cube(typed_stream), path, checkpoint_dir, "update")
-    return latest_per_key(_read_batches(spark, path, CUBE_SCHEMA), ["ledger_id", "day", "category", "amount"])
+def day_patterns(spark: SparkSession, out_dir: str) -> CurrentRows:
+    """The labels that ``pattern_assign_stream`` keeps current under ``out_dir``."""
+    return CurrentRows(spark, f"{out_dir}/patterns", ["ledger_id"], "ledger_id bigint, day date, cluster int, distance double")
 
 
 def pattern_assign_stream(spark: SparkSession, landing_dir: str, sheet_centroids: DataFrame, out_dir: str,
                           checkpoint_dir: str, cfg: Config = DEFAULT, files_per_batch: int = 1) -> DataFrame:
-    """Label days with stored patterns as entries arrive.
-
-    The stream maintains the spend cube; labels are derived from the cube's
-    current contents with the batch operators, so a late row for an old day
-    (or a shift of the ledger's threshold) relabels exactly what it affects.
-    """
+    """Label days with stored patterns as entries arrive; ``day_patterns`` reads the labels after any batch."""
     typed = ledger_ops.clean_ledger(raw_stream(spark, landing_dir, files_per_batch), cfg)
-    cube = _cube_state(spark, typed, out_dir, f"{checkpoint_dir}/cube")
-    classified = split_ops.classify(cube, split_ops.large_threshold(cube, cfg))
     model = pattern_ops.centroid_model(sheets.centroid_sheet_read(sheet_centroids))
-    day_amounts = daily_ops.habitual_by_day(classified, ("category",))
-    assigned = pattern_ops.assign_pattern(day_amounts, daily_ops.daily_totals(classified), model)
-    return assigned.select("ledger_id", "day", "cluster", "distance")
+
+    def labels(cube: DataFrame, _) -> DataFrame:
+        classified = split_ops.classify(cube, split_ops.large_threshold(cube, cfg))
+        day_amounts = daily_ops.habitual_by_day(classified, ("category",))
+        return pattern_ops.assign_pattern(day_amounts, daily_ops.daily_totals(classified), model).select(
+            "ledger_id", "day", "cluster", "distance")
+
+    cube = CurrentRows(spark, f"{out_dir}/spend_cube", ["ledger_id", "day", "category", "amount"], CUBE_SCHEMA)
+    results = day_patterns(spark, out_dir)
+    run_stream(split_ops.spend_cube(typed), _follow(cube, results, labels), checkpoint_dir, "update")
+    return results.current()
+
+
+GOAL_STATE_SCHEMA = (
+    "ledger_id bigint, in_window boolean, kind string, category string, single decimal(18,2), amount decimal(28,2), n bigint"
+)
 
 
-# --- goal progress ------------------------------------------------------------------------------
+def goal_results(spark: SparkSession, out_dir: str) -> CurrentRows:
+    """The progress that ``goal_progress_stream`` keeps current under ``out_dir``."""
+    schema = "ledger_id bigint, goal_id int, goal_type string, target double, progress double, ratio double"
+    return CurrentRows(spark, f"{out_dir}/goal_progress", ["ledger_id"], schema)
 
 
 def goal_progress_stream(spark: SparkSession, landing_dir: str, sheet_goals: DataFrame, as_of, out_dir: str,
                          checkpoint_dir: str, cfg: Config = DEFAULT, files_per_batch: int = 1) -> DataFrame:
-    """Month-to-date goal progress, kept current as entries arrive.
+    """Month-to-date goal progress, kept current as entries arrive; ``goal_results`` reads it after any batch.
 
-    Two running aggregates are kept: per (ledger, kind, category, discretionary)
-    sums of the rows inside the goal window, and the discretionary amount
-    histogram of all rows (with an in-window flag) from which the ledger's
-    threshold and the count of large rows in the window follow exactly.
+    The state counts entries by discretionary amount, from which a ledger's threshold follows
+    exactly, and sums those inside the goal window by kind and category.
     """
     day = date_literal(as_of)
     start = F.trunc(day, "month").cast("timestamp_ntz")
     end = F.date_add(day, 1).cast("timestamp_ntz")
-    in_window: Column = F.col("ts").isNotNull() & (F.col("ts") >= start) & (F.col("ts") < end)
-    typed = ledger_ops.clean_ledger(raw_stream(spark, landing_dir, files_per_batch), cfg)
-
-    sums_path, hist_path = f"{out_dir}/window_sums", f"{out_dir}/amount_histogram"
-    sums = (
-        typed.filter(in_window)
-        .groupBy("ledger_id", "kind", "category")
-        .agg(F.sum("amount").cast("decimal(28,2)").alias("amount"))
+    inside: Column = F.coalesce((F.col("ts") >= start) & (F.col("ts") < end), F.lit(False))
+    typed = ledger_ops.clean_ledger(raw_stream(spark, landing_dir, files_per_batch), cfg).withColumn("in_window", inside)
+    entries = (
+        typed.filter(F.col("in_window") | F.col("discretionary"))
+        .groupBy("ledger_id", "in_window", "kind", F.when(F.col("in_window"), F.col("category")).alias("category"),
+                 F.when(F.col("discretionary"), F.col("amount")).alias("single"))
+        .agg(F.sum("amount").cast("decimal(28,2)").alias("amount"), F.count(F.lit(1)).alias("n"))
     )
-    hist = (
-        typed.filter(F.col("discretionary"))
-        .groupBy("ledger_id", "amount", in_window.alias("in_window"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    run_stream(sums, sums_path, f"{checkpoint_dir}/sums", "update")
-    run_stream(hist, hist_path, f"{checkpoint_dir}/histogram", "update")
-
-    current_sums = latest_per_key(
-        _read_batches(spark, sums_path, "ledger_id bigint, kind string, category string, amount decimal(28,2)"),
-        ["ledger_id", "kind", "category"],
-    )
-    current_hist = latest_per_key(
-        _read_batches(spark, hist_path, "ledger_id bigint, amount decimal(18,2), in_window boolean, n bigint"),
-        ["ledger_id", "amount", "in_window"],
-    )
-    thresholds = current_hist.groupBy("ledger_id").agg(
-        F.percentile(F.col("amount").cast("double"), cfg.large_quantile, F.col("n")).alias("threshold")
-    )
-    events = (
-        current_hist.join(thresholds, "ledger_id")
-        .groupBy("ledger_id")
-        .agg(F.sum(F.when(F.col("in_window") & (F.col("amount").cast("double") > F.col("threshold")), F.col("n"))
-                   .otherwise(0)).cast("double").alias("events"))
-    )
-    per_ledger = current_sums.groupBy("ledger_id").agg(
-        F.sum(F.when(F.col("kind") == "income", F.col("amount")).when(F.col("kind") == "expense", -F.col("amount")))
-        .cast("double").alias("balance"),
-        F.map_from_entries(F.collect_list(F.when(F.col("kind") == "expense", F.struct(
-            "category", F.col("amount").cast("double"))))).alias("spend"),
-    )
-    totals = per_ledger.join(events, "ledger_id", "full")
     month_goals = sheet_goals.filter(F.col("goal_month") == F.date_format(day, "yyyy-MM"))
-    return goal_ops.progress_from_totals(month_goals, totals).select(
-        "ledger_id", "goal_id", "goal_type", "target", "progress", "ratio"
-    )
+    columns = ["ledger_id", "goal_id", "goal_type", "target", "progress", "ratio"]
+
+    def progress(rows: DataFrame, ledgers: DataFrame) -> DataFrame:
+        amounts = rows.filter(F.col("single").isNotNull()).select("ledger_id", F.col("single").alias("amount"), "n")
+        thresholds = split_ops.large_threshold(amounts, cfg)
+        large = F.col("in_window") & (F.col("single").cast("double") > F.col("threshold"))
+        signed = F.when(F.col("kind") == "income", F.col("amount")).when(F.col("kind") == "expense", -F.col("amount"))
+        per_category = rows.join(thresholds, "ledger_id", "left").groupBy("ledger_id", "category").agg(
+            F.sum(F.when(F.col("in_window"), signed)).alias("balance"),
+            F.sum(F.when(large, F.col("n"))).alias("events"),
+            F.sum(F.when(F.col("in_window") & (F.col("kind") == "expense"), F.col("amount"))).cast("double").alias("spent"),
+        )
+        totals = per_category.groupBy("ledger_id").agg(
+            F.sum("balance").cast("double").alias("balance"), F.sum("events").cast("double").alias("events"),
+            F.map_from_entries(F.collect_list(F.when(F.col("spent").isNotNull(), F.struct("category", "spent")))).alias("spend"))
+        goals = month_goals.join(ledgers, "ledger_id", "left_semi")
+        return goal_ops.progress_from_totals(goals, totals).select(*columns)
+
+    state = CurrentRows(spark, f"{out_dir}/goal_entries", ["ledger_id", "in_window", "kind", "category", "single"], GOAL_STATE_SCHEMA)
+    results = goal_results(spark, out_dir)
+    nothing = spark.createDataFrame([], GOAL_STATE_SCHEMA)
+    results.put(progress(nothing, month_goals.select("ledger_id").distinct()), -1)  # goals of ledgers without entries
+    run_stream(entries, _follow(state, results, progress), checkpoint_dir, "update")
+    return results.current()
 
 
 # Reference SQL (DuckDB): what the streams hold once every arrival is read.

@@ -4,8 +4,12 @@ import datetime as dt
 import os
 
 from helpers import EXPENSE_LABEL, INCOME_LABEL, raw_rows
-from spendlens.operators import ledger
+from spendlens.operators import goals, ledger, patterns
+from spendlens.operators.daily import habitual_by_day
+from spendlens.plans.frames import LedgerFrames
+from spendlens.sources import sheets
 from spendlens.streaming import jobs as stream_jobs
+from spendlens.streaming.state import CurrentRows
 
 
 def _arrivals(spark):
@@ -56,3 +60,50 @@ def test_stream_ingest_equals_batch_ingest(spark, out_dir):
     batch = ledger.clean_ledger(raw_rows(spark, rows))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.collect()))
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_current_rows_survive_replays_and_compaction(spark, out_dir):
+    rows = lambda *r: spark.createDataFrame(r, "k int, v int")
+    table = CurrentRows(spark, f"{out_dir}/t", ["k"], "k int, v int", every=3)
+    assert table.current().count() == 0
+    newest = {}
+    for batch in range(8):
+        for _ in range(2):  # each batch is replayed once
+            table.put(rows((batch % 4, batch), (batch % 4, batch + 100)), batch)
+        newest[batch % 4] = {batch, batch + 100}
+        found = {}
+        for r in table.current().collect():
+            found.setdefault(r.k, set()).add(r.v)
+        assert found == newest
+
+
+def test_goal_progress_is_current_after_every_stop(spark, out_dir):
+    rows, as_of = _arrivals(spark), dt.date(2024, 1, 8)
+    goal_rows = spark.createDataFrame(
+        [(1, 1, "balance_min", 50.0, "", "2024-01"), (1, 2, "event_count_max", 1.0, "", "2024-01"),
+         (2, 1, "category_reduce", 100.0, "餐費", "2024-01"), (3, 1, "balance_min", 5.0, "", "2024-01"), (1, 3, "balance_min", 5.0, "", "2023-12")],
+        "ledger_id long, goal_id int, goal_type string, target double, category string, goal_month string")
+    landing, out, ckpt = (os.path.join(out_dir, x) for x in ("landing", "out", "ckpt"))
+    for part in (slice(0, 25), slice(25, None)):
+        _land(spark, rows[part], f"{landing}/{part.start}", 3)
+        got = stream_jobs.goal_progress_stream(spark, landing + "/*/*", goal_rows, as_of, out, ckpt)
+        seen = LedgerFrames(spark, "unused", raw=raw_rows(spark, rows[:part.stop]))
+        batch = goals.goal_progress(goal_rows, seen.typed, seen.thresholds, as_of)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.collect()))
+        assert sorted(map(tuple, stream_jobs.goal_results(spark, out).current().collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_day_labels_are_current_after_every_stop(spark, out_dir):
+    rows = _arrivals(spark)
+    cells = [["群集", "標籤", "天數", "佔比(%)", "平均總花費", "餐費", "飲料"], ["0", "low", "1", "50", "9", "10", "0"],
+             ["1", "high", "1", "50", "9", "60", "20"], ["SCALER_MEAN", "", "", "", "", "30", "5"], ["SCALER_STD", "", "", "", "", "10", "5"]]
+    sheet = spark.createDataFrame([(k, i + 1, c) for k in (1, 2) for i, c in enumerate(cells)], "ledger_id long, row_no int, cells array<string>")
+    landing, out, ckpt = (os.path.join(out_dir, x) for x in ("landing", "out", "ckpt"))
+    model = patterns.centroid_model(sheets.centroid_sheet_read(sheet))
+    for part in (slice(0, 25), slice(25, None)):
+        _land(spark, rows[part], f"{landing}/{part.start}", 2)
+        got = stream_jobs.pattern_assign_stream(spark, landing + "/*/*", sheet, out, ckpt)
+        seen = LedgerFrames(spark, "unused", raw=raw_rows(spark, rows[:part.stop]))
+        batch = patterns.assign_pattern(habitual_by_day(seen.classified, ("category",)), seen.daily, model)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.select("ledger_id", "day", "cluster", "distance").collect()))
+        assert {r.cluster for r in got.collect()} == {0, 1}
