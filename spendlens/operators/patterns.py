@@ -12,6 +12,8 @@ another day.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -69,30 +71,32 @@ def kmeans(x: np.ndarray, w: np.ndarray, k: int, seed: int, restarts: int):
     return best[1], best[2]
 
 
-def silhouette(x: np.ndarray, w: np.ndarray, labels: np.ndarray, block: int = 2048) -> float:
-    """Mean silhouette (Euclidean, singletons score 0) of weighted distinct points.
-
-    Distances are computed in row blocks, so memory stays at block x points.
-    """
+def silhouette_scores(x: np.ndarray, w: np.ndarray, labels: np.ndarray, some: slice) -> np.ndarray:
+    """Silhouette (Euclidean, singletons score 0) of some of the weighted distinct points, measured against all."""
     clusters = np.unique(labels)
-    if len(clusters) < 2:
-        return float("nan")
     onehot = (labels[:, None] == clusters[None, :]).astype(float) * w[:, None]
     sizes = onehot.sum(0)
-    scores = np.zeros(len(x))
-    for lo in range(0, len(x), block):
-        d = np.sqrt(_sq_dist(x[lo:lo + block], x))
-        sums = d @ onehot
-        own = np.searchsorted(clusters, labels[lo:lo + block])
-        rows = np.arange(len(own))
-        own_size = sizes[own]
-        a = np.where(own_size > 1, sums[rows, own] / np.maximum(own_size - 1, 1), 0.0)
-        other = sums / sizes[None, :]
-        other[rows, own] = np.inf
-        b = other.min(1)
-        denom = np.maximum(a, b)
-        s = np.where((own_size > 1) & (denom > 0), (b - a) / np.where(denom > 0, denom, 1), 0.0)
-        scores[lo:lo + block] = s
+    sums = np.sqrt(_sq_dist(x[some], x)) @ onehot
+    own = np.searchsorted(clusters, labels[some])
+    rows = np.arange(len(own))
+    own_size = sizes[own]
+    a = np.where(own_size > 1, sums[rows, own] / np.maximum(own_size - 1, 1), 0.0)
+    other = sums / sizes[None, :]
+    other[rows, own] = np.inf
+    b = other.min(1)
+    denom = np.maximum(a, b)
+    return np.where((own_size > 1) & (denom > 0), (b - a) / np.where(denom > 0, denom, 1), 0.0)
+
+
+#: Distances are computed for so many points at a time, which bounds memory at that many rows of them.
+BLOCK = 2048
+
+
+def silhouette(x: np.ndarray, w: np.ndarray, labels: np.ndarray) -> float:
+    """Mean silhouette of weighted distinct points; NaN with fewer than two clusters."""
+    if len(np.unique(labels)) < 2:
+        return float("nan")
+    scores = np.concatenate([silhouette_scores(x, w, labels, slice(lo, lo + BLOCK)) for lo in range(0, len(x), BLOCK)])
     return float((scores * w).sum() / w.sum())
 
 
@@ -259,30 +263,30 @@ def assign_pattern(day_amounts: DataFrame, days: DataFrame, model: DataFrame) ->
     )
 
 
-SILHOUETTE_SCHEMA = "ledger_id long, days long, clusters int, silhouette double"
-
-
-def _silhouette_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    x = np.array([np.asarray(v, dtype=float) for v in pdf["z"]])
-    labels = pdf["cluster"].to_numpy()
-    combined = np.column_stack([x, labels.astype(float)])
-    uniq, w, _ = unique_points(combined)
-    score = silhouette(uniq[:, :-1], w, uniq[:, -1].astype(int))
-    if np.isnan(score):
-        return pd.DataFrame(columns=["ledger_id", "days", "clusters", "silhouette"])
-    return pd.DataFrame({
-        "ledger_id": [int(pdf["ledger_id"].iloc[0])],
-        "days": [len(pdf)],
-        "clusters": [int(len(np.unique(labels)))],
-        "silhouette": [score],
-    })
+def _block_scores(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for row in batch.itertuples(index=False):
+            x, labels, w = (np.array([p[i] for p in row.points], float) for i in ("z", "cluster", "n"))
+            some = slice(row.block * BLOCK, (row.block + 1) * BLOCK)
+            scores = silhouette_scores(x, w, labels, some)
+            yield pd.DataFrame({"ledger_id": [row.ledger_id], "days": [int(w[some].sum())], "clusters": [len(np.unique(labels))],
+                                "score": [float((scores * w[some]).sum())]})
 
 
 def pattern_silhouette(assigned: DataFrame) -> DataFrame:
-    """Mean silhouette of each ledger's labelled days; ledgers using one label give no row."""
-    return assigned.select("ledger_id", "z", "cluster").groupBy("ledger_id").applyInPandas(
-        _silhouette_group, SILHOUETTE_SCHEMA
-    )
+    """Mean silhouette of each ledger's labelled days; ledgers using one label give no row.
+
+    Equal days are one weighted point. The work grows with the square of a ledger's points, so it
+    is dealt out in blocks of them, each measured against all points of the ledger.
+    """
+    points = assigned.groupBy("ledger_id", "cluster", "z").agg(F.count(F.lit(1)).alias("n"))
+    per_ledger = points.groupBy("ledger_id").agg(
+        F.sort_array(F.collect_list(F.struct("z", "cluster", "n"))).alias("points"), F.countDistinct("cluster").alias("labels"))
+    blocks = F.sequence(F.lit(0), F.floor((F.size("points") - 1) / BLOCK).cast("int"))
+    dealt = per_ledger.filter("labels > 1").select("ledger_id", "points", F.explode(blocks).alias("block")).repartition("ledger_id", "block")
+    scored = dealt.mapInPandas(_block_scores, "ledger_id long, days long, clusters int, score double")
+    return scored.groupBy("ledger_id").agg(
+        F.sum("days").alias("days"), F.first("clusters").alias("clusters"), (F.sum("score") / F.sum("days")).alias("silhouette"))
 
 
 def pattern_drift(assigned: DataFrame, stored: DataFrame, fresh: DataFrame, fresh_names: DataFrame, span: DataFrame,
