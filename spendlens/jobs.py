@@ -218,7 +218,12 @@ def goal_progress(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, cfg:
 
 def goal_outcomes(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     frames = LedgerFrames(spark, data_dir, cfg)
-    return goal_ops.goal_outcomes(frames.table("sheet_goals"), frames.typed, frames.thresholds)
+    goals = frames.table("sheet_goals")
+    typed = frames.typed
+    if frames.stored is not None:  # only the months that have goals are read
+        months = goals.select(F.col("goal_month").alias("month")).distinct()
+        typed = frames.stored.join(months, "month", "left_semi").select(*ledger_ops.TYPED_COLUMNS)
+    return goal_ops.goal_outcomes(goals, typed, frames.thresholds)
 
 
 # --- stored sheets --------------------------------------------------------------------------

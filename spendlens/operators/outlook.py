@@ -46,14 +46,17 @@ def past_months(typed: DataFrame, as_of) -> DataFrame:
 
 
 def rhythm(components: DataFrame, as_of) -> DataFrame:
-    """Weekly season, and what the log spending of the last year's days was without it, newest first."""
+    """Mean weekly season, and what the log spending of the last year's days was without it, newest first."""
     newest = Window.partitionBy("ledger_id").orderBy(F.desc("day"))
     rows = components.filter((F.col("status") == "ok") & (F.col("day") <= date_literal(as_of))).withColumn(
         "back", F.row_number().over(newest)).filter("back <= 365")
-    season = F.sort_array(F.collect_list(F.when(F.col("back") <= 7, F.struct(F.weekday("day").alias("weekday"), "seasonal"))))
-    level = F.sort_array(F.collect_list(F.struct("back", (F.col("trend") + F.col("resid")).alias("level"))))
+    usual = F.avg("seasonal").over(Window.partitionBy("ledger_id", "weekday"))  # a single week's season can be far off
+    rows = rows.withColumn("weekday", F.weekday("day")).withColumn("usual", usual)
+    season = F.sort_array(F.collect_list(F.when(F.col("back") <= 7, F.struct("weekday", "usual"))))
+    without = F.col("trend") + F.col("seasonal") + F.col("resid") - F.col("usual")
+    level = F.sort_array(F.collect_list(F.struct("back", without.alias("level"))))
     return rows.groupBy("ledger_id").agg(
-        F.transform(season, lambda s: s["seasonal"]).alias("season"), F.transform(level, lambda v: v["level"]).alias("levels"))
+        F.transform(season, lambda s: s["usual"]).alias("season"), F.transform(level, lambda v: v["level"]).alias("levels"))
 
 
 def recent_shift(levels: np.ndarray) -> float:

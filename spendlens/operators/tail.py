@@ -1,99 +1,97 @@
-"""Generalised Pareto fit of large-event excesses, per ledger, as Spark aggregations.
-
-Grimshaw's reduction turns the two-parameter maximum-likelihood problem
-into a search over one parameter, theta = xi / sigma. For a fixed theta the
-best shape is the mean of log1p(theta * e) and the profile log-likelihood is
--n * (log(sigma) + xi + 1) with sigma = xi / theta. Each search pass
-evaluates a grid of theta values per ledger with one grouped aggregation over
-the (checkpointed) excesses, then narrows every ledger's grid around its best
-point. The excess rows are never gathered into one task or to the driver.
-
-theta lives on (-1/max(e), inf); the grid runs over s in (-1, 1), with
-theta = s / max(e) for s <= 0 and theta = s / (1 - s) / max(e) for s > 0.
-The shape is kept at or above -1, where the likelihood is bounded; the boundary itself is a candidate.
+"""Generalised Pareto fit of large-event excesses, per ledger.
+
+Grimshaw's reduction turns the two-parameter maximum-likelihood problem into a search over one
+parameter, theta = shape / scale. For a fixed theta the best shape is the mean of log1p(theta * e)
+over the excesses e, and the log-likelihood follows from it.
+
+The search never sees single excesses. They are summed up in narrow ranges, and four power sums
+per range give the sum of logarithms to about ten digits. A ledger thus becomes one row of bounded
+size, however many events it has, and the whole search runs on that row.
+
+theta lies above -1 / max(e). The search runs over s in (-1, 1), with theta = s / max(e) for
+s <= 0 and s / (1 - s) / max(e) for s > 0. The shape is kept at or above -1, where the likelihood
+is bounded; the boundary itself is a candidate.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.operators.split import split_counts
 
 GRID = 64
 REFINE_GRID = 24
-PASSES = 5
-_EDGE = 1e-9
-
+PASSES = 8
+_EDGE = 1e-12
+FIT_SCHEMA = "ledger_id long, mean double, shape double, scale double, loglik double"
 
-def _theta(s: Column, emax: Column) -> Column:
-    return F.when(s <= 0, s).otherwise(s / (F.lit(1.0) - s)) / emax
 
+def _power_sums(excess: DataFrame) -> DataFrame:
+    """One row per ledger with power sums of its excesses by range.
 
-def _profile_pass(excess: DataFrame, bounds: DataFrame, points: int) -> DataFrame:
-    """Evaluate ``points`` grid values between each ledger's (lo, hi) and keep the best with its neighbours.
-
-    ``bounds`` carries (ledger_id, lo, hi, n, mean, emax) and is read exactly
-    once, so chaining passes keeps the plan linear in the number of passes.
+    Ranges are about one percent wide. In the upper half they are ranges of the distance to the
+    largest excess, because there the logarithm is steep for negative theta.
     """
-    def at(i: Column) -> Column:
-        return F.col("lo") + (F.col("hi") - F.col("lo")) * i / (points - 1)
-
-    # one sum per grid point, so that each excess is read once and a ledger moves as one row per task
-    sums = [F.sum(F.col("w") * F.log1p(_theta(at(F.lit(i)), F.col("emax")) * F.col("e"))) for i in range(points)]
-    kept = ["ledger_id", "lo", "hi", "n", "mean", "emax"]
-    scored = excess.join(bounds, "ledger_id").groupBy(*kept).agg(F.array(*sums).alias("sums"))
-    scored = scored.select(*kept, F.posexplode("sums").alias("i", "sum_log")).withColumn("s", at(F.col("i")))
-    scored = scored.withColumn("theta", _theta(F.col("s"), F.col("emax")))
-    near_zero = F.abs(F.col("theta")) < 1e-12
-    xi = F.when(near_zero, F.lit(0.0)).otherwise(F.col("sum_log") / F.col("n"))
-    sigma = F.when(near_zero, F.col("mean")).otherwise(xi / F.col("theta"))
-    loglik = -F.col("n") * (F.log(sigma) + xi + F.lit(1.0))
-    valid = (sigma > 0) & (xi >= -1.0) & ~F.isnan(loglik) & loglik.isNotNull()
-    scored = scored.select(
-        "ledger_id", "lo", "hi", "n", "mean", "emax", "s", xi.alias("xi"), sigma.alias("sigma"),
-        F.when(valid, loglik).alias("loglik"),
-    ).filter(F.col("loglik").isNotNull())
-    best = scored.groupBy("ledger_id").agg(
-        F.max_by(F.struct("s", "xi", "sigma", "loglik", "lo", "hi", "n", "mean", "emax"), "loglik").alias("b")
-    )
-    step = (F.col("b.hi") - F.col("b.lo")) / (points - 1)
-    return best.select(
-        "ledger_id",
-        F.greatest(F.col("b.s") - step, F.col("b.lo")).alias("lo"),
-        F.least(F.col("b.s") + step, F.col("b.hi")).alias("hi"),
-        *[F.col(f"b.{c}").alias(c) for c in ("n", "mean", "emax", "xi", "sigma", "loglik")],
-    )
-
-
-def gpd_fit(excess_rows: DataFrame) -> DataFrame:
+    largest = excess.groupBy("ledger_id").agg(F.max("e").alias("emax"))
+    upper = F.col("e") > F.col("emax") / 2
+    b = F.when(upper, F.col("emax") - F.col("e")).otherwise(F.col("e"))
+    based = excess.join(largest, "ledger_id").withColumns({"upper": upper, "b": b})
+    sums = based.groupBy("ledger_id", "emax", "upper", F.when(F.col("b") > 0, F.floor(64 * F.log2("b"))).alias("range")).agg(
+        F.array(*[F.sum(F.col("w") * F.pow("b", F.lit(k))) for k in range(5)]).alias("sums"))
+    return sums.groupBy("ledger_id", "emax").agg(F.sort_array(F.collect_list(F.struct("upper", "sums"))).alias("ranges"))
+
+
+def _fit(emax: float, upper: np.ndarray, sums: np.ndarray) -> tuple[float, float | None, float | None, float | None]:
+    """Mean excess, and the (shape, scale, log-likelihood) with the greatest likelihood if there are two excesses."""
+    n, total = sums[:, 0], sums[:, 0].sum()
+    m, m2, m3, m4 = (sums[:, k] / n for k in range(1, 5))
+    c2, c3, c4 = m2 - m**2, m3 - 3 * m * m2 + 2 * m**3, m4 - 4 * m * m3 + 6 * m**2 * m2 - 3 * m**4
+    mean = float(np.where(upper, emax - m, m) @ n / total)
+    if total < 2:
+        return mean, None, None, None
+    best = (-1.0, emax, -total * np.log(emax))  # shape -1: uniform up to the largest excess
+    lo, hi, points = -1 + _EDGE, 1 - _EDGE, GRID
+    for _ in range(PASSES + 1):
+        s = np.linspace(lo, hi, points)
+        scaled = np.where(s <= 0, s, s / (1 - s))
+        theta = scaled / emax
+        start = np.where(upper, 1 + scaled[:, None], 1.0)  # 1 + theta * e = start + slope * b
+        slope = np.where(upper, -theta[:, None], theta[:, None])
+        at = start + slope * m
+        r = slope / at
+        logs = (np.log(at) - r**2 * c2 / 2 + r**3 * c3 / 3 - r**4 * c4 / 4) @ n
+        flat = np.abs(scaled) < 1e-9
+        shape = np.where(flat, 0.0, logs / total)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            scale = np.where(flat, mean, shape / theta)
+            loglik = np.where((scale > 0) & (shape >= -1), -total * (np.log(scale) + shape + 1), -np.inf)
+        i = int(np.nanargmax(loglik))
+        if loglik[i] > best[2]:
+            best = (float(shape[i]), float(scale[i]), float(loglik[i]))
+        lo, hi, points = s[max(i - 1, 0)], s[min(i + 1, points - 1)], REFINE_GRID
+    return mean, *best
+
+
+def gpd_fit(excess: DataFrame) -> DataFrame:
     """Maximum-likelihood (shape, scale) per ledger from rows (ledger_id, e, w): w excesses of size e > 0.
 
-    Repeated excess values are first collapsed, and that small table is
-    checkpointed so each search pass reads it instead of recomputing the
-    upstream threshold and split.
+    A single excess has a mean but no fit.
     """
-    excess = excess_rows.groupBy("ledger_id", "e").agg(F.sum("w").alias("w")).checkpoint(eager=True)
-    stats = excess.groupBy("ledger_id").agg(
-        F.sum("w").alias("n"), (F.sum(F.col("e") * F.col("w")) / F.sum("w")).alias("mean"), F.max("e").alias("emax")
-    )
-    bounds = stats.filter(F.col("n") >= 2).select(
-        "ledger_id", F.lit(-1.0 + _EDGE).alias("lo"), F.lit(1.0 - _EDGE).alias("hi"), "n", "mean", "emax"
-    )
-    result = _profile_pass(excess, bounds, GRID)
-    for _ in range(PASSES):
-        result = _profile_pass(excess, result.drop("xi", "sigma", "loglik"), REFINE_GRID)
-    # at shape -1 excesses are uniform up to the scale, which is best at the largest one; few events often fit so
-    edge = -F.col("n") * F.log("emax")
-    inside = F.coalesce(F.col("loglik") >= edge, F.lit(False))
-    return bounds.select("ledger_id", "n", "emax").join(
-        result.select("ledger_id", "xi", "sigma", "loglik"), "ledger_id", "left"
-    ).select(
-        "ledger_id",
-        F.when(inside, F.col("xi")).otherwise(-1.0).alias("shape"),
-        F.when(inside, F.col("sigma")).otherwise(F.col("emax")).alias("scale"),
-        F.when(inside, F.col("loglik")).otherwise(edge).alias("loglik"),
-    )
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for ledger, emax, ranges in zip(batch["ledger_id"], batch["emax"], batch["ranges"]):
+                upper, sums = np.array([r["upper"] for r in ranges]), np.array([r["sums"] for r in ranges], float)
+                rows.append((ledger, *_fit(emax, upper, sums)))
+            yield pd.DataFrame(rows, columns=["ledger_id", "mean", "shape", "scale", "loglik"])
+
+    return _power_sums(excess).mapInPandas(fit, FIT_SCHEMA)
 
 
 def tail_fit(classified: DataFrame) -> DataFrame:
@@ -104,18 +102,15 @@ def tail_fit(classified: DataFrame) -> DataFrame:
     """
     excess = classified.filter("is_large").select(
         "ledger_id", (F.col("amount").cast("double") - F.col("threshold")).alias("e"), F.col("n").alias("w"))
-    fit = gpd_fit(excess)
-    mean_excess = excess.groupBy("ledger_id").agg((F.sum(F.col("e") * F.col("w")) / F.sum("w")).alias("mean_excess"))
     joined = (
         split_counts(classified).select("ledger_id", "threshold", F.col("large").alias("events"))
-        .join(fit, "ledger_id", "left")
-        .join(mean_excess, "ledger_id", "left")
+        .join(gpd_fit(excess), "ledger_id", "left")
     )
     fitted = (F.col("events") >= 2) & F.col("shape").isNotNull()
     expected = (
         F.when(F.col("events") == 0, 0.0)
         .when(fitted & (F.col("shape") < 1), F.col("threshold") + F.col("scale") / (F.lit(1.0) - F.col("shape")))
-        .otherwise(F.col("threshold") + F.col("mean_excess"))
+        .otherwise(F.col("threshold") + F.col("mean"))
     )
     return joined.select(
         "ledger_id",

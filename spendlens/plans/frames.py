@@ -107,7 +107,8 @@ class LedgerFrames:
 
     @cached_property
     def thresholds(self) -> DataFrame:
-        return split_ops.large_threshold(self.cube, self.cfg)
+        """One row per ledger; kept because every split of routine and large spending reads it."""
+        return split_ops.large_threshold(self.cube, self.cfg).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def classified(self) -> DataFrame:
