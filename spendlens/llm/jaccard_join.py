@@ -183,6 +183,18 @@ def verified(pairs: DataFrame, signed: DataFrame, docs: DataFrame, size: int, pe
     return kept(with_sides(pairs, docs, "text").mapInArrow(compare, "a bigint, b bigint"))
 
 
+def shared_tokens(rows: DataFrame, count: int) -> DataFrame:
+    """(doc_id, token) for the prefix tokens that more than one of the ``count`` rows has.
+
+    Most tokens have no partner. They are told apart before anything but ids moves, and by as many
+    bits only as keep different tokens from meeting often.
+    """
+    bits = min(64, 24 + count.bit_length())
+    tokens = rows.select("doc_id", F.explode("prefix").alias("token")).withColumn("token", F.shiftrightunsigned("token", 64 - bits))
+    repeated = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1").select("token")
+    return tokens.join(repeated, "token", "left_semi")
+
+
 def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """Per row of ``docs``: doc_id, n_shingles, and the smallest doc_id reachable over links.
 
@@ -199,9 +211,8 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PE
     classes = signed.filter("n > 0 AND doc_id IS NOT NULL").groupBy("signature").agg(F.min("doc_id").alias("class_id"))
     members = kept(signed.select("doc_id", "n", "signature").join(classes, "signature", "left").select("doc_id", "n", "class_id"))
     firsts = kept(members.filter("doc_id = class_id").select("doc_id").distinct())
-    tokens = signed.filter("n > 0").join(small(firsts), "doc_id", "left_semi").select("doc_id", "n", *PARITY, F.explode("prefix").alias("token"))
-    shared = tokens.groupBy("token").agg(F.min("doc_id").alias("x"), F.max("doc_id").alias("y")).filter("x < y").select("token")
-    placed = kept(tokens.join(shared, "token", "left_semi").withColumn("group", F.col("doc_id")))
+    candidates = signed.filter("n > 0").join(small(firsts), "doc_id", "left_semi")
+    placed = kept(shared_tokens(candidates, signed.count()).join(candidates.select("doc_id", "n", *PARITY), "doc_id").withColumn("group", F.col("doc_id")))
     row = ["doc_id", "n", *PARITY, "group"]
     links = None
     for choice in (F.col("doc_id"), F.xxhash64("doc_id", "token"), None):
