@@ -24,8 +24,9 @@ from spendlens.llm.shared import kept, read, small
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.99
-#: So many MinHashes make a band key. With fewer, a key is shared by many texts that have little in common.
-BAND_HASHES = 4
+#: So many MinHashes make a band key. With one, a key is shared by many texts that have little in common;
+#: with more, as many more keys are needed to find as many similar pairs.
+BAND_HASHES = 2
 #: Shorter paragraphs repeat by chance and aren't compared.
 PARAGRAPH_WORDS = 6
 #: Repeated stretches are reported from this length on.
@@ -141,6 +142,20 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.mapInArrow(cut, "print bigint, shingles array<bigint>")
 
 
+def shared_keys(paragraphs: DataFrame) -> DataFrame:
+    """(key, print) of the band keys that different paragraphs share.
+
+    Few keys are shared. They are found by short hashes of key and fingerprint, so that hardly more than
+    those moves; a key that two hashes mistake for a shared one only costs a comparison.
+    """
+    keyed = paragraphs.select("print", F.explode("keys").alias("key"))
+    short = F.shiftright("print", 40).cast("int")
+    mixed = (
+        keyed.groupBy("key").agg(F.min(short).alias("x"), F.max(short).alias("y")).filter("x < y").select("key")
+    )
+    return kept(keyed.join(small(kept(mixed)), "key", "left_semi").distinct())
+
+
 def clusters(docs: DataFrame, paragraphs: DataFrame, similarity: float) -> DataFrame:
     """(print, cluster) of paragraphs that are similar to others without being equal to them.
 
@@ -149,9 +164,7 @@ def clusters(docs: DataFrame, paragraphs: DataFrame, similarity: float) -> DataF
     a number of pairs in proportion to their size. That one is then done with. The others are compared
     with each other where they are still apart.
     """
-    keyed = paragraphs.select("print", F.explode("keys").alias("key"))
-    mixed = keyed.groupBy("key").agg(F.min("print").alias("x"), F.max("print").alias("y")).filter("x < y").select("key")
-    placed = kept(keyed.join(small(kept(mixed)), "key").distinct())
+    placed = shared_keys(paragraphs)
     prints = kept(placed.select("print").distinct())
     place = F.min(F.struct("doc_id", "start", "words")).alias("p")
     wanted = paragraphs.join(small(prints), "print", "left_semi").groupBy("print").agg(place).select("print", "p.*")
@@ -189,7 +202,8 @@ def repeated_passages(docs: DataFrame, similarity: float = SIMILARITY, passage_w
     that stays, if a part of that stands in an earlier document. Null and empty texts and rows
     without a doc_id have none. Rows that share a doc_id count as one document.
     """
-    paragraphs = kept(signed_paragraphs(docs, *bands_for(similarity, RECALL)))
+    # not stored: reading the texts again is cheaper than keeping every paragraph with its keys
+    paragraphs = signed_paragraphs(docs, *bands_for(similarity, RECALL))
     named = paragraphs.drop("keys").join(small(kept(clusters(docs, paragraphs, similarity))), "print", "left").select(
         "doc_id", "start", "words", F.coalesce("cluster", "print").alias("cluster"))
     place = F.struct("doc_id", "start", "words")
