@@ -142,18 +142,18 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.mapInArrow(cut, "print bigint, shingles array<bigint>")
 
 
-def shared_keys(paragraphs: DataFrame) -> DataFrame:
-    """(key, print) of the band keys that different paragraphs share.
+def shared_keys(paragraphs: DataFrame, texts: int) -> DataFrame:
+    """(key, print) of the band keys that different paragraphs of so many ``texts`` share.
 
-    Few keys are shared. They are found by short hashes of key and fingerprint, so that hardly more than
-    those moves; a key that two hashes mistake for a shared one only costs a comparison.
+    Most keys stand alone. They are dropped before fingerprints move, and keys have as many bits only
+    as keep different ones from meeting often; where two do, that costs a comparison.
     """
-    keyed = paragraphs.select("print", F.explode("keys").alias("key"))
-    short = F.shiftright("print", 40).cast("int")
-    mixed = (
-        keyed.groupBy("key").agg(F.min(short).alias("x"), F.max(short).alias("y")).filter("x < y").select("key")
-    )
-    return kept(keyed.join(small(kept(mixed)), "key", "left_semi").distinct())
+    bits = min(64, 24 + texts.bit_length())
+    keyed = paragraphs.select("print", F.explode("keys").alias("key")).withColumn("key", F.shiftrightunsigned("key", 64 - bits))
+    repeated = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1").select("key")
+    found = kept(keyed.join(repeated, "key", "left_semi").distinct())
+    mixed = found.groupBy("key").agg(F.min("print").alias("x"), F.max("print").alias("y")).filter("x < y").select("key")
+    return kept(found.join(mixed, "key", "left_semi"))
 
 
 def clusters(docs: DataFrame, paragraphs: DataFrame, similarity: float) -> DataFrame:
@@ -164,7 +164,7 @@ def clusters(docs: DataFrame, paragraphs: DataFrame, similarity: float) -> DataF
     a number of pairs in proportion to their size. That one is then done with. The others are compared
     with each other where they are still apart.
     """
-    placed = shared_keys(paragraphs)
+    placed = shared_keys(paragraphs, docs.count())
     prints = kept(placed.select("print").distinct())
     place = F.min(F.struct("doc_id", "start", "words")).alias("p")
     wanted = paragraphs.join(small(prints), "print", "left_semi").groupBy("print").agg(place).select("print", "p.*")
