@@ -25,6 +25,7 @@ from spendlens.operators import monthly as monthly_ops
 from spendlens.operators import outlook as outlook_ops
 from spendlens.operators import patterns as pattern_ops
 from spendlens.operators import publish as publish_ops
+from spendlens.operators import peers as peer_ops
 from spendlens.operators import replay as replay_ops
 from spendlens.operators import report as report_ops
 from spendlens.operators import split as split_ops
@@ -622,3 +623,17 @@ def year_forecast_build(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     return outlook_ops.year_outlook(
         frames.components, split_ops.event_rate(frames.classified, cfg), tail_ops.tail_fit(frames.classified),
         frames.thresholds, months, as_of, seed, cfg)
+
+
+# --- across households ------------------------------------------------------------------------
+
+
+def peer_comparison(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Every household's monthly spending by category, and how it compares with all others."""
+    return peer_ops.peer_comparison(category_month_history(spark, data_dir, cfg))
+
+
+def category_suggestions(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Suggested categories for entries that have none, from how the same memo is filed elsewhere."""
+    raw = LedgerFrames(spark, data_dir, cfg).raw
+    return peer_ops.category_suggestions(ledger_ops.clean_ledger(raw, cfg, extra=("item",)))
