@@ -360,7 +360,7 @@ def latest_pattern(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) ->
 
 def pattern_drift(spark: SparkSession, data_dir: str, recent: int = 30, cfg: Config = DEFAULT) -> DataFrame:
     """Share of each ledger's recent days whose stored pattern differs from that of a fresh clustering."""
-    frames = LedgerFrames(spark, data_dir, cfg)
+    frames = LedgerFrames(spark, data_dir, cfg).materialize()
     frames.__dict__["clusters"] = frames.clusters.checkpoint(eager=True)  # the labels and their names both read it
     span = frames.cells.groupBy("ledger_id").agg(F.first("lo").alias("lo"), F.first("hi").alias("hi"))
     stored = sheets.centroid_sheet_read(frames.table("sheet_centroids"))
@@ -414,7 +414,7 @@ def _centroids(frames: LedgerFrames) -> DataFrame:
 def _params(frames: LedgerFrames, as_of, root: str) -> DataFrame:
     base = sinks.snapshot_before(frames.spark, f"{root}/params", as_of)
     old = frames.table("sheet_params")
-    new = publish_ops.new_param_values(frames.thresholds, frames.trend)
+    new = publish_ops.new_param_values(frames.thresholds, frames.trend).checkpoint()  # a few rows per ledger, read many times
     if base is not None:
         old = publish_ops.with_calibrated(old, base, new)
     ledgers = frames.ledgers.unionByName(old.select("ledger_id")).distinct()
@@ -592,7 +592,7 @@ def weekday_profile(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -
 
 def spend_forecast(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     """Habitual spend of the next 30 days, by the model that won each ledger's backtest."""
-    frames = LedgerFrames(spark, data_dir, cfg)
+    frames = LedgerFrames(spark, data_dir, cfg).materialize()
     return forecast_ops.spend_forecast(frames.features, frames.model_frame, _scores(frames), cfg)
 
 
@@ -617,7 +617,7 @@ def calibration_backfill(spark: SparkSession, data_dir: str, cfg: Config = DEFAU
 def year_forecast_build(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, seed: int = DEFAULT_SEED,
                         cfg: Config = DEFAULT) -> DataFrame:
     """The year after ``as_of``'s month: income, expense, balance and large events with their intervals."""
-    frames = LedgerFrames(spark, data_dir, cfg)
+    frames = LedgerFrames(spark, data_dir, cfg).materialize()
     end = date_literal(as_of)
     months = outlook_ops.past_months(frames.months(F.add_months(end, -outlook_ops.MONTHS), end), as_of)
     return outlook_ops.year_outlook(

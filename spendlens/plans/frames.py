@@ -107,8 +107,13 @@ class LedgerFrames:
 
     @cached_property
     def thresholds(self) -> DataFrame:
-        """One row per ledger; kept because every split of routine and large spending reads it."""
-        return split_ops.large_threshold(self.cube, self.cfg).persist(StorageLevel.MEMORY_AND_DISK)
+        """One row per ledger, computed once because every split of routine and large spending reads it.
+
+        A checkpoint also ends its plan here. Kept in memory, it would stand in full inside the plans of
+        all that follows, and Spark would spend longer on describing those than on running them.
+        """
+        found = split_ops.large_threshold(self.cube, self.cfg)
+        return found.checkpoint() if self.spark.sparkContext.getCheckpointDir() else found
 
     @cached_property
     def classified(self) -> DataFrame:
