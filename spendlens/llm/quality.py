@@ -159,10 +159,10 @@ def keep_good(docs: DataFrame, limit: float = HOST_LIMIT) -> DataFrame:
     then never moved, and rows without an id or with a repeated one are judged rightly.
     """
     m = kept(measured(docs, "source"))
-    bad = rejected_hosts(m, "source", limit)
+    bad = rejected_hosts(m, "source", limit).withColumnRenamed("host", "rejected source")  # ``docs`` may have a host column
     words = words_of(F.col("text"))
     passes = _bound(words, lambda w: ~base_failed(F.size(w), _repeat_words(w)))
-    return docs.filter(passes).join(bad, F.col("source") == F.col("host"), "left_anti").select(*docs.columns)
+    return docs.filter(passes).join(bad, F.col("source") == F.col("rejected source"), "left_anti").select(*docs.columns)
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

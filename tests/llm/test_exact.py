@@ -43,6 +43,8 @@ def test_a_bad_host_is_rejected_but_a_small_one_is_not(spark):
     kept = {r.doc_id for r in quality.keep_good(docs).collect()}
     assert {1, 2, 2000, 2001} <= kept and not any(1000 <= i < 2000 for i in kept)
     assert kept == {r.doc_id for r in quality.judge(docs).filter("kept").collect()}
+    with_host = quality.keep_good(docs.withColumn("host", docs.source))
+    assert "host" in with_host.columns and {r.doc_id for r in with_host.collect()} == kept
 
 
 def test_similar_groups_match_all_pairs(spark):
