@@ -1,12 +1,11 @@
-"""Language-model scores from a bigram trie whose levels are Elias-Fano sequences.
-
-The trie has a level of contexts and a level of their successors. Both are rising sequences of
-hashed words, kept in little more than the bits that tell neighbours apart, together with
-pointers from each context to its successors and probabilities in one byte each. The levels are
-files in the shared folder that scoring tasks map into memory.
-
-Pairs rarer than one in ``1 / RAREST`` tokens are left to the smoothing. So the trie has at most
-``1 / RAREST`` successors, however large the corpus.
+"""Language-model scores from a trie of one- to three-word sequences whose levels are Elias-Fano coded.
+
+The first level holds the words and their counts. Each further level holds contexts (one word, or
+two), pointers from each context to its successors, and the successors with their smoothed shares
+in one byte each. Contexts and pointers are rising sequences, kept in little more than the bits
+that tell neighbours apart. Every sequence that was seen is stored. A level is cut into ranges of
+hashes; there are more of them the more text there is, so a task's memory stays the same. Each
+range is a file in the shared folder that scoring tasks map into memory.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from __future__ import annotations
 import io
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,285 +22,330 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.llm import word_arrays as wa
-from spendlens.llm.shared import kept, read, shared_dir
-from spendlens.llm.word_table import answered, assembled, packed, unpacked, word_blocks
-
-RAREST = 1e-8
-SHARDS = 16
+from spendlens.llm.shared import read, shared_dir
+
+#: Words in the longest sequences.
+ORDER = 3
+#: Text whose sequences one file of each level holds.
+RANGE_BYTES = 32 << 20
+#: Texts are counted and scored in blocks of about so many tokens.
+BLOCK_TOKENS = 1_500_000
 DISCOUNT = 0.75
 #: Log-probabilities are kept as steps of 1/STEPS of a decade, in one byte.
 STEPS = 24
-START, END = 1, 2  # stand for the borders of a text among the 32-bit word hashes
-WORD = np.uint64(32)
+START, END = np.uint64(1), np.uint64(2 << 30)  # stand for the borders of a text among the 62-bit word hashes
+WORD_BITS, CONTEXT_BITS = 62, 48
+HALF = np.uint64(32)
+_ONES = np.uint64(0x0101010101010101)
+_TOPS = np.uint64(0x8080808080808080)
+_NTH = np.array([[([k for k in range(8) if b >> k & 1] + [0] * 8)[n] for n in range(8)] for b in range(256)], np.int64)
+
+
+def nth_bit(words: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Where the n-th (from 0) set bit of each 64-bit word stands: first its byte, by the bits up to each byte, then a table."""
+    u = np.uint64
+    sums = words - (words >> u(1) & u(0x5555555555555555))
+    sums = (sums & u(0x3333333333333333)) + (sums >> u(2) & u(0x3333333333333333))
+    sums = (sums + (sums >> u(4)) & u(0x0F0F0F0F0F0F0F0F)) * _ONES
+    n = n.astype(u)
+    byte = ((((n * _ONES | _TOPS) - sums & _TOPS) >> u(7)) * _ONES >> u(56)) * u(8)
+    inside = n - ((sums << u(8)) >> byte & u(255))
+    return byte.astype(np.int64) + _NTH[(words >> byte & u(255)).astype(np.int64), inside.astype(np.int64)]
 
 
 class Rising:
     """An Elias-Fano sequence: low bytes as they are, high parts as the distances between set bits."""
 
-    def __init__(self, low: np.ndarray, high: np.ndarray, zeros: np.ndarray, ones: np.ndarray):
-        self.low, self.high, self.zeros, self.ones = low, high, zeros, ones
-
-    @classmethod
-    def of(cls, values: np.ndarray) -> Rising:
-        """``values``: uint64, in rising order."""
-        n = len(values)
-        spare = math.log2(max(1, int(values[-1]) // n)) if n else 0
-        width = min(7, max(0, round(spare / 8)))
-        low = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].copy()
-        at = (values >> np.uint64(8 * width)).astype(np.int64) + np.arange(n)
-        bits = np.zeros(-(-(int(at[-1]) + 2 if n else 1) // 64) * 64, np.uint8)
+    def __init__(self, least: np.ndarray, low: np.ndarray, high: np.ndarray, ones: np.ndarray):
+        self.least, self.low, self.high, self.ones = int(least[0]), low, high, ones
+        self.zeros = np.arange(len(ones)) * 64 - ones
+
+    @staticmethod
+    def of(values: np.ndarray) -> list[np.ndarray]:
+        """The arrays for ``values``: at least one number below 2**62, in rising order."""
+        least, n = values[:1].astype(np.int64), len(values)
+        values = values.astype(np.int64) - least
+        width = min(7, int(math.log2(max(1, int(values[-1]) // n)) + 5) // 8)  # a byte more where it saves 8 bits
+        low = values.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width].copy()
+        at = (values >> 8 * width) + np.arange(n)
+        bits = np.zeros(-(-(int(at[-1]) + 2) // 64) * 64, np.uint8)
         bits[at] = 1
-        ones = np.concatenate([[0], np.cumsum(bits.reshape(-1, 64).sum(1, dtype=np.int64))])
-        return cls(low, np.packbits(bits, bitorder="little"), np.arange(len(ones)) * 64 - ones, ones)
+        high = np.packbits(bits, bitorder="little").view("<u8")
+        return [least, low, high, np.concatenate([[0], np.cumsum(np.bitwise_count(high), dtype=np.int64)])]
 
     def _select(self, k: np.ndarray, bit: int) -> np.ndarray:
         """Where the k-th (from 0) bit of this kind stands."""
         before = self.ones if bit else self.zeros
         word = np.searchsorted(before, k, "right") - 1
-        out = np.empty(len(k), np.int64)
-        for a in range(0, len(k), 1 << 16):
-            w = word[a:a + (1 << 16)]
-            bits = np.unpackbits(self.high.reshape(-1, 8)[w], axis=1, bitorder="little") == bit
-            reached = bits.cumsum(1, dtype=np.uint8) > (k[a:a + (1 << 16)] - before[w])[:, None]
-            out[a:a + (1 << 16)] = w * 64 + reached.argmax(1)
-        return out
+        return word * 64 + nth_bit(self.high[word] if bit else ~self.high[word], k - before[word])
 
     def get(self, i: np.ndarray) -> np.ndarray:
-        return (self._select(i, 1) - i << 8 * self.low.shape[1]) + self._low(i)
+        return (self._select(i, 1) - i << 8 * self.low.shape[1]) + self._low(i) + self.least
 
     def _low(self, i: np.ndarray) -> np.ndarray:
         return sum((self.low[i, k].astype(np.int64) << 8 * k for k in range(self.low.shape[1])), np.zeros(len(i), np.int64))
 
     def find(self, values: np.ndarray) -> np.ndarray:
         """The index of each value, or -1: a search among the elements with the same high part."""
-        shift = 8 * self.low.shape[1]
+        shift, values = 8 * self.low.shape[1], values.astype(np.int64) - self.least
         high, found = values >> shift, np.full(len(values), -1, np.int64)
-        inside = np.flatnonzero(high < self.zeros[-1])
+        inside = np.flatnonzero((high >= 0) & (high < self.zeros[-1]))
         high, wanted = high[inside], values[inside] & (1 << shift) - 1
-        last = self._select(high, 0) - high
+        end = self._select(high, 0) - high
         first = np.where(high > 0, self._select(np.maximum(high - 1, 0), 0) - high + 1, 0)
-        end = last.copy()
-        while (open_ := np.flatnonzero(first < last)).size:
-            middle = (first[open_] + last[open_]) // 2
-            less = self._low(middle) < wanted[open_]
-            first[open_[less]], last[open_[~less]] = middle[less] + 1, middle[~less]
-        here = np.flatnonzero(first < end)
-        here = here[self._low(first[here]) == wanted[here]]
-        found[inside[here]] = first[here]
+        found[inside] = searched(self._low, first, end, wanted)
         return found
 
-    def arrays(self) -> list[np.ndarray]:
-        return [self.low, self.high, self.zeros, self.ones]
+
+def searched(element: Callable[[np.ndarray], np.ndarray], first: np.ndarray, end: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted number stands from ``first`` up to ``end``, between which the elements rise; -1: nowhere."""
+    first, last = first.copy(), end.copy()
+    open_ = np.flatnonzero(first < last)
+    while open_.size:
+        middle = (first[open_] + last[open_]) // 2
+        less = element(middle) < wanted[open_]
+        first[open_[less]], last[open_[~less]] = middle[less] + 1, middle[~less]
+        open_ = open_[first[open_] < last[open_]]
+    here = np.flatnonzero(first < end)
+    here = here[element(first[here]) == wanted[here]]
+    out = np.full(len(first), -1, np.int64)
+    out[here] = first[here]
+    return out
 
 
 def quantised(p: np.ndarray) -> np.ndarray:
     return np.clip(np.round(-np.log10(np.maximum(p, 1e-30)) * STEPS), 0, 255).astype(np.uint8)
 
 
-def probability(code: np.ndarray) -> np.ndarray:
-    """255 stands for a probability too small to matter."""
-    return np.where(code == 255, 0.0, 10.0 ** (-code.astype(float) / STEPS))
+#: 255 stands for a probability too small to matter.
+PROBABILITY = np.append(10.0 ** (-np.arange(255) / STEPS), 0.0)
 
 
-class Trie:
+class Level:
     """Contexts -> pointers -> successors, with a byte for each successor's share and each context's rest."""
 
     def __init__(self, arrays: list[np.ndarray]):
-        self.contexts, self.pointers, self.successors = (Rising(*arrays[k:k + 4]) for k in (0, 4, 8))
-        self.shares, self.rests = arrays[12:]
-
-    @classmethod
-    def of(cls, keys: np.ndarray, counts: np.ndarray) -> Trie:
-        """``keys``: context and successor hash in one number, rising; successor 0 has the count of the context."""
-        context, successor = keys >> WORD, keys & np.uint64(2**32 - 1)
-        total = successor == 0
-        contexts = context[total]
-        place = np.searchsorted(contexts, context[~total])
-        share = np.maximum(counts[~total] - DISCOUNT, 0) / counts[total][place]
-        rest = 1 - np.bincount(place, probability(quantised(share)), len(contexts))
-        pointers = np.concatenate([[0], np.cumsum(np.bincount(place, minlength=len(contexts)))]).astype(np.uint64)
-        relative = (place.astype(np.uint64) << WORD) + successor[~total]
-        levels = [*Rising.of(contexts).arrays(), *Rising.of(pointers).arrays(), *Rising.of(relative).arrays()]
-        return cls([*levels, quantised(share), quantised(np.clip(rest, 1e-4, 1))])
-
-    def look_up(self, context: np.ndarray, successor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The successor's own share, and the rest that the context leaves to single words."""
-        share, rest = np.zeros(len(context)), np.ones(len(context))
-        place = self.contexts.find(context)
-        known = np.flatnonzero(place >= 0)
-        rest[known] = probability(self.rests[place[known]])
-        own = place[known]
-        known = known[self.pointers.get(own) < self.pointers.get(own + 1)]  # contexts with any successors
-        at = self.successors.find((place[known] << 32) + successor[known])
-        share[known[at >= 0]] = probability(self.shares[at[at >= 0]])
-        return share, rest
-
-    def file(self) -> bytes:
-        out = io.BytesIO()
-        for a in (*self.contexts.arrays(), *self.pointers.arrays(), *self.successors.arrays(), self.shares, self.rests):
-            np.save(out, np.ascontiguousarray(a))
-        return out.getvalue()
-
-    @classmethod
-    def mapped(cls, store: fs.FileSystem, path: str) -> Trie:
-        """The levels as arrays over the file, read page by page as they are used where the file system allows it."""
-        data = pa.memory_map(path).read_buffer() if isinstance(store, fs.LocalFileSystem) else store.open_input_file(path).read_buffer()
-        source, arrays = pa.BufferReader(data), []
-        for _ in range(14):
-            np.lib.format.read_magic(source)
-            shape, _, kind = np.lib.format.read_array_header_1_0(source)
-            n = int(np.prod(shape))
-            arrays.append(np.frombuffer(data, kind, n, source.tell()).reshape(shape))
-            source.seek(source.tell() + n * kind.itemsize)
-        return cls(arrays)
-
-
-def short(words: np.ndarray) -> np.ndarray:
-    """32-bit word hashes; 0, START and END are never words."""
-    return np.maximum(words >> WORD, np.uint64(3)).astype(np.int64)
-
-
-def with_borders(words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(context, token) of each token of texts with ``sizes`` words: their words, then an end."""
-    ends = np.cumsum(sizes + 1) - 1
-    token = np.full(int((sizes + 1).sum()), END, np.int64)
-    inner = np.ones(len(token), bool)
-    inner[ends] = False
-    token[inner] = words
-    context = np.concatenate([[START], token[:-1]])[:len(token)]
-    context[ends[:-1] + 1] = START
-    return context, token
-
-
-def pair_counts(docs: DataFrame, least: int) -> DataFrame:
-    """(key, n) of contexts and pairs seen ``least`` times or more. Pairs are dealt out by their own hash, not by context."""
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self.contexts, self.pointers = Rising(*arrays[:4]), Rising(*arrays[4:8])
+        self.successors, self.shares, self.rests = arrays[8:]
+
+    @staticmethod
+    def of(contexts: np.ndarray, owner: np.ndarray, successors: np.ndarray, times: np.ndarray) -> list[np.ndarray]:
+        """``owner``: the place of each successor's context. Shares are discounted; the rest goes to the shorter contexts."""
+        total, fan = np.bincount(owner, times), np.bincount(owner)
+        pointers = np.concatenate([[0], np.cumsum(fan)])
+        return [*Rising.of(contexts), *Rising.of(pointers), successors.astype("<u4"),
+                quantised((times - DISCOUNT) / total[owner]), quantised(DISCOUNT * fan / total)]
+
+    def look_up(self, contexts: np.ndarray, owner: np.ndarray, successors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each successor its share after ``contexts[owner]``, and the rest that this context leaves."""
+        share, rest = np.zeros(len(owner)), np.ones(len(owner))
+        place = self.contexts.find(contexts)
+        held = place >= 0
+        first, end = np.zeros((2, len(contexts)), np.int64)
+        first[held], end[held] = self.pointers.get(place[held]), self.pointers.get(place[held] + 1)
+        left = np.ones(len(contexts))
+        left[held] = PROBABILITY[self.rests[place[held]]]
+        at = searched(lambda i: self.successors[i], first[owner], end[owner], successors)
+        share[at >= 0] = PROBABILITY[self.shares[at[at >= 0]]]
+        return share, rest * left[owner]
+
+
+def store_arrays(folder: str, name: str, arrays: list[np.ndarray]) -> None:
+    """Writes the arrays to one file, which takes its name when it is whole."""
+    store, root = fs.FileSystem.from_uri(folder)
+    store.create_dir(root, recursive=True)
+    data = io.BytesIO()
+    for a in arrays:
+        np.save(data, np.ascontiguousarray(a))
+        data.write(bytes(-data.tell() % 64))
+    temporary = f"{root}/{name}.{uuid.uuid4().hex}"
+    with store.open_output_stream(temporary, compression=None) as out:
+        out.write(data.getbuffer())
+    store.move(temporary, f"{root}/{name}")
+
+
+def mapped_arrays(folder: str, name: str) -> list[np.ndarray] | None:
+    """The arrays of a file, read page by page as they are used where the file system allows it. None: no such file."""
+    store, root = fs.FileSystem.from_uri(folder)
+    path = f"{root}/{name}"
+    if store.get_file_info(path).type != fs.FileType.File:
+        return None
+    data = pa.memory_map(path).read_buffer() if isinstance(store, fs.LocalFileSystem) else store.open_input_file(path).read_buffer()
+    source, arrays = pa.BufferReader(data), []
+    while source.tell() < data.size:
+        np.lib.format.read_magic(source)
+        shape, _, kind = np.lib.format.read_array_header_1_0(source)
+        n = int(np.prod(shape))
+        arrays.append(np.frombuffer(data, kind, n, source.tell()).reshape(shape) if n else np.zeros(shape, kind))
+        source.seek(-(-(source.tell() + n * kind.itemsize) // 64) * 64)
+    return arrays
+
+
+def packed(values: np.ndarray) -> bytes:
+    """Numbers compressed byte by byte: all lowest bytes, then all second ones, and so on."""
+    planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    size = 8 * int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], size, "zstd", asbytes=True), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<u8").ravel()
+
+
+def token_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
+    """(doc_ids, tokens of each text, tokens): the hashed words of each whole text and an end."""
+    ids, sizes, held, size = [], [], [], 0
+    for batch in batches:
+        for rows, data, at in wa.groups(batch):
+            data = wa.fold(data)
+            begin, end, before = wa.pieces(data, at, wa.SPACE)
+            words = np.maximum(wa.hashes(data, begin, end) >> np.uint64(64 - WORD_BITS), np.uint64(3 << 30))
+            held.append(np.insert(words, before[1:], END))
+            sizes.append(np.diff(before) + 1)
+            ids += rows.column("doc_id").to_pylist()
+            size += len(held[-1])
+            if size >= BLOCK_TOKENS:
+                yield ids, np.concatenate(sizes), np.concatenate(held)
+                ids, sizes, held, size = [], [], [], 0
+    if ids:
+        yield ids, np.concatenate(sizes), np.concatenate(held)
+
+
+def contexts_of(tokens: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """The hash of the word before each token, then that of the two words before it, and so on."""
+    starts, before, context = np.cumsum(sizes) - sizes, tokens, np.zeros(len(tokens), np.uint64)
+    for length in range(1, ORDER):
+        before = np.concatenate([[START], before[:-1]])
+        before[starts] = START
+        context = wa.mix(context * np.uint64(31) + before + np.uint64(length))
+        yield context >> np.uint64(64 - CONTEXT_BITS)
+
+
+def owned(contexts: np.ndarray, successors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct contexts, and for each successor its context's place and its own 32-bit hash in one number."""
+    distinct, place = np.unique(contexts, return_inverse=True)
+    return distinct, (place.astype(np.uint64) << HALF) + successors
+
+
+def edges(hashes: np.ndarray, bits: int, ranges: int) -> np.ndarray:
+    """Where each of ``ranges`` equal ranges of hashes begins among the sorted ``hashes``, and the end."""
+    return np.searchsorted((hashes >> np.uint64(bits - 32)) * np.uint64(ranges) >> HALF, np.arange(ranges + 1, dtype=np.uint64))
+
+
+def sequence_counts(docs: DataFrame, ranges: int) -> DataFrame:
+    """Counted sequences in packed runs, by the level and the range of hashes that they belong to."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-
-        def rows() -> pa.RecordBatch:
-            keys, times = np.unique(np.concatenate(held), return_counts=True)
-            part = (wa.mix(keys) % np.uint64(parts)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            out = []
-            for own in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
-                context = (keys[own] >> WORD).astype(np.int64)  # rising, so its steps are small
-                out.append((int(part[own[0]]), packed(np.diff(context, prepend=0)), packed(keys[own] & np.uint64(2**32 - 1)), packed(times[own])))
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], ["part", "context", "word", "n"])
-
-        for batch in batches:
-            for _, data, at in wa.groups(batch):
-                data = wa.fold(data)
-                begin, end, before = wa.pieces(data, at, wa.SPACE)
-                context, token = (x.astype(np.uint64) for x in with_borders(short(wa.hashes(data, begin, end)), np.diff(before)))
-                held += [(context << WORD) + token, context << WORD]
-                size += len(token)
-                if size > 1_500_000:
-                    yield rows()
-                    held, size = [], 0
-        if held:
-            yield rows()
-
-    def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, times = [], []
+        for _, sizes, tokens in token_blocks(batches):
+            words, times = np.unique(tokens, return_counts=True)
+            at = edges(words, WORD_BITS, ranges)
+            rows = [(0, r, packed(np.diff(words[a:b], prepend=np.uint64(0))), None, None, packed(times[a:b]))
+                    for r, (a, b) in enumerate(zip(at, at[1:])) if a < b]
+            for level, contexts in enumerate(contexts_of(tokens, sizes), 1):
+                contexts, keys = owned(contexts, tokens >> np.uint64(WORD_BITS - 32))
+                keys, times = np.unique(keys, return_counts=True)
+                fan = np.bincount((keys >> HALF).astype(np.int64))
+                at = edges(contexts, CONTEXT_BITS, ranges)
+                place = np.concatenate([[0], np.cumsum(fan)])[at]
+                rows += [(level, r, packed(np.diff(contexts[a:b], prepend=np.uint64(0))), packed(fan[a:b]),
+                          packed(keys[c:d] & np.uint64(2**32 - 1)), packed(times[c:d]))
+                         for r, (a, b, c, d) in enumerate(zip(at, at[1:], place, place[1:])) if a < b]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32(), pa.int64(), *[pa.binary()] * 4])],
+                ["level", "range", "keys", "fan", "successors", "times"])
+
+    return docs.select("doc_id", "text").mapInArrow(
+        count, "level int, range bigint, keys binary, fan binary, successors binary, times binary")
+
+
+def build(counts: DataFrame, folder: str) -> tuple[int, int, int]:
+    """Writes the trie's files and returns the numbers of tokens, of distinct ones and of those seen once."""
+
+    def write(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        level, number = (k.as_py() for k in key)
+        keys, successors, times = [], [], []
         for batch in batches:
-            for context, word, n in zip(*[batch.column(c).to_pylist() for c in ("context", "word", "n")]):
-                keys.append((np.cumsum(unpacked(context), dtype=np.uint64) << WORD) + unpacked(word))
-                times.append(unpacked(n))
-        keys, place = np.unique(np.concatenate(keys), return_inverse=True)
-        total = np.bincount(place, np.concatenate(times)).astype(np.int64)
-        often = total >= least
-        yield pa.RecordBatch.from_arrays([pa.array(keys[often].view(np.int64)), pa.array(total[often])], ["key", "n"])
-
-    packs = docs.select("text").mapInArrow(count, "part bigint, context binary, word binary, n binary")
-    return packs.groupBy("part").applyInArrow(add, "key bigint, n bigint")
-
-
-def build(pairs: DataFrame, folder: str) -> list[str]:
-    """Writes the trie's shards, each a range of contexts, and returns their names in order."""
-
-    def write(key: tuple, table: pa.Table) -> pa.Table:
-        store, root = fs.FileSystem.from_uri(folder)
-        store.create_dir(root, recursive=True)
-        keys = table.column("key").to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        name = f"level-{key[0].as_py():02d}"
-        temporary = f"{root}/{name}.{uuid.uuid4().hex}"
-        with store.open_output_stream(temporary, compression=None) as out:
-            out.write(Trie.of(keys[order], table.column("n").to_numpy()[order]).file())
-        store.move(temporary, f"{root}/{name}")
-        return pa.table({"shard": [key[0].as_py()], "name": [name]})
-
-    shard = F.shiftrightunsigned("key", 64 - SHARDS.bit_length() + 1).alias("shard")
-    written = pairs.select(shard, "key", "n").groupBy("shard").applyInArrow(write, "shard bigint, name string").collect()
-    names = dict(map(tuple, written))  # SHARDS rows at most
-    return [names.get(k, "") for k in range(SHARDS)]
-
-
-def text_scores(docs: DataFrame, learn, rarest: float = RAREST) -> DataFrame:
-    """Per row of ``docs``: doc_id, n_tokens, n_known, train_tokens, base_score (add-one unigrams) and score (log10).
+            for own, fan, after, n in zip(*[batch.column(c).to_pylist() for c in ("keys", "fan", "successors", "times")]):
+                own = np.cumsum(unpacked(own), dtype=np.uint64)
+                keys.append(np.repeat(own, unpacked(fan).astype(np.int64)) if level else own)
+                successors.append(unpacked(after).astype(np.uint32) if level else None)
+                times.append(unpacked(n).astype(np.uint32))
+        keys, times, stats = np.concatenate(keys), np.concatenate(times), (0, 0, 0)
+        if level:
+            contexts, keys = owned(keys, np.concatenate(successors))
+            del successors
+        keys, place = np.unique(keys, return_inverse=True)
+        times = np.bincount(place, times).astype(np.int64)
+        if level:
+            arrays = Level.of(contexts, (keys >> HALF).astype(np.int64), keys & np.uint64(2**32 - 1), times)
+        else:
+            arrays, stats = [*Rising.of(keys), times], (int(times.sum()), len(times), int((times == 1).sum()))
+        store_arrays(folder, f"level-{level}-{number}", arrays)
+        yield pa.RecordBatch.from_arrays([pa.array([n]) for n in stats], ["tokens", "types", "once"])
+
+    sums = [F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "types", "once")]
+    return tuple(counts.groupBy("level", "range").applyInArrow(write, "tokens bigint, types bigint, once bigint").agg(*sums).first())
+
+
+def text_scores(docs: DataFrame, learn: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """Per row of ``docs``: doc_id, n_tokens, n_known, train_tokens, base_score (add-one single words) and score (log10).
 
     The model learns from the rows whose doc_id ``learn`` picks: a function of an array of ids
-    (-1: none) that returns booleans. Null texts are empty and have one token, the end. If
-    nothing is learned, all words are unknown.
+    (-1: none) that returns booleans. The share of a word after two others is interpolated with
+    that after one and with its own, each discounted. Null and empty texts have one token, the end.
+    Repeated rows are learned and scored one by one. If nothing is learned, all words are unknown.
     """
-    spark = docs.sparkSession
-    blocks = word_blocks(docs, fold=True, counted=learn)
-
-    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for ids, sizes in zip(batch.column("doc_ids").to_pylist(), batch.column("sizes").to_pylist()):
-                chosen = learn(np.array([-1 if i is None else i for i in ids], np.int64))
-                yield pa.RecordBatch.from_arrays([pa.array([int(np.array(sizes)[chosen].sum())]), pa.array([int(chosen.sum())])], ["words", "texts"])
-
-    learned = blocks.filter("part IS NULL").select("doc_ids", "sizes").mapInArrow(tokens, "words bigint, texts bigint")
-    words, texts = learned.agg(F.coalesce(F.sum("words"), F.lit(0)), F.coalesce(F.sum("texts"), F.lit(0))).first()
-
-    def describe(found: list[bytes], times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        data = np.frombuffer(b"\n".join(found), np.uint8)
-        begin, end, _ = wa.pieces(data, np.array([0, len(data)]), wa.LINE_END)
-        both = np.stack([np.minimum(times, 2**32 - 1), short(wa.hashes(data, begin, end))], 1)
-        return np.full(len(found), 2, np.int64), both.ravel()
-
-    answers = kept(answered(blocks, describe))
-    distinct, once = answers.agg(F.coalesce(F.sum("distinct"), F.lit(0)), F.coalesce(F.sum("once"), F.lit(0))).first()
-    total, types = words + texts, distinct + (texts > 0)
 
     def training(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(pa.array(learn(batch.column("doc_id").fill_null(-1).to_numpy())))
 
-    folder = f"{shared_dir(spark)}/ngrams-{uuid.uuid4().hex}"
+    folder = f"{shared_dir(docs.sparkSession)}/ngrams-{uuid.uuid4().hex}"
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges = size // RANGE_BYTES + 1
     taught = docs.select("doc_id", "text").mapInArrow(training, "doc_id bigint, text string")
-    names = build(pair_counts(taught, max(2, math.ceil(total * rarest))), folder)
+    total, types, once = build(sequence_counts(taught, ranges), folder)
     unseen = min(0.5, max(once, 1) / max(total, 2))  # Good-Turing: what was seen once tells how much is still unseen
 
-    def score(doc_ids, sizes, sequence, start, length, values) -> dict:
-        store, root = fs.FileSystem.from_uri(folder)
-        times, hashed = (values[start[sequence] + k] for k in (0, 1)) if len(sequence) else (sequence, sequence)
-        context, token = with_borders(hashed, sizes)
-        ends = np.cumsum(sizes + 1)
-        seen = np.full(len(token), texts, np.int64)
-        inner = np.ones(len(token), bool)
-        inner[ends - 1] = False
-        seen[inner] = times
-        single = np.where(seen > 0, (1 - unseen) * seen / max(total, 1), unseen)
-        keys, place = np.unique((context << 32) + token, return_inverse=True)
+    def word_counts(tokens: np.ndarray) -> np.ndarray:
+        words, place = np.unique(tokens, return_inverse=True)
+        times, at = np.zeros(len(words), np.int64), edges(words, WORD_BITS, ranges)
+        for r in np.flatnonzero(np.diff(at)):
+            if arrays := mapped_arrays(folder, f"level-0-{r}"):
+                found = Rising(*arrays[:4]).find(words[at[r]:at[r + 1]])
+                times[at[r]:at[r + 1]] = np.where(found >= 0, arrays[4][found], 0)
+        return times[place]
+
+    def after(level: int, contexts: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        contexts, keys = owned(contexts, tokens >> np.uint64(WORD_BITS - 32))
+        keys, place = np.unique(keys, return_inverse=True)
+        owner, successors = (keys >> HALF).astype(np.int64), keys & np.uint64(2**32 - 1)
         share, rest = np.zeros(len(keys)), np.ones(len(keys))
-        edges = np.searchsorted(keys.view(np.uint64), np.arange(SHARDS + 1, dtype=object) * (2**64 // SHARDS) - (np.arange(SHARDS + 1) == SHARDS))
-        for k, name in enumerate(names):
-            own = slice(edges[k], edges[k + 1])
-            if name and edges[k] < edges[k + 1]:
-                share[own], rest[own] = Trie.mapped(store, f"{root}/{name}").look_up(keys[own] >> 32 & 2**32 - 1, keys[own] & 2**32 - 1)
-        sums = lambda x: np.diff(np.concatenate([[0], np.cumsum(x)])[np.concatenate([[0], ends])])
-        return {
-            "doc_id": doc_ids, "n_tokens": sizes + 1, "n_known": sums((seen > 0).astype(np.int64)),
-            "train_tokens": np.full(len(sizes), total), "base_score": sums(np.log10((seen + 1) / (total + types + 1))),
-            "score": sums(np.log10(share[place] + rest[place] * single)),
-        }
-
-    return assembled(blocks, answers, score, "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
+        at = edges(contexts, CONTEXT_BITS, ranges)
+        own = np.searchsorted(owner, at)
+        for r in np.flatnonzero(np.diff(at)):
+            if arrays := mapped_arrays(folder, f"level-{level}-{r}"):
+                mine = slice(own[r], own[r + 1])
+                share[mine], rest[mine] = Level(arrays).look_up(contexts[at[r]:at[r + 1]], owner[mine] - at[r], successors[mine])
+        return share[place], rest[place]
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, sizes, tokens in token_blocks(batches):
+            seen = word_counts(tokens)
+            p = np.where(seen > 0, (1 - unseen) * seen / max(total, 1), unseen)
+            for level, contexts in enumerate(contexts_of(tokens, sizes), 1):
+                share, rest = after(level, contexts, tokens)
+                p = share + rest * p
+            sums = lambda x: np.add.reduceat(x, np.cumsum(sizes) - sizes)
+            columns = [np.array(ids, object), sizes, sums((seen > 0).astype(np.int64)), np.full(len(ids), total),
+                       sums(np.log10((seen + 1) / (total + types + 1))), sums(np.log10(p))]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names)
+
+    names = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    kinds = [*[pa.int64()] * 4, *[pa.float64()] * 2]
+    schema = "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
+    return docs.select("doc_id", "text").mapInArrow(score, schema)
 
 
 def _learned(ids: np.ndarray) -> np.ndarray:

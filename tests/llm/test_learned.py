@@ -3,13 +3,15 @@
 import math
 import os
 import random
+import re
 import sys
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
 
 sys.path.insert(0, os.path.dirname(__file__))
-from rows import documents, sentence, texts
+from rows import ASCII_SPACE, FOLD, documents, sentence, texts
 
 from spendlens.llm import line_alignment, ngram_trie, paragraph_dedup, toxicity
 
@@ -101,9 +103,9 @@ def test_factors_learn_pairs_that_single_terms_miss():
 
 def test_rising_sequences_find_what_they_hold():
     rng = np.random.default_rng(0)
-    for top, n in ((50, 30), (2**40, 1000), (2**62, 5), (2**33, 5000)):
+    for top, n in ((50, 30), (2**40, 1000), (2**61, 5), (2**33, 5000), (1, 1)):
         values = np.unique(rng.integers(0, top, n)).astype(np.uint64)
-        rising = ngram_trie.Rising.of(values)
+        rising = ngram_trie.Rising(*ngram_trie.Rising.of(values))
         assert (rising.get(np.arange(len(values))) == values.astype(np.int64)).all()
         asked = np.unique(np.concatenate([values.astype(np.int64), rng.integers(0, 2 * top, 500)]))
         place = rising.find(asked)
@@ -125,3 +127,36 @@ def test_text_scores(spark):
     for i, own in words.items():
         base = sum(math.log10((seen.count(w) + 1) / (len(seen) + len(set(seen)) + 1)) for w in own)
         assert (got[i].n_tokens, got[i].train_tokens) == (len(own), len(seen)) and math.isclose(got[i].base_score, base)
+
+
+def test_text_scores_equal_plain_counting(spark):
+    values = [v for v in texts() if v is None or len(v) < 3000] + ["a b a b c", "a b a b c", "b a"]
+    got = {r.doc_id: r for r in ngram_trie.text_scores(documents(spark, values), lambda ids: ids % 5 != 0).collect()}
+    cut = lambda v: [*re.findall(ASCII_SPACE, (v or "").translate(FOLD)), None]
+    counts = Counter()  # of sequences of one to three words, by (words before, word)
+    for i, own in enumerate(map(cut, values)):
+        for k, word in enumerate(own if i % 5 else []):
+            before = ("<", "<", *own)[k:k + 2]
+            counts.update([((), word), (before[1:], word), (before, word)])
+    total, fan = Counter(), Counter()
+    for (before, _), n in counts.items():
+        total[before] += n
+        fan[before] += 1
+    unseen = min(0.5, sum(n == 1 for (before, _), n in counts.items() if not before) / total[()])
+    for i, own in enumerate(map(cut, values)):
+        score = 0.0
+        for k, word in enumerate(own):
+            n, before = counts[(), word], ("<", "<", *own)[k:k + 2]
+            p = (1 - unseen) * n / total[()] if n else unseen
+            for b in (before[1:], before):
+                if total[b]:
+                    p = max(counts[b, word] - 0.75, 0) / total[b] + 0.75 * fan[b] / total[b] * p
+            score += math.log10(p)
+        # each of a word's factors is rounded to a 24th of a decade
+        assert abs(got[i].score - score) <= len(own) * 2.01 / 48, i
+
+
+def test_text_scores_without_anything_to_learn_from(spark):
+    got = ngram_trie.text_scores(documents(spark, ["a b", None]), lambda ids: ids < 0).collect()
+    assert sorted((r.n_tokens, r.n_known, r.train_tokens) for r in got) == [(1, 0, 0), (3, 0, 0)] and all(r.score < 0 for r in got)
+    assert ngram_trie.text_scores(documents(spark).limit(0), lambda ids: ids > 0).count() == 0
