@@ -27,7 +27,7 @@ from spendlens.llm.shared import read, shared_dir
 #: Words in the longest sequences.
 ORDER = 3
 #: Text whose sequences one file of each level holds.
-RANGE_BYTES = 32 << 20
+RANGE_BYTES = 12 << 20
 #: Texts are counted and scored in blocks of about so many tokens.
 BLOCK_TOKENS = 1_500_000
 DISCOUNT = 0.75
@@ -273,7 +273,8 @@ def build(counts: DataFrame, folder: str) -> tuple[int, int, int]:
                 times.append(unpacked(n).astype(np.uint32))
         keys, times, stats = np.concatenate(keys), np.concatenate(times), (0, 0, 0)
         if level:
-            contexts, keys = owned(keys, np.concatenate(successors))
+            successors = np.concatenate(successors)
+            contexts, keys = owned(keys, successors)
             del successors
         keys, place = np.unique(keys, return_inverse=True)
         times = np.bincount(place, times).astype(np.int64)
