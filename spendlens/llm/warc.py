@@ -1,9 +1,10 @@
 """Web pages as WARC archives: a sharded writer with the same files for the same input, and a reader.
 
-Pages are sorted by id over all tasks. Each task writes its range to files of bounded compressed
-size under temporary names, moves each to its final name when it is whole, and reports it; the
-reports are the manifest. Readers take the files in the manifest, so what a lost task left behind
-is never read. A task that runs again writes the same bytes.
+Pages are sorted by id and cut into ranges, whose borders follow from exact sums of sizes and so
+are the same in every run. Each range is written to files of bounded compressed size under
+temporary names; each file is moved to its final name when it is whole, and reported; the reports
+are the manifest. Readers take the files in the manifest, so what a lost task left behind is never
+read. A task that runs again writes the same bytes.
 """
 
 from __future__ import annotations
@@ -15,15 +16,19 @@ import zlib
 from collections.abc import Iterator
 from urllib.parse import quote
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendlens.llm.shared import kept, read, shared_dir
 
-FILE_BYTES = 64 << 20
+FILE_BYTES = 32 << 20
+#: A range, the work of one task, holds so many times that much html before compression.
+RANGE_FILES = 2
 #: Equal payloads shorter than this are stored again instead of referred to.
 LEAST_REVISIT = 100
 DATE = "2026-01-01T00:00:00Z"
@@ -61,6 +66,23 @@ def revisits(pages: DataFrame) -> DataFrame:
     return digests.join(firsts, "digest").filter("page_id > refers_to").select("page_id", "refers_to").distinct()
 
 
+def range_starts(pages: DataFrame, most: int) -> list[int]:
+    """The first page_id of each range of about ``most`` bytes; one number per range.
+
+    Spark samples the borders of its own ranges anew each time. They only serve to add up sizes
+    here: how much html lies before a page doesn't depend on them.
+    """
+    size = F.sum(F.coalesce(F.octet_length("html"), F.lit(0)) + 500).alias("size")
+    sizes = pages.filter("page_id IS NOT NULL").groupBy("page_id").agg(size).repartitionByRange("page_id")
+    sizes = kept(sizes.withColumn("part", F.spark_partition_id()))
+    before = sizes.groupBy("part").agg(F.sum("size").alias("whole")).withColumn(  # one row per partition
+        "before", F.sum("whole").over(Window.orderBy("part")) - F.col("whole"))
+    running = F.sum("size").over(Window.partitionBy("part").orderBy("page_id")) - F.col("size")
+    number = F.floor((F.col("before") + F.col("running")) / most)
+    firsts = sizes.withColumn("running", running).join(before, "part").groupBy(number.alias("number")).agg(F.min("page_id").alias("id"))
+    return sorted(r["id"] for r in firsts.select("id").collect())
+
+
 def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Writes ``pages`` (page_id, url, html) to ``folder`` and returns the manifest (file, records, bytes).
 
@@ -70,8 +92,17 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES)
     notes = revisits(pages).select("page_id", F.lit(0).alias("kind"), F.lit(None).cast("string").alias("url"),
                                    F.lit(None).cast("string").alias("html"), "refers_to")
     rows = pages.select("page_id", F.lit(1).alias("kind"), "url", "html", F.lit(None).cast("bigint").alias("refers_to"))
+    later = np.array(range_starts(pages, RANGE_FILES * file_bytes)[1:], np.int64)
+
+    @F.pandas_udf("int")
+    def range_of(page_id: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(later, page_id, "right"))
+
     # what is known about a page travels as a row in front of it, so the pages move only once
-    ordered = rows.unionByName(notes).repartitionByRange("page_id").sortWithinPartitions("page_id", "kind", "url", "html")
+    ordered = (
+        rows.unionByName(notes).withColumn("range", range_of(F.coalesce("page_id", F.lit(-(2**63)))))
+        .repartitionById(len(later) + 1, "range").sortWithinPartitions("page_id", "kind", "url", "html")
+    )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
@@ -85,12 +116,12 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES)
             done.append((name, records, size))
 
         for batch in batches:
-            for page_id, kind, url, html, refers_to in zip(*[c.to_pylist() for c in batch.columns]):
+            for page_id, kind, url, html, refers_to, own in zip(*[c.to_pylist() for c in batch.columns]):
                 if not kind:
                     note = (page_id, refers_to)
                     continue
                 if out is None:
-                    name, records, size = f"pages-{task.partitionId():05d}-{number:04d}.warc.gz", 0, 0
+                    name, records, size = f"pages-{own:06d}-{number:04d}.warc.gz", 0, 0
                     temporary = f"{root}/_temporary/{name}.{task.taskAttemptId()}"
                     out, number = store.open_output_stream(temporary, compression=None), number + 1
                 payload = (html or "").encode()
