@@ -103,10 +103,10 @@ def rule_failures(m: DataFrame) -> dict[str, Column]:
 def host_verdicts(measures: DataFrame, host: str, limit: float = HOST_LIMIT) -> DataFrame:
     """One row per host and rule: documents, failures, shrunk rate, and whether the host is rejected for it.
 
-    The prior of a rule is the beta distribution with the mean and variance of its host rates
-    (method of moments). A host of three documents therefore stays near the corpus rate, while
-    a host of millions keeps its own. Hosts are counted before anything is moved, so the size
-    of a host does not matter.
+    The prior of a rule is a beta distribution fitted to the hosts by moments: it is as wide as
+    their rates differ beyond what chance alone does to hosts of their sizes. A host of three
+    documents therefore stays near the corpus rate, while a host of millions keeps its own.
+    Hosts are counted before anything is moved, so the size of a host does not matter.
     """
     rules = rule_failures(measures)
     counts = (
@@ -117,14 +117,17 @@ def host_verdicts(measures: DataFrame, host: str, limit: float = HOST_LIMIT) ->
     long = counts.select("host", "n", F.explode(F.array(*[
         F.struct(F.lit(k).alias("rule"), F.col(k).alias("failed")) for k in rules
     ])).alias("r")).select("host", "n", "r.rule", "r.failed")
-    rate = F.col("failed") / F.col("n")
+    n, mean, chance = F.col("docs"), F.col("mean"), F.col("hosts") - 1
+    # the share of the variance of single documents that lies between hosts, from size-weighted squares
+    between = F.try_divide(
+        F.col("squares") - n * mean * mean - mean * (1 - mean) * chance, mean * (1 - mean) * (n - F.col("sizes") / n - chance))
     prior = long.groupBy("rule").agg(
-        (F.sum("failed") / F.sum("n")).alias("mean"), F.coalesce(F.var_samp(rate), F.lit(0.0)).alias("var")
+        (F.sum("failed") / F.sum("n")).alias("mean"), F.sum("n").cast("double").alias("docs"), F.count(F.lit(1)).alias("hosts"),
+        F.sum(F.col("failed") * F.col("failed") / F.col("n")).alias("squares"), F.sum(F.col("n").cast("double") * F.col("n")).alias("sizes"),
     ).select(
         "rule", "mean",
-        # alpha + beta, at least one document's worth; hosts that do not differ give a strong prior
-        F.when(F.col("var") > 0, F.greatest(F.col("mean") * (1 - F.col("mean")) / F.col("var") - 1, F.lit(1.0)))
-        .otherwise(F.lit(1000.0)).alias("weight"),
+        # alpha + beta, at least one document's worth; hosts that differ by chance only give a strong prior
+        F.when(between > 0.001, F.greatest(1 / between - 1, F.lit(1.0))).otherwise(F.lit(1000.0)).alias("weight"),
     )
     shrunk = (F.col("failed") + F.col("mean") * F.col("weight")) / (F.col("n") + F.col("weight"))
     return long.join(F.broadcast(prior), "rule").select(  # one row per rule
