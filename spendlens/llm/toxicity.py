@@ -20,7 +20,6 @@ from spendlens.llm.shared import read
 #: The model is fitted to at most so many labelled documents, those with the smallest hashed ids.
 SAMPLE = 16_000
 HASH_BITS = 20
-TERMS = 1024
 FACTORS = 4
 EPOCHS = 30
 _BETWEEN = wa.table(lambda b: b < 48 or 58 <= b < 97 or 123 <= b < 128)
@@ -68,15 +67,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, size: int = SAMPLE) -> t
 
 
 def fit(toxic: np.ndarray, cells: list[np.ndarray]) -> Model:
-    """Logistic loss and AdaGrad on the terms that tell most about the label. Without both labels, the share is the score."""
+    """Logistic loss and AdaGrad on every term that tells about the label more than chance would.
+
+    With one label only, its share is the score; with none, the score is 1/4.
+    """
     n, positive = len(toxic), float(toxic.sum())
-    share = (positive + 0.5) / (n + 1)
+    share = (positive + 0.5) / (n + 2)
     count = lambda chosen: np.bincount(np.concatenate([np.zeros(0, np.int64), *chosen]), minlength=1 << HASH_BITS)
     inside, everywhere = count([c for c, t in zip(cells, toxic) if t]), count(cells)
     expected = everywhere * share
     gain = np.where(everywhere > 2, (inside - expected) ** 2 / np.maximum(expected * (1 - share), 1e-9), 0)
-    best = np.argsort(-gain, kind="stable")[:TERMS]
-    best = best[gain[best] > 10.8]  # chi-squared at 0.1 %
+    best = np.flatnonzero(gain > 10.8)  # chi-squared at 0.1 %
     place = np.full(1 << HASH_BITS, -1, np.int32)
     place[best] = np.arange(len(best))
     rng = np.random.default_rng(0)
@@ -107,10 +108,11 @@ def fit(toxic: np.ndarray, cells: list[np.ndarray]) -> Model:
 
 def scored(docs: DataFrame, model: Model) -> DataFrame:
     """(doc_id, score) of each row; null and empty texts get the score of a text without known terms."""
-    shared_model = docs.sparkSession.sparkContext.broadcast(model)  # some megabytes, whatever the data
+    # some megabytes, whatever the data; plain arrays, so that executors can read them without this package
+    parts = docs.sparkSession.sparkContext.broadcast((model.place, model.bias, model.weights, model.vectors))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared_model.value
+        model = Model(*parts.value)
         for batch in batches:
             for rows, cells in hashed_terms(batch):
                 terms = [t[t >= 0] for t in (model.place[c] for c in cells)]

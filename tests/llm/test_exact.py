@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 sys.path.insert(0, os.path.dirname(__file__))
 from rows import ASCII_SPACE, FOLD, SCHEMA, documents, texts
@@ -161,6 +162,24 @@ def test_archives_hold_every_page(spark, out_dir):
     assert read("a") == read("b")
 
 
+def test_archives_are_the_same_in_every_run(spark, out_dir):
+    pages = spark.range(3000).select(
+        (F.col("id") * F.col("id")).alias("page_id"), F.lit("http://x").alias("url"), F.repeat(F.sha2(F.col("id").cast("string"), 256), 5).alias("html"))
+    held = []
+    for run, parts in (("a", 3), ("b", 7)):
+        manifest = warc.write_archives(pages.repartition(parts), f"{out_dir}/{run}", file_bytes=50_000)
+        held.append({r.file: open(f"{out_dir}/{run}/{r.file}", "rb").read() for r in manifest.collect()})
+    assert held[0] == held[1] and len(held[0]) > 8
+    assert manifest.agg({"records": "sum"}).first()[0] == 3000
+
+
+def test_hosts_of_one_document_are_not_rejected_for_it(spark):
+    words = lambda i, n: " ".join(f"word{i}x{k}" for k in range(n))
+    rows = [(i, words(i, 30) + (" #####" * 12 if i % 10 == 0 else ""), f"host{i}") for i in range(300)]
+    got = quality.judge(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))
+    assert got.filter("kept").count() + got.filter("base_failed").count() == 300
+
+
 @pytest.mark.parametrize("operator", [
     quality.judge, quality.keep_good, jaccard_join.similar_groups, jaccard_join.one_of_each_group,
 ])

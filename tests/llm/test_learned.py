@@ -91,6 +91,13 @@ def test_toxicity_on_texts_it_has_not_seen(spark):
     assert all((got[i] >= 0.5) == toxic[i] for i in range(300, 400)) and all(0 <= s < 0.5 for s in (got[400], got[401]))
 
 
+def test_without_labels_nothing_is_called_toxic(spark):
+    labels = spark.createDataFrame([], "doc_id bigint, toxic int")
+    docs = documents(spark, ["some text", None])
+    model = toxicity.fit(*toxicity.labelled_sample(docs, labels))
+    assert [r.score for r in toxicity.scored(docs, model).collect()] == [0.25, 0.25]
+
+
 def test_factors_learn_pairs_that_single_terms_miss():
     rng = np.random.default_rng(1)
     a, b = rng.random((2, 4000)) < 0.5
