@@ -29,7 +29,7 @@ ORDER = 3
 #: Text whose sequences one file of each level holds.
 RANGE_BYTES = 12 << 20
 #: Texts are counted and scored in blocks of about so many tokens.
-BLOCK_TOKENS = 1_500_000
+BLOCK_TOKENS = 1_000_000
 DISCOUNT = 0.75
 #: Log-probabilities are kept as steps of 1/STEPS of a decade, in one byte.
 STEPS = 24
@@ -233,11 +233,12 @@ def edges(hashes: np.ndarray, bits: int, ranges: int) -> np.ndarray:
     return np.searchsorted((hashes >> np.uint64(bits - 32)) * np.uint64(ranges) >> HALF, np.arange(ranges + 1, dtype=np.uint64))
 
 
-def sequence_counts(docs: DataFrame, ranges: int) -> DataFrame:
+def sequence_counts(docs: DataFrame, learn: Callable[[np.ndarray], np.ndarray], ranges: int) -> DataFrame:
     """Counted sequences in packed runs, by the level and the range of hashes that they belong to."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, sizes, tokens in token_blocks(batches):
+        taught = (b.filter(pa.array(learn(b.column("doc_id").fill_null(-1).to_numpy()), pa.bool_())) for b in batches)
+        for _, sizes, tokens in token_blocks(taught):
             words, times = np.unique(tokens, return_counts=True)
             at = edges(words, WORD_BITS, ranges)
             rows = [(0, r, packed(np.diff(words[a:b], prepend=np.uint64(0))), None, None, packed(times[a:b]))
@@ -298,15 +299,10 @@ def text_scores(docs: DataFrame, learn: Callable[[np.ndarray], np.ndarray]) -> D
     Repeated rows are learned and scored one by one. If nothing is learned, all words are unknown.
     """
 
-    def training(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(learn(batch.column("doc_id").fill_null(-1).to_numpy())))
-
     folder = f"{shared_dir(docs.sparkSession)}/ngrams-{uuid.uuid4().hex}"
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = size // RANGE_BYTES + 1
-    taught = docs.select("doc_id", "text").mapInArrow(training, "doc_id bigint, text string")
-    total, types, once = build(sequence_counts(taught, ranges), folder)
+    total, types, once = build(sequence_counts(docs, learn, ranges), folder)
     unseen = min(0.5, max(once, 1) / max(total, 2))  # Good-Turing: what was seen once tells how much is still unseen
 
     def word_counts(tokens: np.ndarray) -> np.ndarray:
@@ -337,7 +333,8 @@ def text_scores(docs: DataFrame, learn: Callable[[np.ndarray], np.ndarray]) -> D
             p = np.where(seen > 0, (1 - unseen) * seen / max(total, 1), unseen)
             for level, contexts in enumerate(contexts_of(tokens, sizes), 1):
                 share, rest = after(level, contexts, tokens)
-                p = share + rest * p
+                p *= rest
+                p += share
             sums = lambda x: np.add.reduceat(x, np.cumsum(sizes) - sizes)
             columns = [np.array(ids, object), sizes, sums((seen > 0).astype(np.int64)), np.full(len(ids), total),
                        sums(np.log10((seen + 1) / (total + types + 1))), sums(np.log10(p))]
