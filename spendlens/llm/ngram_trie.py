@@ -34,7 +34,7 @@ DISCOUNT = 0.75
 #: Log-probabilities are kept as steps of 1/STEPS of a decade, in one byte.
 STEPS = 24
 START, END = np.uint64(1), np.uint64(2 << 30)  # stand for the borders of a text among the 62-bit word hashes
-WORD_BITS, CONTEXT_BITS = 62, 48
+WORD_BITS = 62
 HALF = np.uint64(32)
 _ONES = np.uint64(0x0101010101010101)
 _TOPS = np.uint64(0x8080808080808080)
@@ -212,14 +212,19 @@ def token_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, np.n
         yield ids, np.concatenate(sizes), np.concatenate(held)
 
 
-def contexts_of(tokens: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
+def context_bits(ranges: int) -> int:
+    """Bits of a context's hash: 36 within its range, so two contexts are as rarely taken for one in large corpora as in small ones."""
+    return 36 + ranges.bit_length()
+
+
+def contexts_of(tokens: np.ndarray, sizes: np.ndarray, bits: int) -> Iterator[np.ndarray]:
     """The hash of the word before each token, then that of the two words before it, and so on."""
     starts, before, context = np.cumsum(sizes) - sizes, tokens, np.zeros(len(tokens), np.uint64)
     for length in range(1, ORDER):
         before = np.concatenate([[START], before[:-1]])
         before[starts] = START
         context = wa.mix(context * np.uint64(31) + before + np.uint64(length))
-        yield context >> np.uint64(64 - CONTEXT_BITS)
+        yield context >> np.uint64(64 - bits)
 
 
 def owned(contexts: np.ndarray, successors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -243,11 +248,11 @@ def sequence_counts(docs: DataFrame, learn: Callable[[np.ndarray], np.ndarray],
             at = edges(words, WORD_BITS, ranges)
             rows = [(0, r, packed(np.diff(words[a:b], prepend=np.uint64(0))), None, None, packed(times[a:b]))
                     for r, (a, b) in enumerate(zip(at, at[1:])) if a < b]
-            for level, contexts in enumerate(contexts_of(tokens, sizes), 1):
+            for level, contexts in enumerate(contexts_of(tokens, sizes, context_bits(ranges)), 1):
                 contexts, keys = owned(contexts, tokens >> np.uint64(WORD_BITS - 32))
                 keys, times = np.unique(keys, return_counts=True)
                 fan = np.bincount((keys >> HALF).astype(np.int64))
-                at = edges(contexts, CONTEXT_BITS, ranges)
+                at = edges(contexts, context_bits(ranges), ranges)
                 place = np.concatenate([[0], np.cumsum(fan)])[at]
                 rows += [(level, r, packed(np.diff(contexts[a:b], prepend=np.uint64(0))), packed(fan[a:b]),
                           packed(keys[c:d] & np.uint64(2**32 - 1)), packed(times[c:d]))
@@ -319,7 +324,7 @@ def text_scores(docs: DataFrame, learn: Callable[[np.ndarray], np.ndarray]) -> D
         keys, place = np.unique(keys, return_inverse=True)
         owner, successors = (keys >> HALF).astype(np.int64), keys & np.uint64(2**32 - 1)
         share, rest = np.zeros(len(keys)), np.ones(len(keys))
-        at = edges(contexts, CONTEXT_BITS, ranges)
+        at = edges(contexts, context_bits(ranges), ranges)
         own = np.searchsorted(owner, at)
         for r in np.flatnonzero(np.diff(at)):
             if arrays := mapped_arrays(folder, f"level-{level}-{r}"):
@@ -331,7 +336,7 @@ def text_scores(docs: DataFrame, learn: Callable[[np.ndarray], np.ndarray]) -> D
         for ids, sizes, tokens in token_blocks(batches):
             seen = word_counts(tokens)
             p = np.where(seen > 0, (1 - unseen) * seen / max(total, 1), unseen)
-            for level, contexts in enumerate(contexts_of(tokens, sizes), 1):
+            for level, contexts in enumerate(contexts_of(tokens, sizes, context_bits(ranges)), 1):
                 share, rest = after(level, contexts, tokens)
                 p *= rest
                 p += share
