@@ -34,13 +34,15 @@ from spendlens.sources.tables import RAW_LEDGER_SCHEMA
 from spendlens.streaming.state import CurrentRows
 
 
-def raw_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The landing folder as a stream of raw rows, files taken oldest first."""
-    return (
-        spark.readStream.schema(RAW_LEDGER_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-    )
+#: Files that wait are read together up to this size. Every batch has costs of its own, whatever it holds, so
+#: their number follows the amount of data and not the number of files that it lies in. In bytes.
+BATCH_SIZE = 1 << 30
+
+
+def raw_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """The landing folder as a stream of raw rows, files taken oldest first: up to ``BATCH_SIZE``, or so many, at a time."""
+    limit = ("maxBytesPerTrigger", BATCH_SIZE) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.schema(RAW_LEDGER_SCHEMA).option(*limit).parquet(landing_dir)
 
 
 def run_stream(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str = "append") -> None:
@@ -70,7 +72,7 @@ TYPED_SCHEMA = (
 
 
 def ledger_stream_ingest(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                         cfg: Config = DEFAULT, files_per_batch: int = 1) -> DataFrame:
+                         cfg: Config = DEFAULT, files_per_batch: int | None = None) -> DataFrame:
     """Append every arriving raw row to the typed ledger, and unreadable rows to the quarantine."""
     typed_path, quarantine_path = f"{out_dir}/typed_ledger", f"{out_dir}/quarantine"
 
@@ -94,7 +96,7 @@ DAILY_SCHEMA = "ledger_id bigint, day date, amount decimal(28,2), entries bigint
 
 
 def daily_spend_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                       cfg: Config = DEFAULT, files_per_batch: int = 1) -> DataFrame:
+                       cfg: Config = DEFAULT, files_per_batch: int | None = None) -> DataFrame:
     """Running discretionary spend per (ledger, day); late rows reopen their own day."""
     typed = ledger_ops.clean_ledger(raw_stream(spark, landing_dir, files_per_batch), cfg, extra=("loaded_at",))
     per_day = (
@@ -115,7 +117,7 @@ def daily_spend_stream(spark: SparkSession, landing_dir: str, out_dir: str, chec
 
 
 def large_event_alerts_stream(spark: SparkSession, landing_dir: str, sheet_params: DataFrame, out_dir: str,
-                              checkpoint_dir: str, cfg: Config = DEFAULT, files_per_batch: int = 1) -> DataFrame:
+                              checkpoint_dir: str, cfg: Config = DEFAULT, files_per_batch: int | None = None) -> DataFrame:
     """Alert on each arriving discretionary expense above its ledger's stored threshold."""
     thresholds = (
         sheets.params_latest(sheet_params)
@@ -168,7 +170,7 @@ def day_patterns(spark: SparkSession, out_dir: str) -> CurrentRows:
 
 
 def pattern_assign_stream(spark: SparkSession, landing_dir: str, sheet_centroids: DataFrame, out_dir: str,
-                          checkpoint_dir: str, cfg: Config = DEFAULT, files_per_batch: int = 1) -> DataFrame:
+                          checkpoint_dir: str, cfg: Config = DEFAULT, files_per_batch: int | None = None) -> DataFrame:
     """Label days with stored patterns as entries arrive; ``day_patterns`` reads the labels after any batch."""
     typed = ledger_ops.clean_ledger(raw_stream(spark, landing_dir, files_per_batch), cfg)
     model = pattern_ops.centroid_model(sheets.centroid_sheet_read(sheet_centroids))
@@ -197,7 +199,7 @@ def goal_results(spark: SparkSession, out_dir: str) -> CurrentRows:
 
 
 def goal_progress_stream(spark: SparkSession, landing_dir: str, sheet_goals: DataFrame, as_of, out_dir: str,
-                         checkpoint_dir: str, cfg: Config = DEFAULT, files_per_batch: int = 1) -> DataFrame:
+                         checkpoint_dir: str, cfg: Config = DEFAULT, files_per_batch: int | None = None) -> DataFrame:
     """Month-to-date goal progress, kept current as entries arrive; ``goal_results`` reads it after any batch.
 
     The state counts entries by discretionary amount, from which a ledger's threshold follows

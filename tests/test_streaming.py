@@ -39,9 +39,9 @@ def test_daily_spend_resumes_without_double_counting(spark, out_dir):
     landing, out, ckpt = (os.path.join(out_dir, x) for x in ("landing", "out", "ckpt"))
     half = len(rows) // 2
     _land(spark, rows[:half], landing + "/a", 3)
-    stream_jobs.daily_spend_stream(spark, landing + "/*/*", out, ckpt)
+    stream_jobs.daily_spend_stream(spark, landing + "/*/*", out, ckpt, files_per_batch=1)
     _land(spark, rows[half:], landing + "/b", 4)
-    got = stream_jobs.daily_spend_stream(spark, landing + "/*/*", out, ckpt)
+    got = stream_jobs.daily_spend_stream(spark, landing + "/*/*", out, ckpt, files_per_batch=1)
     expected = {}
     for r in ledger.clean_ledger(raw_rows(spark, rows), extra=("loaded_at",)).collect():
         if r.discretionary and r.ts is not None:
@@ -62,6 +62,14 @@ def test_stream_ingest_equals_batch_ingest(spark, out_dir):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, batch.collect()))
 
 
+def test_small_files_are_read_in_one_batch(spark, out_dir):
+    rows = _arrivals(spark)
+    landing, out, ckpt = (os.path.join(out_dir, x) for x in ("landing", "out", "ckpt"))
+    _land(spark, rows, landing, 6)
+    assert stream_jobs.daily_spend_stream(spark, landing + "/*", out, ckpt).count() > 0
+    assert os.listdir(f"{out}/daily_spend/changes") == ["batch_id=0"]
+
+
 def test_current_rows_survive_replays_and_compaction(spark, out_dir):
     rows = lambda *r: spark.createDataFrame(r, "k int, v int")
     table = CurrentRows(spark, f"{out_dir}/t", ["k"], "k int, v int", every=3)
@@ -86,7 +94,7 @@ def test_goal_progress_is_current_after_every_stop(spark, out_dir):
     landing, out, ckpt = (os.path.join(out_dir, x) for x in ("landing", "out", "ckpt"))
     for part in (slice(0, 25), slice(25, None)):
         _land(spark, rows[part], f"{landing}/{part.start}", 3)
-        got = stream_jobs.goal_progress_stream(spark, landing + "/*/*", goal_rows, as_of, out, ckpt)
+        got = stream_jobs.goal_progress_stream(spark, landing + "/*/*", goal_rows, as_of, out, ckpt, files_per_batch=1)
         seen = LedgerFrames(spark, "unused", raw=raw_rows(spark, rows[:part.stop]))
         batch = goals.goal_progress(goal_rows, seen.typed, seen.thresholds, as_of)
         assert sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.collect()))
@@ -102,7 +110,7 @@ def test_day_labels_are_current_after_every_stop(spark, out_dir):
     model = patterns.centroid_model(sheets.centroid_sheet_read(sheet))
     for part in (slice(0, 25), slice(25, None)):
         _land(spark, rows[part], f"{landing}/{part.start}", 2)
-        got = stream_jobs.pattern_assign_stream(spark, landing + "/*/*", sheet, out, ckpt)
+        got = stream_jobs.pattern_assign_stream(spark, landing + "/*/*", sheet, out, ckpt, files_per_batch=1)
         seen = LedgerFrames(spark, "unused", raw=raw_rows(spark, rows[:part.stop]))
         batch = patterns.assign_pattern(habitual_by_day(seen.classified, ("category",)), seen.daily, model)
         assert sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.select("ledger_id", "day", "cluster", "distance").collect()))
