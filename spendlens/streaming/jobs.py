@@ -149,11 +149,10 @@ def _follow(state: CurrentRows, results: CurrentRows, derive: Callable[[DataFram
     """
 
     def write(changed: DataFrame, batch_id: int) -> None:
-        changed.persist()
         state.put(changed, batch_id)
-        ledgers = changed.select("ledger_id").distinct()
+        # from the stored rows: every further use of ``changed`` could run the stream's own aggregation again
+        ledgers = state.changed_in(batch_id).select("ledger_id").distinct()
         results.put(derive(state.current().join(ledgers, "ledger_id", "left_semi"), ledgers), batch_id)
-        changed.unpersist()
 
     return write
 

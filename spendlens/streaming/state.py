@@ -24,6 +24,10 @@ class CurrentRows:
         if batch_id % self.every == self.every - 1:
             self._read().write.mode("overwrite").parquet(f"{self.path}/compacted/upto={batch_id}")
 
+    def changed_in(self, batch_id: int) -> DataFrame:
+        """The rows that one batch wrote."""
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/changes/batch_id={batch_id}")
+
     def current(self) -> DataFrame:
         return self._read().drop("batch_id")
 

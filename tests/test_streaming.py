@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from helpers import EXPENSE_LABEL, INCOME_LABEL, raw_rows
 from spendlens.operators import goals, ledger, patterns
 from spendlens.operators.daily import habitual_by_day
@@ -70,6 +72,29 @@ def test_small_files_are_read_in_one_batch(spark, out_dir):
     assert os.listdir(f"{out}/daily_spend/changes") == ["batch_id=0"]
 
 
+def test_following_results_run_the_aggregation_once(spark, out_dir):
+    landing, out, ckpt = (os.path.join(out_dir, x) for x in ("landing", "out", "ckpt"))
+    _land(spark, _arrivals(spark), landing, 1)
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(ledger):
+        seen.add(1)
+        return ledger
+
+    totals = stream_jobs.raw_stream(spark, landing + "/*").groupBy("ledger_id").agg(F.count("*").alias("n"))
+    state, results = (CurrentRows(spark, f"{out}/{x}", ["ledger_id"], "ledger_id bigint, n bigint") for x in ("state", "results"))
+
+    def derive(rows, ledgers):  # reads the ledgers twice, as thresholds and goals do
+        other = ledgers.withColumnRenamed("ledger_id", "other")
+        return rows.join(ledgers, "ledger_id").join(other, F.col("ledger_id") == F.col("other")).drop("other")
+
+    changed = totals.select(counted("ledger_id").alias("ledger_id"), "n")
+    stream_jobs.run_stream(changed, stream_jobs._follow(state, results, derive), ckpt, "update")
+    assert {r.ledger_id: r.n for r in results.current().collect()} == {1: 22, 2: 22}
+    assert seen.value == 2
+
+
 def test_current_rows_survive_replays_and_compaction(spark, out_dir):
     rows = lambda *r: spark.createDataFrame(r, "k int, v int")
     table = CurrentRows(spark, f"{out_dir}/t", ["k"], "k int, v int", every=3)
