@@ -152,7 +152,9 @@ def _follow(state: CurrentRows, results: CurrentRows, derive: Callable[[DataFram
         state.put(changed, batch_id)
         # from the stored rows: every further use of ``changed`` could run the stream's own aggregation again
         ledgers = state.changed_in(batch_id).select("ledger_id").distinct()
-        results.put(derive(state.current().join(ledgers, "ledger_id", "left_semi"), ledgers), batch_id)
+        rows = state.current().join(ledgers, "ledger_id", "left_semi").persist()
+        results.put(derive(rows, ledgers), batch_id)
+        rows.unpersist()
 
     return write
 
