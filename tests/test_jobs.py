@@ -108,6 +108,14 @@ def test_silhouette_is_the_same_in_blocks(spark, monkeypatch):
     assert whole[0].silhouette == pytest.approx(parts[0].silhouette) == pytest.approx(patterns.silhouette(x, np.ones(80), labels))
 
 
+def test_silhouette_gathers_no_ledger_in_one_row(spark):
+    """Rows go to Python in batches of thousands, so a row must not hold all days of a ledger."""
+    df = spark.createDataFrame([(k, i % 2, [float(i)]) for k in range(3) for i in range(6)], "ledger_id long, cluster int, z array<double>")
+    found = patterns.pattern_silhouette(df)
+    assert "collect_list" not in found._jdf.queryExecution().toString()
+    assert sorted((r.ledger_id, r.days, r.clusters) for r in found.collect()) == [(k, 6, 2) for k in range(3)]
+
+
 def test_clusters_of_days(spark, sf0001):
     """The chosen k has the best silhouette of its own labels, and names follow rising totals."""
     frames = LedgerFrames(spark, sf0001)
