@@ -78,18 +78,17 @@ def test_following_results_run_the_aggregation_once(spark, out_dir):
     seen = spark.sparkContext.accumulator(0)
 
     @F.udf("long")
-    def counted(ledger):
+    def counted(n):
         seen.add(1)
-        return ledger
+        return n
 
     totals = stream_jobs.raw_stream(spark, landing + "/*").groupBy("ledger_id").agg(F.count("*").alias("n"))
     state, results = (CurrentRows(spark, f"{out}/{x}", ["ledger_id"], "ledger_id bigint, n bigint") for x in ("state", "results"))
 
-    def derive(rows, ledgers):  # reads the ledgers twice, as thresholds and goals do
-        other = ledgers.withColumnRenamed("ledger_id", "other")
-        return rows.join(ledgers, "ledger_id").join(other, F.col("ledger_id") == F.col("other")).drop("other")
+    def derive(rows, ledgers):  # reads its rows twice, as thresholds and what they split do
+        return rows.join(rows.groupBy("ledger_id").agg(F.sum("n").alias("total")), "ledger_id").drop("total")
 
-    changed = totals.select(counted("ledger_id").alias("ledger_id"), "n")
+    changed = totals.select("ledger_id", counted("n").alias("n"))
     stream_jobs.run_stream(changed, stream_jobs._follow(state, results, derive), ckpt, "update")
     assert {r.ledger_id: r.n for r in results.current().collect()} == {1: 22, 2: 22}
     assert seen.value == 2
