@@ -27,8 +27,9 @@ def shared_dir(spark: SparkSession) -> str:
 
 def kept(df: DataFrame) -> DataFrame:
     """``df`` computed once and stored in the shared folder, so a lost executor costs no recomputation."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = f"{shared_dir(df.sparkSession)}/kept-{uuid.uuid4().hex}"
+    df.write.parquet(path)  # takes a fraction of a checkpoint's room, which holds rows as they are in memory
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def bucketed(df: DataFrame, buckets: int, key: str) -> DataFrame:

@@ -45,6 +45,22 @@ def test_all_similar_paragraphs_under_a_key_are_joined(spark):
     assert sorted((r.texts, r.n) for r in groups.collect()) == [([i], 2) for i in range(6)]
 
 
+def test_paragraphs_alike_only_within_their_own_text_are_not_stored(spark):
+    rng = random.Random(8)
+    own = [[sentence(rng, 25) for _ in range(4)] for _ in range(12)]
+    values = ["\n".join(lines + [f"{x[:-1]} more." for x in lines]) for lines in own]
+    assert paragraph_dedup.related_paragraphs(documents(spark, values), 0.8).count() == 0
+    values[7] += f"\n{own[3][0][:-1]} other."
+    assert {r.doc_id for r in paragraph_dedup.related_paragraphs(documents(spark, values), 0.8).collect()} == {3, 7}
+
+
+def test_many_places_of_few_documents_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(paragraph_dedup, "SMALL_ROWS", 5, raising=False)
+    wanted = spark.createDataFrame([(0, i, 6, i) for i in range(9)], "doc_id bigint, start int, words int, print bigint")
+    found = paragraph_dedup._shingle_sets(documents(spark, [sentence(random.Random(1), 40)]), wanted)
+    assert "strategy=broadcast" not in found._jdf.queryExecution().analyzed().toString() and found.count() == 9
+
+
 def test_bands_reach_the_recall():
     bands, rows = paragraph_dedup.bands_for(0.8, 0.99)
     assert 1 - (1 - 0.8 ** rows) ** bands >= 0.99 > 1 - (1 - 0.8 ** rows) ** (bands - 1)
