@@ -4,6 +4,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from helpers import EXPENSE_LABEL, frames, raw_rows
 from pyspark.sql import functions as F
 
 from spendlens.config import FEATURE_COLUMNS
@@ -78,6 +79,34 @@ def test_kmeans_recovers_planted_clusters():
     assert np.array_equal(d.argmin(1), labels)
 
 
+def test_silhouettes_of_several_labelings_equal_single_ones():
+    rng = np.random.default_rng(5)
+    x, w = rng.normal(size=(600, 3)), rng.integers(1, 4, 600).astype(float)
+    labelings = [rng.integers(0, k, 600) for k in (2, 4)] + [np.zeros(600, int)]
+    got = patterns.silhouettes(x, w, labelings)
+    assert np.isnan(got[2])
+    whole = np.repeat(np.arange(600), w.astype(int))  # every point as often as it weighs
+    d = np.sqrt(((x[whole][:, None] - x[whole][None]) ** 2).sum(-1))
+    for score, labels in zip(got, labelings[:2]):
+        own = labels[whole]
+        sums = np.stack([d[:, own == c].sum(1) for c in np.unique(own)], axis=1)
+        size, rows = np.bincount(own), np.arange(len(own))
+        a = sums[rows, own] / (size[own] - 1)
+        other = sums / size
+        other[rows, own] = np.inf
+        b = other.min(1)
+        assert score == pytest.approx(((b - a) / np.maximum(a, b)).mean(), abs=1e-9)
+
+
+def test_days_are_clustered_once_for_all_that_reads_the_patterns(spark):
+    start = dt.date(2024, 1, 1)
+    rows = [(1, 2 * i + j, str(start + dt.timedelta(days=i)).replace("-", "/"), EXPENSE_LABEL, category, str(amount))
+            for i in range(40) for j, (category, amount) in enumerate([("餐費", 100 + 50 * (i % 3)), ("飲料", 20 + i % 5)])]
+    made = frames(spark, raw_rows(spark, rows))
+    assert made.cluster_profile.count() >= 2
+    assert "InPandas" not in made.cluster_profile._jdf.queryExecution().toString()
+
+
 @pytest.mark.parametrize("shape", [-0.2, 0.3, 1.2])
 def test_tail_fit_recovers_planted_shape(spark, shape):
     rng = np.random.default_rng(11)
