@@ -63,3 +63,12 @@ def test_same_day_correlation_matches_brute_force(spark):
     for (a, b), r in got.items():
         want = _dense_r(series[a].astype(float), series[b].astype(float))
         assert (r is None and want is None) or r == pytest.approx(want, abs=1e-9)
+
+
+def test_p_values_are_computed_for_the_ranked_pairs_only(spark):
+    lagged = spark.createDataFrame([(1, "a", c, 1, 60, r) for c, r in zip("bcdef", (0.1, -0.6, None, 0.3, 0.05))],
+                                   "ledger_id long, cat_a string, cat_b string, lag int, n long, r double")
+    top = association.top_lagged_pairs(lagged, 2)
+    assert [(t.cat_b, t.significant) for t in top.orderBy("rank").collect()] == [("c", True), ("e", True)]
+    plan = top._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("ArrowEvalPython") < plan.index("Window")  # what runs first stands last
