@@ -73,18 +73,19 @@ TYPED_SCHEMA = (
 
 def ledger_stream_ingest(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                          cfg: Config = DEFAULT, files_per_batch: int | None = None) -> DataFrame:
-    """Append every arriving raw row to the typed ledger, and unreadable rows to the quarantine."""
+    """Append every arriving raw row to the typed ledger, and unreadable rows to the quarantine.
+
+    Both read the batch's files, which costs less than keeping all of its text between them.
+    """
     typed_path, quarantine_path = f"{out_dir}/typed_ledger", f"{out_dir}/quarantine"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         ledger_ops.clean_ledger(batch, cfg, extra=("loaded_at",)).write.mode("overwrite").parquet(
             f"{typed_path}/batch_id={batch_id}"
         )
         ledger_ops.quarantine_rows(batch, cfg).write.mode("overwrite").parquet(
             f"{quarantine_path}/batch_id={batch_id}"
         )
-        batch.unpersist()
 
     run_stream(raw_stream(spark, landing_dir, files_per_batch), write, checkpoint_dir)
     return _read_batches(spark, typed_path, TYPED_SCHEMA).select(*ledger_ops.TYPED_COLUMNS)

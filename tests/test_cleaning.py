@@ -116,3 +116,9 @@ def test_partitioning_does_not_change_results(spark, sf0001):
         return sorted(map(tuple, split.split_counts(LedgerFrames(spark, sf0001, raw=df).classified).collect()))
 
     assert thresholds(raw.repartition(1)) == thresholds(raw.repartition(7, "row_no"))
+
+
+def test_every_white_space_character_is_removed(spark):
+    text = "".join(chr(c) for c in range(0x3001) if chr(c).isspace() and not 0x1C <= c <= 0x1F)
+    row = _typed(spark, amounts=[f"{text}NT$1,{text}200{text}"], dates=[f"{text}2024/1/5 08:30{text}"], categories=[f"{text}餐 費{text}"])[0]
+    assert (row.amount, row.ts, row.category) == (Decimal("1200.00"), dt.datetime(2024, 1, 5, 8, 30), "餐 費")

@@ -139,3 +139,14 @@ def test_day_labels_are_current_after_every_stop(spark, out_dir):
         batch = patterns.assign_pattern(habitual_by_day(seen.classified, ("category",)), seen.daily, model)
         assert sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.select("ledger_id", "day", "cluster", "distance").collect()))
         assert {r.cluster for r in got.collect()} == {0, 1}
+
+
+def test_ingest_reads_a_batch_again_instead_of_keeping_it(spark, out_dir, monkeypatch):
+    _land(spark, _arrivals(spark), os.path.join(out_dir, "landing"), 2)
+    kept = []
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda df, *_: kept.append(df) or df)
+    got = stream_jobs.ledger_stream_ingest(spark, os.path.join(out_dir, "landing", "*"), os.path.join(out_dir, "out"),
+                                           os.path.join(out_dir, "checkpoint"))
+    assert got.count() == len(_arrivals(spark))
+    assert spark.read.parquet(os.path.join(out_dir, "out", "quarantine")).count() == 1
+    assert not kept
