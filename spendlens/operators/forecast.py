@@ -87,7 +87,7 @@ def spend_forecast(features: DataFrame, model_frame: DataFrame, winners: DataFra
     flat = F.when(F.col("model") == "EWMA", F.sum(ewma_weight(cfg) * F.col("y"))).otherwise(F.percentile("y", 0.5))
     fitted = train.groupBy("ledger_id", "model").agg(
         flat.alias("flat"), F.array(*map(F.avg, number)).alias("means"), F.array(*map(F.stddev_pop, number)).alias("sds"))
-    coefs, _ = ridge_fit(train.filter("model = 'Ridge'"), cfg)
+    coefs = ridge_fit(train.filter("model = 'Ridge'"), cfg)
     rows = (
         fitted.join(_state(features, cfg), "ledger_id")
         .join(coefs.select("ledger_id", "intercept", "coef"), "ledger_id", "left")

@@ -101,6 +101,18 @@ def test_ewma_closed_form(spark):
     assert got.mae == pytest.approx(59.25)
 
 
+def test_forecasts_read_the_rows_of_a_fold_once(spark):
+    rows = spark.createDataFrame(
+        [(1, 0, dt.date(2024, 1, 1 + i), i, i < 3, float(v), 5.1, float(i)) for i, v in enumerate([100, 0, 40, 7])],
+        "ledger_id long, fold int, day date, pos int, is_train boolean, y double, same double, rising double",
+    )
+    preds, coefs = backtest.ridge_forecast(rows, columns=("same", "rising"))
+    for found in (backtest.ewma_forecast(rows), backtest.median_forecast(rows), preds, coefs):
+        assert "Window" not in found._jdf.queryExecution().toString()
+    assert coefs.first().coef[0] == 0  # a constant predictor explains nothing
+    assert [r.day for r in preds.collect()] == [dt.date(2024, 1, 4)]
+
+
 def test_approximate_threshold_rank_error_is_within_one_percent(spark, sf001):
     from spendlens import jobs
     from spendlens.plans.frames import LedgerFrames
