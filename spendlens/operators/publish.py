@@ -116,18 +116,15 @@ def diagnostics_table(rates: DataFrame, coef_rank: DataFrame, top_corr: DataFram
     )
 
 
-def centroid_table(profile: DataFrame, standardized: DataFrame) -> DataFrame:
+def centroid_table(profile: DataFrame, scaler_values: DataFrame) -> DataFrame:
     """Centroids (names, days, share, mean total, category means) and the scaler, in long form.
 
     ``profile`` comes from ``cluster_profile``; the scaler is the per-category
     mean and deviation that standardised the days, so new days can be labelled.
     Rounding follows the published sheet: share 1 decimal, money 0, scaler 2.
     """
-    cats = standardized.groupBy("ledger_id", "category").agg(
-        F.first("mean").alias("mean"), F.first("scale").alias("scale")
-    )
     position = F.row_number().over(Window.partitionBy("ledger_id").orderBy("category")).cast("int")
-    cats = cats.withColumn("position", position)
+    cats = scaler_values.select("ledger_id", "category", "mean", "scale", position.alias("position"))
     centroids = profile.select(
         "ledger_id", "cluster", "name", "days", "share_pct", "total_mean", F.explode("category_means")
     ).withColumnRenamed("key", "category").join(cats.select("ledger_id", "category", "position"),

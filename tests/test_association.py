@@ -4,9 +4,10 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import EXPENSE_LABEL, frames, raw_rows
-from spendlens.operators import association
+from spendlens.operators import association, patterns
 
 
 def _ledger(spark, seed=4, days=60):
@@ -72,3 +73,17 @@ def test_p_values_are_computed_for_the_ranked_pairs_only(spark):
     assert [(t.cat_b, t.significant) for t in top.orderBy("rank").collect()] == [("c", True), ("e", True)]
     plan = top._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("ArrowEvalPython") < plan.index("Window")  # what runs first stands last
+
+
+def test_scaler_and_profile_of_non_zero_cells_equal_those_of_the_full_matrix(spark):
+    rows = [(1, i, f"2024/{1 + i % 3}/{1 + i % 27}", EXPENSE_LABEL, ("餐費", "飲料")[i % 5 == 0], str(20 + i * 37 % 90)) for i in range(140)]
+    f = frames(spark, raw_rows(spark, rows))
+    scaler = {r.category: (r.mean, r.scale) for r in association.category_scaler(f.cells, f.frequent).collect()}
+    for r in f.standardized.select("category", "mean", "scale").distinct().collect():
+        assert scaler[r.category] == pytest.approx((r.mean, r.scale))
+    labels = f.matrix.select("ledger_id", "day", F.weekday("day").alias("cluster")).distinct()
+    means = {(r.cluster, r.category): r.mean for r in labels.join(f.matrix, ["ledger_id", "day"]).groupBy("cluster", "category").agg(
+        F.avg(F.col("amount").cast("double")).alias("mean")).collect()}
+    profile = patterns.cluster_profile(labels, f.cells, f.frequent).collect()
+    assert {(r.cluster, c): m for r in profile for c, m in r.category_means.items()} == pytest.approx(means)
+    assert sum(r.days for r in profile) == labels.count()
